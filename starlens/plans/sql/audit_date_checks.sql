@@ -1,0 +1,5 @@
+-- The two calendar checks on the clean calendar.
+SELECT * FROM (VALUES
+    (23, 'dim_date', 'Padded day_name (ETL defect)', 'WARNING', (SELECT count(*) FROM dim_date WHERE date_sk <> -1 AND day_name <> trim(day_name))),
+    (24, 'dim_date', 'Padded month_name (ETL defect)', 'WARNING', (SELECT count(*) FROM dim_date WHERE date_sk <> -1 AND month_name <> trim(month_name)))
+) t(rule_order, table_name, check_name, severity, affected)
