@@ -216,6 +216,141 @@ def reconcile_source_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(src, build_star_frames(spark, src))
 
 
+# Generic audit of the source layer --------------------------------------------------------
+
+def _numeric(spark: SparkSession, data_dir: str):
+    from starlens.plans import profiling
+
+    return profiling.numeric_columns(sources(spark, data_dir))
+
+
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.table_inventory(profiling.source_tables(sources(spark, data_dir)))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.null_profile(profiling.source_tables(sources(spark, data_dir)))
+
+
+def duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.duplicate_values(profiling.retail_unique_columns(sources(spark, data_dir)))
+
+
+def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    tables = profiling.source_tables(sources(spark, data_dir))
+    return profiling.range_violations(tables, profiling.range_rules(AS_OF))
+
+
+def statistical_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.statistical_outliers(_numeric(spark, data_dir))
+
+
+def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.approx_outlier_fences(_numeric(spark, data_dir))
+
+
+def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.zscore_outliers(_numeric(spark, data_dir))
+
+
+def sigma_clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    src = sources(spark, data_dir)
+    return profiling.sigma_clipped_stats([("src_products", src.products, "price"),
+                                          ("src_orders", src.orders, "unit_price")])
+
+
+def pattern_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.pattern_violations(profiling.retail_patterns(sources(spark, data_dir)))
+
+
+def phone_digit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.phone_digit_violations(sources(spark, data_dir).customers)
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.retail_orphans(sources(spark, data_dir))
+
+
+def value_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    src = sources(spark, data_dir)
+    return profiling.value_divergence(src.orders, src.products)
+
+
+def declared_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+
+    return profiling.declared_length_violations(sources(spark, data_dir))
+
+
+def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-step source audit; the findings table is written, then returned."""
+    from starlens.plans import profiling
+
+    findings = profiling.audit_findings(sources(spark, data_dir), AS_OF)
+    path = new_run_dir(spark, "source-findings")
+    findings.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_lineitem_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+    from starlens.sources.readers import scan_source
+
+    lineitem = scan_source(spark, data_dir, "lineitem")
+    return profiling.duplicate_key_pairs(lineitem, ["l_orderkey", "l_linenumber"])
+
+
+def profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import profiling
+    from starlens.sources.readers import scan_source
+
+    return profiling.column_profile(scan_source(spark, data_dir, "events"))
+
+
+# Approximate measures for very large facts -------------------------------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import approx
+
+    return approx.monthly_active_customers(star(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import approx
+
+    return approx.price_quantiles(sources(spark, data_dir).orders)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import approx
+
+    return approx.top_products(sources(spark, data_dir).orders)
+
+
 def star_tables() -> tuple[str, ...]:
     return STAR_TABLES
 

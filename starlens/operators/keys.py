@@ -16,7 +16,6 @@ from starlens.session import shuffle_partitions
 BROADCAST_ROWS = 2_000_000
 
 
-
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -36,7 +35,8 @@ def with_range_bucket(df: DataFrame, key: str, bounds: Sequence[float], name: st
     The boundaries are literals, so every evaluation of the plan, including a task
     retried after an executor loss, puts a row in the same bucket.
     """
-    splits = [-math.inf, *bounds, math.inf]
+    # Bucketizer needs at least one inner split; any value keeps the bucketing monotonic.
+    splits = [-math.inf, *(bounds or [0.0]), math.inf]
     tmp = f"{name}__value"
     staged = df.withColumn(tmp, F.col(key).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=name, handleInvalid="keep")
