@@ -351,6 +351,100 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.top_products(sources(spark, data_dir).orders)
 
 
+# Change feeds -----------------------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from starlens.sources.readers import scan_source
+
+    return scan_source(spark, data_dir, name)
+
+
+def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed a versioned order-line table with the snapshot, apply the feed in place."""
+    from starlens.plans import feeds
+
+    root = new_run_dir(spark, "orders")
+    table = feeds.publish_merged(spark, root, "orders", sources(spark, data_dir).orders)
+    return feeds.publish_merged(spark, root, "orders", feeds.merge_order_feed(table, _feed(spark, data_dir, "order_feed")))
+
+
+def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import feeds
+
+    root = new_run_dir(spark, "customers")
+    table = feeds.publish_merged(spark, root, "customers", sources(spark, data_dir).customers)
+    merged = feeds.merge_customer_updates(table, _feed(spark, data_dir, "customer_updates"))
+    return feeds.publish_merged(spark, root, "customers", merged)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import feeds
+
+    return feeds.customer_history(sources(spark, data_dir).customers, _feed(spark, data_dir, "customer_updates"))
+
+
+def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dimension, then merge the customer changes into it keeping its keys."""
+    from starlens.plans import feeds
+
+    src = sources(spark, data_dir)
+    root = new_run_dir(spark, "dim_customer")
+    stored = feeds.publish_merged(spark, root, "dim_customer", build_dim_customer(src.customers))
+    merged = feeds.merge_customer_updates(src.customers, _feed(spark, data_dir, "customer_updates"))
+    return feeds.publish_merged(spark, root, "dim_customer", feeds.upsert_dim_customer(stored, merged))
+
+
+def refresh_star_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both feeds, refresh and publish the star, rerun the audit; rows per table."""
+    from starlens.plans import feeds
+
+    src = sources(spark, data_dir)
+    root = new_run_dir(spark, "star")
+    star_ = feeds.refreshed_star(spark, src, _feed(spark, data_dir, "order_feed"),
+                                 _feed(spark, data_dir, "customer_updates"), build_dim_customer(src.customers))
+    published, _ = feeds.refresh_and_audit(spark, root, star_, AS_OF)
+    return star_row_counts(published)
+
+
+def _feed_stream(spark: SparkSession, data_dir: str):
+    from starlens.streaming.feed import feed_stream
+
+    return feed_stream(spark, data_dir, "order_feed.parquet")
+
+
+def land_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.streaming import feed
+
+    run = new_run_dir(spark, "landing")
+    return feed.land_order_feed(spark, _feed_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.streaming import feed
+
+    run = new_run_dir(spark, "daily-revenue")
+    return feed.stream_daily_revenue(spark, _feed_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.streaming import feed
+
+    run = new_run_dir(spark, "feed-quality")
+    return feed.stream_feed_quality(spark, _feed_stream(spark, data_dir), sources(spark, data_dir).customers,
+                                    f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_order_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.streaming import feed
+
+    src = sources(spark, data_dir)
+    dim_c, dim_p = build_dim_customer(src.customers), build_dim_product(src.products)
+    run = new_run_dir(spark, "fact-stream")
+    initial = build_fact_orders(src.orders, dim_c, dim_p)
+    return feed.stream_order_feed_to_fact(spark, _feed_stream(spark, data_dir), f"{run}/table",
+                                          f"{run}/checkpoint", initial, dim_c, dim_p)
+
+
 def star_tables() -> tuple[str, ...]:
     return STAR_TABLES
 

@@ -18,7 +18,7 @@ from starlens.functions.columns import contains_ci, count_if, date_key_literal
 from starlens.operators.frames import combine_one_row, union_all, unpivot_structs
 from starlens.operators.keys import join_dimension
 from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
-from starlens.sources.tables import json_lines
+from starlens.sources.tables import json_object
 
 MONEY_SUM = T.DecimalType(38, 2)
 TREND_START = dt.date(2022, 1, 1)
@@ -233,7 +233,7 @@ def dashboard_refresh(star: Star, as_of: dt.date, start: dt.date = TREND_START,
     """
     def tagged(panel: str, df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
         w = Window.orderBy(*order)
-        payload = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+        payload = json_object(*columns)
         return df.select(F.lit(panel).alias("panel"),
                          F.row_number().over(w).cast("int").alias("position"),
                          payload.alias("payload"))
@@ -249,15 +249,14 @@ def dashboard_refresh(star: Star, as_of: dt.date, start: dt.date = TREND_START,
                ["category", "revenue", "orders"]),
         tagged("orders_over_time", trend, [F.col("year"), F.col("month_number")], trend.columns),
         top.select(F.lit("top_customers").alias("panel"), F.col("position"),
-                   F.to_json(F.struct("full_name", "country", "orders", "total_spent"),
-                             {"ignoreNullFields": "false"}).alias("payload")),
+                   json_object("full_name", "country", "orders", "total_spent").alias("payload")),
     ])
 
 
 def export_top_customers(star: Star, n: int = 10) -> DataFrame:
     """Top customers as ``(position, json)`` rows, the shape the web layer serves."""
     top = top_customers(star, n)
-    return top.select("position", json_lines(top.drop("position"))["json"])
+    return top.select("position", json_object("full_name", "country", "orders", "total_spent").alias("json"))
 
 
 def revenue_reconciliation(star: Star, as_of: dt.date, start: dt.date = TREND_START) -> DataFrame:

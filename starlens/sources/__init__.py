@@ -8,6 +8,7 @@ from starlens.sources.tables import (
     current_version,
     export_json,
     json_lines,
+    json_object,
     publish_tables,
     read_current,
     stage_tables,
@@ -17,6 +18,6 @@ from starlens.sources.tables import (
 
 __all__ = [
     "Sources", "conform_schema", "read_sources", "scan_source", "table_path",
-    "clustered", "commit_version", "current_version", "export_json", "json_lines",
+    "clustered", "commit_version", "current_version", "export_json", "json_lines", "json_object",
     "publish_tables", "read_current", "stage_tables", "write_clustered", "write_table",
 ]

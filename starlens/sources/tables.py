@@ -46,9 +46,14 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], partiti
     write_table(clustered(df, cluster_by, partitions), path)
 
 
+def json_object(*columns: str | Column) -> Column:
+    """The columns as one JSON object: decimals as numbers, dates as ISO text, NULLs kept."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
 def json_lines(df: DataFrame) -> DataFrame:
-    """One JSON object per row: decimals as numbers, dates as ISO text, NULL fields kept."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("json"))
+    """One JSON object per row, in a single ``json`` column."""
+    return df.select(json_object(*df.columns).alias("json"))
 
 
 def export_json(df: DataFrame, path: str) -> None:
