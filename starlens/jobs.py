@@ -445,6 +445,71 @@ def stream_order_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
                                           f"{run}/checkpoint", initial, dim_c, dim_p)
 
 
+# Defect injection and generation ------------------------------------------------------------
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    return defects.inject_nulls(sources(spark, data_dir).customers, "country", 0.10, seed=42)
+
+
+def corrupt_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    return defects.corrupt_emails(sources(spark, data_dir).customers, "email", 0.04, seed=42)
+
+
+def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    return defects.inject_outliers(sources(spark, data_dir).orders, "quantity", 0.02, 10_000, 99_999, seed=42)
+
+
+def inject_duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    return defects.inject_duplicates(sources(spark, data_dir).products, "sku", 0.05, seed=42)
+
+
+def inject_range_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    products = sources(spark, data_dir).products
+    priced = defects.inject_range_errors(products, "price", 0.05, 0.05, (-100.0, -0.01), step=0.01, seed=42)
+    return defects.inject_range_errors(priced, "stock", 0.0, 0.05, (-50, -1), seed=42)
+
+
+def inject_date_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    return defects.inject_date_errors(sources(spark, data_dir).customers, "birthdate", 0.02, 0.02, seed=42)
+
+
+def inject_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    src = sources(spark, data_dir)
+    largest = src.customers.agg(F.max("id")).first()[0] or 0
+    return defects.inject_orphans(src.orders, "customer_id", 0.04, largest, seed=42)
+
+
+def inject_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.operators import defects
+
+    return defects.inject_price_drift(sources(spark, data_dir).orders, "unit_price", 0.05, 0.05, seed=42)
+
+
+def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate dirty sources as large as the customer table in ``data_dir`` (seed 42),
+    write them to a fresh folder, and profile what was written."""
+    from starlens.plans import profiling, synth
+
+    rows = sources(spark, data_dir).customers.count()
+    out = new_run_dir(spark, "generated")
+    generated = synth.generate_dataset(spark, rows, 42, AS_OF, out)
+    return profiling.null_profile(profiling.source_tables(generated))
+
+
 def star_tables() -> tuple[str, ...]:
     return STAR_TABLES
 

@@ -71,6 +71,24 @@ def global_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str
     return joined.withColumn(name, number.cast(T.LongType())).drop("__bucket", "__rn", "__offset")
 
 
+def global_running_sum(df: DataFrame, order_by: str, weight: str, name: str,
+                       buckets: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows up to and including this one in
+    ``order_by`` order (which must be numeric and unique), computed range by range as in
+    ``global_row_number``."""
+    n = buckets or shuffle_partitions(df.sparkSession)
+    bounds = range_bounds(df.where(F.col(order_by).isNotNull()), order_by, n)
+    bucketed = with_range_bucket(df, order_by, bounds, "__bucket")
+    within = (Window.partitionBy("__bucket").orderBy(order_by)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = bucketed.withColumn("__local", F.sum(weight).over(within))
+    totals = bucketed.groupBy("__bucket").agg(F.sum(weight).alias("__total"))
+    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__bucket", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    joined = local.join(F.broadcast(offsets), "__bucket")
+    return joined.withColumn(name, F.col("__offset") + F.col("__local")).drop("__bucket", "__local", "__offset")
+
+
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str | Column] | str, name: str,
                          start: int = 1) -> DataFrame:
     """Surrogate key ``name``, gap-free from ``start``, in natural-key order, as first column."""
