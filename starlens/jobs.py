@@ -510,6 +510,32 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_profile(profiling.source_tables(generated))
 
 
+# Learning from the tables ------------------------------------------------------------------
+
+def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import learn
+
+    return learn.customer_duplicate_clusters(sources(spark, data_dir).customers)
+
+
+def infer_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import learn
+
+    return learn.infer_missing_category(sources(spark, data_dir).products)
+
+
+def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import learn
+
+    return learn.order_anomaly_scores(star(spark, data_dir), AS_OF)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starlens.plans import learn
+
+    return learn.revenue_forecast(star(spark, data_dir), AS_OF)
+
+
 def star_tables() -> tuple[str, ...]:
     return STAR_TABLES
 
