@@ -22,6 +22,10 @@ def sf_dir(sf: str = "0.01") -> str:
     return str(data_root() / f"sf{sf}")
 
 
+def data_folder(name: str) -> str:
+    return str(data_root() / name)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:
