@@ -38,16 +38,19 @@ def sources(spark: SparkSession, data_dir: str) -> Sources:
     return read_sources(spark, data_dir)
 
 
-def star(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
-    """The star of the sources in ``data_dir`` as lazy frames."""
-    return build_star_frames(spark, read_sources(spark, data_dir), profile)
+def star(spark: SparkSession, data_dir: str, profile: str = "clean", numbered: bool = False) -> Star:
+    """The star of the sources in ``data_dir`` as lazy frames.
+
+    Queries that never read ``order_sk`` take the fact without it (``numbered=False``).
+    """
+    return build_star_frames(spark, read_sources(spark, data_dir), profile, numbered=numbered)
 
 
 def published_star(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
     """Build, validate and publish the star once, then read it back, so that every
     result computed from it sees one consistent snapshot."""
     root = new_run_dir(spark, "star")
-    _, staged = publish_star(spark, star(spark, data_dir, profile), root)
+    _, staged = publish_star(spark, star(spark, data_dir, profile, numbered=True), root)
     return staged
 
 
@@ -75,7 +78,7 @@ def build_fact_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_star(star(spark, data_dir))
+    return validate_star(star(spark, data_dir, numbered=True))
 
 
 def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     src = sources(spark, data_dir)
     root = new_run_dir(spark, "star")
-    frames = build_star_frames(spark, src)
+    frames = build_star_frames(spark, src, numbered=True)
     extra = {"length_violations": declared_length_violations(src)}
     _, staged = publish_star(spark, frames, root, extra)
     return star_row_counts(staged)
@@ -213,7 +216,7 @@ def reconcile_source_star(spark: SparkSession, data_dir: str) -> DataFrame:
     from starlens.plans.profiling import reconcile_source_star as reconcile
 
     src = sources(spark, data_dir)
-    return reconcile(src, build_star_frames(spark, src))
+    return reconcile(src, build_star_frames(spark, src, numbered=False))
 
 
 # Generic audit of the source layer --------------------------------------------------------

@@ -34,3 +34,10 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def row_counts(*frames: DataFrame) -> list[int]:
+    """Row counts of several frames from one job (Parquet scans answer from footers)."""
+    tagged = [f.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, f in enumerate(frames)]
+    got = {r["i"]: r["n"] for r in union_all(tagged).collect()}
+    return [got[i] for i in range(len(frames))]

@@ -14,6 +14,8 @@ from starlens.session import shuffle_partitions
 
 # A dimension side is broadcast only when it has at most this many rows (checked).
 BROADCAST_ROWS = 2_000_000
+# A table proven to hold at most this many rows may be numbered in a single task.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -40,11 +42,13 @@ def with_range_bucket(df: DataFrame, key: str, bounds: Sequence[float], name: st
     tmp = f"{name}__value"
     staged = df.withColumn(tmp, F.col(key).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=name, handleInvalid="keep")
-    return bucketizer.transform(staged).drop(tmp).withColumn(name, F.col(name).cast("int"))
+    bucketed = bucketizer.transform(staged).drop(tmp)
+    # NULL keys sort first, so they belong to the first range.
+    return bucketed.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0)))
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str,
-                      start: int = 1, buckets: int | None = None) -> DataFrame:
+                      start: int = 1, buckets: int | None = None, rows: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in the order of ``order_by``.
 
     The first order column must be numeric. A window without ``partitionBy`` would pull
@@ -53,8 +57,14 @@ def global_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str
     window partitioned on the range, and shifted by the row count of all earlier ranges.
     Those counts form a table with one row per range, the only thing broadcast. The
     result does not depend on the chosen boundaries.
+
+    When ``rows`` proves the table holds at most ``SINGLE_TASK_ROWS`` rows (and no bucket
+    count is forced), one window over the whole table is cheaper than the boundary pass.
     """
     order_cols = _cols(order_by)
+    if buckets is None and rows is not None and rows <= SINGLE_TASK_ROWS:
+        whole = Window.orderBy(*order_cols)
+        return df.withColumn(name, (F.row_number().over(whole) + F.lit(start - 1)).cast(T.LongType()))
     first = order_by[0]
     if not isinstance(first, str):
         raise TypeError("the first order column must be given by name")
@@ -90,10 +100,12 @@ def global_running_sum(df: DataFrame, order_by: str, weight: str, name: str,
 
 
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str | Column] | str, name: str,
-                         start: int = 1) -> DataFrame:
-    """Surrogate key ``name``, gap-free from ``start``, in natural-key order, as first column."""
+                         start: int = 1, rows: int | None = None) -> DataFrame:
+    """Surrogate key ``name``, gap-free from ``start``, in natural-key order, as first column.
+
+    ``rows`` is the table's row count when known (from Parquet footers, say)."""
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    numbered = global_row_number(df, order, name, start)
+    numbered = global_row_number(df, order, name, start, rows=rows)
     return numbered.select(name, *df.columns)
 
 

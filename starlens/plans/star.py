@@ -22,6 +22,7 @@ from starlens.functions.columns import (
     full_name_padded,
     line_total,
 )
+from starlens.operators.frames import row_counts
 from starlens.operators.keys import add_unknown_member, assign_surrogate_key, lookup_dimension_key
 from starlens.sources.readers import Sources
 from starlens.sources.tables import commit_version, new_version, stage_tables
@@ -85,14 +86,14 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
     return add_unknown_member(dim, {"date_sk": NO_DATE_KEY, "day_name": "No Date", "month_name": "No Date"})
 
 
-def build_dim_customer(customers: DataFrame, profile: str = "clean") -> DataFrame:
+def build_dim_customer(customers: DataFrame, profile: str = "clean", rows: int | None = None) -> DataFrame:
     """Every source customer with a gap-free key in ascending id, plus Unknown (key 0).
 
     Attributes are copied unchanged: no cleaning and no de-duplication.
     """
     _check_profile(profile)
     name_rule = full_name_clean if profile == "clean" else full_name_padded
-    keyed = assign_surrogate_key(customers, "id", "customer_sk")
+    keyed = assign_surrogate_key(customers, "id", "customer_sk", rows=rows)
     dim = keyed.select(
         "customer_sk",
         F.col("id").alias("customer_id"),
@@ -107,9 +108,9 @@ def build_dim_customer(customers: DataFrame, profile: str = "clean") -> DataFram
     return add_unknown_member(dim, sentinel)
 
 
-def build_dim_product(products: DataFrame) -> DataFrame:
+def build_dim_product(products: DataFrame, rows: int | None = None) -> DataFrame:
     """Every source product with a gap-free key in ascending id, plus Unknown Product (key 0)."""
-    keyed = assign_surrogate_key(products, "id", "product_sk")
+    keyed = assign_surrogate_key(products, "id", "product_sk", rows=rows)
     dim = keyed.select(
         "product_sk",
         F.col("id").alias("product_id"),
@@ -144,12 +145,18 @@ FACT_COLUMNS = ["order_sk", "order_id", "customer_sk", "product_sk", "date_sk",
 
 
 def build_fact_orders(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *,
-                      customer_rows: int | None = None, product_rows: int | None = None) -> DataFrame:
-    """Exactly one fact row per source line, numbered 1..N in ascending line id."""
-    keyed = assign_surrogate_key(orders, "id", "order_sk")
+                      customer_rows: int | None = None, product_rows: int | None = None,
+                      numbered: bool = True, rows: int | None = None) -> DataFrame:
+    """Exactly one fact row per source line, numbered 1..N in ascending line id.
+
+    ``numbered=False`` leaves out ``order_sk`` for readers that never use it: the
+    numbering is the only step of the fact that needs a global ordering of the lines.
+    """
+    keyed = assign_surrogate_key(orders, "id", "order_sk", rows=rows) if numbered else orders
     facts = fact_row(keyed, dim_customer, dim_product,
                      customer_rows=customer_rows, product_rows=product_rows)
-    return facts.select(*FACT_COLUMNS)
+    columns = FACT_COLUMNS if numbered else FACT_COLUMNS[1:]
+    return facts.select(*columns)
 
 
 @dataclass(frozen=True)
@@ -164,12 +171,19 @@ class Star:
 
 
 def build_star_frames(spark: SparkSession, sources: Sources, profile: str = "clean",
-                      calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> Star:
-    """The four star tables as lazy DataFrames."""
+                      calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+                      numbered: bool = True) -> Star:
+    """The four star tables as lazy DataFrames.
+
+    The dimension sizes that decide between broadcast and shuffled lookups are the
+    source row counts (plus the sentinel), which Parquet answers from file footers.
+    """
     _check_profile(profile)
-    dim_customer = build_dim_customer(sources.customers, profile)
-    dim_product = build_dim_product(sources.products)
-    fact = build_fact_orders(sources.orders, dim_customer, dim_product)
+    n_customers, n_products, n_orders = row_counts(sources.customers, sources.products, sources.orders)
+    dim_customer = build_dim_customer(sources.customers, profile, rows=n_customers)
+    dim_product = build_dim_product(sources.products, rows=n_products)
+    fact = build_fact_orders(sources.orders, dim_customer, dim_product, customer_rows=n_customers + 1,
+                             product_rows=n_products + 1, numbered=numbered, rows=n_orders)
     return Star(build_dim_date(spark, *calendar, profile=profile), dim_customer, dim_product, fact)
 
 
