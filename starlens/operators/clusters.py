@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.keys import join_dimension
+from starlens.session import work_root
 
 
 def star_links(records: DataFrame, id_col: str, keys: Sequence[Column]) -> DataFrame:
@@ -40,6 +41,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges``; the component is the
     smallest vertex id reachable from it."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    work_root(edges.sparkSession)
     both = both.distinct().checkpoint()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.min("src")).alias("label")) \
         .withColumnRenamed("src", "vertex").checkpoint()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.keys import range_bounds, with_range_bucket
-from starlens.session import shuffle_partitions
+from starlens.session import shuffle_partitions, work_root
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -110,6 +110,7 @@ def sigma_clip(counts: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000) -
     small aggregation over the pairs still kept. Returns (rounds that dropped values,
     kept count, mean, stddev).
     """
+    work_root(counts.sparkSession)
     counts = counts.checkpoint()
     keep = None
     k, mean, sd = moments(counts)

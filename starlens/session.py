@@ -1,13 +1,12 @@
 """Session construction and the shared work folder.
 
-Jobs that cut lineage or stage tables write under the folder the cluster names in
-``spark.checkpoint.dir``. Only when the session has none (a local run) is a fresh
-temporary folder taken and registered, so every job finds one.
+Jobs that cut lineage, stage tables or keep streaming progress write under the shared
+folder the cluster names in ``spark.checkpoint.dir``. The library never invents one: a
+session without it cannot run those jobs.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +37,7 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for staged tables and streaming checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="starlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
