@@ -47,13 +47,20 @@ def star(spark: SparkSession, data_dir: str, profile: str = "clean", numbered: b
 
 
 def published_star(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
-    """Build, validate and publish the star once, then read it back, so that every
-    result computed from it sees one consistent snapshot."""
+    """Build, validate and publish the star, then read it back."""
     root = new_run_dir(spark, "star")
     _, staged = publish_star(spark, star(spark, data_dir, profile, numbered=True), root)
     return staged
 
 
+def star_snapshot(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
+    """Build the star once into the work folder and read it back, so that every result
+    computed from it sees one consistent snapshot."""
+    from starlens.plans.star import snapshot_star
+
+    return snapshot_star(spark, star(spark, data_dir, profile), new_run_dir(spark, "snapshot"))
+
+
 # Star build -----------------------------------------------------------------------------
 
 def build_dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +140,7 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.dashboard_refresh(published_star(spark, data_dir), AS_OF)
+    return analytics.dashboard_refresh(star_snapshot(spark, data_dir), AS_OF)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,12 +183,12 @@ def _written_findings(spark: SparkSession, findings: DataFrame) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24 checks on one published star; the findings table is written, then returned."""
-    return _written_findings(spark, audit.run_audit(published_star(spark, data_dir), AS_OF))
+    """The 24 checks on one star snapshot; the findings table is written, then returned."""
+    return _written_findings(spark, audit.run_audit(star_snapshot(spark, data_dir), AS_OF))
 
 
 def run_audit_padded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_findings(spark, audit.run_audit(published_star(spark, data_dir, "padded"), AS_OF))
+    return _written_findings(spark, audit.run_audit(star_snapshot(spark, data_dir, "padded"), AS_OF))
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:

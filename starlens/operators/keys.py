@@ -118,18 +118,16 @@ def add_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFram
     return dim.unionByName(row, allowMissingColumns=True).select(*dim.columns)
 
 
-def hot_keys(df: DataFrame, key: str, share: float, min_rows: int = 1000) -> list:
-    """Non-NULL values of ``key`` held by more than ``share`` of all rows.
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Candidate values of ``key`` that may each hold more than ``share`` of the rows.
 
-    At most ``1 / share`` values can qualify, so the returned list has a proven bound.
-    Partial aggregation keeps the count cheap even when one value holds most rows.
+    One pass of Spark's frequent-items sketch finds every such value (possibly with a
+    few false positives, which only cost a little replication). At most ``1 / share``
+    values can exceed that share, so the list has a proven bound.
     """
-    total = df.count()
-    threshold = max(share * total, float(min_rows))
-    limit = int(math.ceil(1.0 / share)) + 1
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") > F.lit(threshold)).select(key).limit(limit).collect())
-    return [r[0] for r in rows]
+    found = df.select(key).stat.freqItems([key], share).first()
+    items = found[0] if found else []
+    return [v for v in items if v is not None][: int(math.ceil(1.0 / share)) + 1]
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, nk: str,

@@ -61,17 +61,21 @@ def customer_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per distinct state of each customer with its validity interval.
 
     States are the snapshot row (valid from NULL) followed by the changes in sequence
-    order; a change equal (NULL-safe) to the state before it adds no version. The
-    windows are partitioned by customer, so each customer's history is ordered within
-    one task while customers spread over all tasks.
+    order; a change equal (NULL-safe) to the state before it adds no version. Customers
+    without changes keep their snapshot row as version 1 without being shuffled; only
+    customers with changes are ordered, by a window partitioned by customer.
     """
-    base = snapshot.select(F.col("id").alias("customer_id"), *CUSTOMER_ATTRIBUTES,
-                           F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-                           F.lit(None).cast("long").alias("__seq"))
     changes = (updates.dropDuplicates(["change_seq"])
                .select(F.col("id").alias("customer_id"), *CUSTOMER_ATTRIBUTES,
                        F.col("changed_at").alias("valid_from"), F.col("change_seq").alias("__seq")))
-    states = base.unionByName(changes)
+    changed_ids = changes.select("customer_id").distinct()
+    base = snapshot.select(F.col("id").alias("customer_id"), *CUSTOMER_ATTRIBUTES,
+                           F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                           F.lit(None).cast("long").alias("__seq"))
+    quiet = base.join(changed_ids, "customer_id", "left_anti").select(
+        "customer_id", F.lit(1).alias("version"), *CUSTOMER_ATTRIBUTES, "valid_from",
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current"))
+    states = base.join(changed_ids, "customer_id", "left_semi").unionByName(changes)
     order = Window.partitionBy("customer_id").orderBy(F.col("__seq").asc_nulls_first())
     same = None
     for c in CUSTOMER_ATTRIBUTES:
@@ -79,7 +83,7 @@ def customer_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         same = eq if same is None else same & eq
     first = F.row_number().over(order) == 1
     versions = states.withColumn("__keep", first | ~same).where("__keep")
-    return versions.select(
+    moving = versions.select(
         "customer_id",
         F.row_number().over(order).cast("int").alias("version"),
         *CUSTOMER_ATTRIBUTES,
@@ -87,6 +91,7 @@ def customer_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         F.lead("valid_from").over(order).alias("valid_to"),
         F.lead(F.lit(1)).over(order).isNull().alias("is_current"),
     )
+    return quiet.select(*moving.columns).unionByName(moving)
 
 
 def upsert_dim_customer(dim: DataFrame, customers: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,25 +188,30 @@ def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _per_column(columns, measure) -> list[tuple]:
+    """Run ``measure`` for every column as concurrent Spark jobs, keeping column order."""
+    with ThreadPoolExecutor(max_workers=max(1, len(columns))) as pool:
+        return list(pool.map(lambda c: measure(*c), columns))
+
+
 def statistical_outliers(columns: Sequence[tuple[str, DataFrame, str]], k: float = IQR_K) -> DataFrame:
     """IQR fences from exact quartiles (linear interpolation) and the values outside them.
 
     Quartiles are found by distributed ranking; the fences then become literals of one
-    counting pass per column.
+    counting pass. Columns are measured as concurrent jobs.
     """
-    spark = columns[0][1].sparkSession
-    rows = []
-    for table, df, column in columns:
+    def measure(table: str, df: DataFrame, column: str) -> tuple:
         n, (q1, q3) = exact_quantiles(df, column, [0.25, 0.75])
         if n == 0:
-            rows.append((table, column, 0, None, None, None, None, 0))
-            continue
+            return (table, column, 0, None, None, None, None, 0)
         lower, upper = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
         x = F.col(column).cast("double")
         outliers = df.agg(count_if((x < F.lit(lower)) | (x > F.lit(upper)))).first()[0]
-        rows.append((table, column, n, q1, q3, lower, upper, outliers))
-    return _rows(spark, rows, "table_name string, column_name string, values bigint, q1 double, q3 double, "
-                              "lower_fence double, upper_fence double, outliers bigint")
+        return (table, column, n, q1, q3, lower, upper, outliers)
+
+    return _rows(columns[0][1].sparkSession, _per_column(columns, measure),
+                 "table_name string, column_name string, values bigint, q1 double, q3 double, "
+                 "lower_fence double, upper_fence double, outliers bigint")
 
 
 def approx_outlier_fences(columns: Sequence[tuple[str, DataFrame, str]], k: float = IQR_K,
@@ -239,31 +245,28 @@ def approx_outlier_fences(columns: Sequence[tuple[str, DataFrame, str]], k: floa
 def zscore_outliers(columns: Sequence[tuple[str, DataFrame, str]], sigmas: float = Z_SIGMAS) -> DataFrame:
     """Mean, sample standard deviation and the values more than ``sigmas`` deviations away.
 
-    One pass for the moments and one counting pass with them as literals, per column.
+    One pass for the moments and one counting pass with them as literals, per column;
+    columns are measured as concurrent jobs.
     """
-    spark = columns[0][1].sparkSession
-    rows = []
-    for table, df, column in columns:
+    def measure(table: str, df: DataFrame, column: str) -> tuple:
         x = F.col(column).cast("double")
         stats = df.agg(F.avg(x).alias("m"), F.stddev_samp(x).alias("s")).first()
         m, s = stats["m"], stats["s"]
-        if m is None or s is None:
-            out = 0
-        else:
-            out = df.agg(count_if(F.abs(x - F.lit(m)) > F.lit(sigmas * s))).first()[0]
-        rows.append((table, column, m, s, out))
-    return _rows(spark, rows, "table_name string, column_name string, mean double, stddev double, outliers bigint")
+        out = 0 if m is None or s is None else df.agg(count_if(F.abs(x - F.lit(m)) > F.lit(sigmas * s))).first()[0]
+        return (table, column, m, s, out)
+
+    return _rows(columns[0][1].sparkSession, _per_column(columns, measure),
+                 "table_name string, column_name string, mean double, stddev double, outliers bigint")
 
 
 def sigma_clipped_stats(columns: Sequence[tuple[str, DataFrame, str]], sigmas: float = Z_SIGMAS) -> DataFrame:
-    """Robust mean and spread by repeated clipping, per column."""
-    spark = columns[0][1].sparkSession
-    rows = []
-    for table, df, column in columns:
+    """Robust mean and spread by repeated clipping, per column (concurrent jobs)."""
+    def measure(table: str, df: DataFrame, column: str) -> tuple:
         rounds, kept, mean, sd = sigma_clip(value_counts(df, column), sigmas)
-        rows.append((table, column, rounds, kept, mean, sd))
-    return _rows(spark, rows, "table_name string, column_name string, rounds int, kept bigint, "
-                              "mean double, stddev double")
+        return (table, column, rounds, kept, mean, sd)
+
+    return _rows(columns[0][1].sparkSession, _per_column(columns, measure),
+                 "table_name string, column_name string, rounds int, kept bigint, mean double, stddev double")
 
 
 def declared_length_violations(src: Sources, lengths: Mapping[str, Mapping[str, int]] = DECLARED_LENGTHS) -> DataFrame:

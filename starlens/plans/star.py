@@ -259,6 +259,14 @@ def publish_star(spark: SparkSession, star: Star, root: str,
     return version, staged
 
 
+def snapshot_star(spark: SparkSession, star: Star, root: str) -> Star:
+    """Write the four tables once (no clustering, no validation) and read them back, so
+    several results computed from them see one snapshot without recomputing the star."""
+    version = new_version()
+    stage_tables(root, version, star.tables())
+    return read_star(spark, root, version)
+
+
 def _remove_staged(spark: SparkSession, path: str) -> None:
     """Delete a version folder this run staged but did not commit."""
     jvm = spark.sparkContext._jvm

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,18 @@ _COMMIT_SCHEMA = T.StructType([
 
 def stage_tables(root: str, version: str, frames: Mapping[str, DataFrame],
                  layouts: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
-    """Write each frame under ``<root>/<version>/<name>``, clustered by its layout."""
+    """Write each frame under ``<root>/<version>/<name>``, clustered by its layout.
+
+    The writes are independent Spark jobs submitted together, so small tables do not wait
+    for the large one and the cluster stays busy.
+    """
     layouts = layouts or {}
-    paths = {}
-    for name, frame in frames.items():
-        path = f"{root}/{version}/{name}"
-        write_table(clustered(frame, layouts.get(name, ())), path)
-        paths[name] = path
+    paths = {name: f"{root}/{version}/{name}" for name in frames}
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        pending = [pool.submit(write_table, clustered(frame, layouts.get(name, ())), paths[name])
+                   for name, frame in frames.items()]
+        for job in pending:
+            job.result()
     return paths
 
 
