@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from starlens.functions.columns import contains_ci, count_if, date_key_literal
 from starlens.operators.frames import combine_one_row, union_all, unpivot_structs
-from starlens.operators.keys import join_dimension
+from starlens.operators.keys import global_row_number, join_dimension
 from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
 from starlens.sources.tables import json_object
 
@@ -227,26 +227,27 @@ def dashboard_refresh(star: Star, as_of: dt.date, start: dt.date = TREND_START,
     """The four dashboard panels from one star, one tagged row per panel row.
 
     ``payload`` is the panel row as a JSON object (decimals as numbers, NULLs as null) and
-    ``position`` the row's 1-based place in its panel's order. Panels are small (one row,
-    one per category, one per month, ``top_n``), so numbering each with a window is
-    bounded.
+    ``position`` the row's 1-based place in its panel's order. The headline, trend and
+    top-customer panels are bounded (one row, one per calendar month, ``top_n``) and are
+    numbered with a window; the category panel has one row per distinct raw category,
+    which dirty data does not bound, so it is numbered range by range.
     """
     def tagged(panel: str, df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
         w = Window.orderBy(*order)
-        payload = json_object(*columns)
         return df.select(F.lit(panel).alias("panel"),
                          F.row_number().over(w).cast("int").alias("position"),
-                         payload.alias("payload"))
+                         json_object(*columns).alias("payload"))
 
     k = kpis(star)
-    cats = _revenue_by_category_raw(star)
+    cats = _revenue_by_category_raw(star).withColumn("__neg", -F.col("revenue"))
+    cats = global_row_number(cats, ["__neg", F.col("category"), F.col("raw_category").asc_nulls_first()],
+                             "__position", rows=cats.count())
     trend = orders_over_time(star, as_of, start)
     top = top_customers(star, top_n)
     return union_all([
         tagged("kpis", k, [F.lit(1)], k.columns),
-        tagged("revenue_by_category", cats,
-               [F.col("revenue").desc(), F.col("category").asc(), F.col("raw_category").asc_nulls_first()],
-               ["category", "revenue", "orders"]),
+        cats.select(F.lit("revenue_by_category").alias("panel"), F.col("__position").cast("int").alias("position"),
+                    json_object("category", "revenue", "orders").alias("payload")),
         tagged("orders_over_time", trend, [F.col("year"), F.col("month_number")], trend.columns),
         top.select(F.lit("top_customers").alias("panel"), F.col("position"),
                    json_object("full_name", "country", "orders", "total_spent").alias("payload")),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.sources.schemas import SOURCE_SCHEMAS
@@ -29,13 +30,18 @@ def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform_schema(df, schema)
 
 
-def conform_schema(df: DataFrame, schema) -> DataFrame:
+def conform_schema(df: DataFrame, schema, defaults: Mapping[str, Column] | None = None,
+                   max_lengths: Mapping[str, int] | None = None) -> DataFrame:
     """Project ``df`` onto ``schema``: declared columns, in order, cast to declared types.
 
     Casts run in ANSI mode, so a value that does not fit (numeric overflow, a bad date)
-    fails the load instead of turning into NULL. Missing columns become NULL.
+    fails the load instead of turning into NULL; decimals are rounded to their declared
+    scale. A declared column missing from ``df`` takes its entry in ``defaults`` (for
+    example the load time for a creation timestamp) or NULL. With ``max_lengths`` the
+    load is strict: a string longer than its declared length fails it.
     """
     present = set(df.columns)
+    defaults = defaults or {}
     cols = []
     for field in schema.fields:
         if field.name in present:
@@ -43,11 +49,34 @@ def conform_schema(df: DataFrame, schema) -> DataFrame:
             if df.schema[field.name].dataType != field.dataType:
                 col = col.cast(field.dataType)
         else:
-            col = F.lit(None).cast(field.dataType)
+            col = defaults.get(field.name, F.lit(None)).cast(field.dataType)
+        limit = (max_lengths or {}).get(field.name)
+        if limit is not None:
+            too_long = F.length(col) > F.lit(limit)
+            col = F.when(too_long, F.raise_error(
+                F.concat(F.lit(f"{field.name} longer than {limit} characters: "), col))).otherwise(col)
         cols.append(col.alias(field.name))
     return df.select(*cols)
 
 
+def scan_jdbc(spark: SparkSession, url: str, table: str, schema, partition_column: str = "id",
+              lower_bound: int | None = None, upper_bound: int | None = None, partitions: int = 64,
+              properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a source table from a database in parallel, conformed to its declared schema.
+
+    Rows are split into ``partitions`` ranges of ``partition_column`` between the bounds,
+    each read by its own task; the database driver must be on the classpath.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if lower_bound is not None and upper_bound is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(partitions)))
+    return conform_schema(reader.load(), schema)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The three retail source tables."""

@@ -204,3 +204,28 @@ def test_product_flags(spark):
     flags = {r["product_id"]: r["flags"] for r in audit.product_issue_flags(star).collect()}
     assert flags == {1: ["CLEAN"], 2: ["NULL price", "NULL sku", "NULL name"], 3: ["NEG price", "NEG stock"],
                      4: ["ZERO price"]}
+
+
+def test_strict_load_rejects_long_strings_and_defaults_missing_columns(spark):
+    from pyspark.sql import functions as F
+
+    from starlens.sources.readers import conform_schema
+
+    raw = spark.createDataFrame([(1, "SKU-0001"), (2, "SKU-" + "9" * 30)], "id long, sku string")
+    loaded = conform_schema(raw, PRODUCTS, defaults={"created_at": F.localtimestamp()})
+    assert loaded.where("created_at IS NOT NULL").count() == 2
+    assert loaded.schema == PRODUCTS or [f.dataType for f in loaded.schema] == [f.dataType for f in PRODUCTS]
+    strict = conform_schema(raw, PRODUCTS, max_lengths={"sku": 20})
+    with pytest.raises(Exception):
+        strict.collect()
+
+
+def test_dashboard_positions_follow_each_panel_order(spark):
+    import json
+
+    prods = [product(1, category="B"), product(2, category="A"), product(3, category=None), product(4, category=" ")]
+    star = star_of(spark, [customer(1)], prods, [order(i, 1, i, price="10.00") for i in range(1, 5)])
+    rows = analytics.dashboard_refresh(star, AS_OF).where("panel = 'revenue_by_category'").orderBy("position").collect()
+    labels = [json.loads(r["payload"])["category"] for r in rows]
+    assert [r["position"] for r in rows] == [1, 2, 3, 4]
+    assert labels == ["A", "B", "Uncategorised", "Uncategorised"]

@@ -126,3 +126,29 @@ def test_no_python_functions_in_plans(spark):
                             broadcast_rows=0, salt_by=["id"])
     assert "Python" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.where(F.col("v").isNotNull()).count() == 20
+
+
+def test_large_table_paths_give_the_same_star(spark):
+    from starlens.plans.star import build_dim_customer, build_dim_product, build_fact_orders
+    from starlens.sources.readers import read_sources
+    from tests.oracle import sf_dir
+
+    src = read_sources(spark, sf_dir())
+    dim_c, dim_p = build_dim_customer(src.customers), build_dim_product(src.products)
+    small = build_fact_orders(src.orders, dim_c, dim_p, rows=src.orders.count())
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        # Row counts above every bound force range-bucketed numbering and salted shuffle joins.
+        big = build_fact_orders(src.orders, dim_c, dim_p, customer_rows=10**12, product_rows=10**12)
+        assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
