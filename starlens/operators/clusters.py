@@ -45,15 +45,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = both.distinct().checkpoint()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.min("src")).alias("label")) \
         .withColumnRenamed("src", "vertex").checkpoint()
+    vertices = labels.count()
     for _ in range(max_rounds):
         # Propagate: each vertex takes the smallest label among its neighbours.
-        offered = join_dimension(both, labels, "src", "vertex", {"label": "__offer"}, salt_by=["src", "dst"])
+        offered = join_dimension(both, labels, "src", "vertex", {"label": "__offer"}, dim_rows=vertices,
+                                 salt_by=["src", "dst"])
         best = offered.groupBy("dst").agg(F.min("__offer").alias("__best"))
         merged = labels.join(best, labels["vertex"] == best["dst"], "left").select(
             "vertex", F.least(F.col("label"), F.coalesce(F.col("__best"), F.col("label"))).alias("label"))
         # Jump: a vertex takes its label's label, halving chains each round.
         jumped = join_dimension(merged, merged.select(F.col("vertex").alias("__v"), F.col("label").alias("__l")),
-                                "label", "__v", ["__l"], salt_by=["vertex"])
+                                "label", "__v", ["__l"], dim_rows=vertices, salt_by=["vertex"])
         fresh = jumped.select("vertex", F.least(F.col("label"), F.coalesce(F.col("__l"), F.col("label"))).alias("label"))
         fresh = fresh.checkpoint()
         changed = (fresh.join(labels.withColumnRenamed("label", "__old"), "vertex")
