@@ -7,7 +7,7 @@ every sink is written so that replaying a micro-batch changes nothing.
 - ``land_order_feed`` appends each change exactly once to a landing table.
 - ``stream_daily_revenue`` keeps daily totals of newly placed lines (late ones apart).
 - ``stream_feed_quality`` keeps daily data-quality counts of incoming changes.
-- ``stream_order_feed_to_fact`` keeps a fact table current with upserts and deletes.
+- ``stream_order_feed_to_fact`` keeps a bucketed fact table current with upserts and deletes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from starlens.functions.columns import count_if
 from starlens.plans.feeds import latest_changes
 from starlens.plans.star import fact_row
 from starlens.sources.schemas import ORDER_ATTRIBUTES, ORDER_FEED
-from starlens.sources.tables import commit_version, current_version, new_version, stage_tables
+from starlens.session import work_root
 
 LATE_AFTER = "7 days"
 # Copies of a change carry its arrival time, so deduplication state older than this
@@ -186,29 +186,43 @@ def apply_fact_changes(state: DataFrame, changes: DataFrame, dim_customer: DataF
                            for c in FACT_STATE_COLUMNS])
 
 
+FACT_BUCKETS = 64
+
+
+def fact_bucket(buckets: int, key: str = "order_id") -> Column:
+    """Storage bucket of an order line: a hash of its id."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def stream_order_feed_to_fact(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                              initial: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+                              initial: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                              buckets: int = FACT_BUCKETS) -> DataFrame:
     """Keep the fact table under ``root`` current from the feed.
 
-    The table is seeded with ``initial`` once. Each micro-batch merges its changes into
-    the current version and commits a new version, so a stop between the write and the
-    commit leaves the previous version in force and the replayed batch yields the same
-    table.
+    The table is stored partitioned by a hash bucket of the order id and seeded with
+    ``initial`` once. Each micro-batch reads only the buckets its changes touch (partition
+    pruning), merges them, cuts the lineage to the files it is about to replace with a
+    checkpoint, and replaces just those buckets (dynamic partition overwrite). A change
+    only replaces a row set by an older change, so replaying a batch after a stop, even
+    one that replaced some buckets already, leaves the same table.
     """
-    if current_version(spark, root) is None:
-        version = new_version()
-        stage_tables(root, version, {"fact": initial_fact_state(initial)})
-        commit_version(spark, root, version, ["fact"])
+    table = f"{root}/fact"
+    if not table_exists(spark, table):
+        seeded = initial_fact_state(initial).withColumn("bucket", fact_bucket(buckets))
+        seeded.write.mode("overwrite").partitionBy("bucket").parquet(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
+        changes = batch.dropDuplicates(["feed_seq"])
+        touched = [r[0] for r in changes.select(fact_bucket(buckets, "id").alias("b")).distinct().collect()]
+        if not touched:
             return
-        state = spark.read.parquet(f"{root}/{current_version(spark, root)}/fact")
-        merged = apply_fact_changes(state, batch.dropDuplicates(["feed_seq"]), dim_customer, dim_product)
-        version = new_version()
-        stage_tables(root, version, {"fact": merged})
-        commit_version(spark, root, version, ["fact"])
+        state = spark.read.parquet(table).where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = apply_fact_changes(state, changes, dim_customer, dim_product)
+        merged = merged.withColumn("bucket", fact_bucket(buckets)).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
 
+    work_root(spark)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    state = spark.read.parquet(f"{root}/{current_version(spark, root)}/fact")
-    return state.where(~F.col("deleted")).drop("last_seq", "deleted")
+    state = spark.read.parquet(table)
+    return state.where(~F.col("deleted")).drop("last_seq", "deleted", "bucket")

@@ -89,14 +89,15 @@ def test_streamed_fact_survives_a_rerun(spark):
 
     def once(checkpoint):
         stream = feed.feed_stream(spark, sf_dir("0.001"), "order_feed.parquet")
-        return feed.stream_order_feed_to_fact(spark, stream, f"{run}/table", f"{run}/{checkpoint}",
-                                              initial, dim_c, dim_p)
+        table = feed.stream_order_feed_to_fact(spark, stream, f"{run}/table", f"{run}/{checkpoint}",
+                                               initial, dim_c, dim_p)
+        return sorted(tuple(r) for r in table.collect())
 
     first = once("cp")
     second = once("cp")
     replayed = once("cp-new")
-    assert same_rows(first, second) and same_rows(first, replayed)
-    assert first.count() == jobs.merge_order_feed(spark, sf_dir("0.001")).count()
+    assert first == second == replayed
+    assert len(first) == jobs.merge_order_feed(spark, sf_dir("0.001")).count()
 
 
 def test_dashboard_panels_equal_the_single_queries(spark):
