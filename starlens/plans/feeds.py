@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import full_name_clean
 from starlens.operators.keys import global_row_number
+from starlens.operators.sequence import keyed_sequence
 from starlens.plans.star import (
     UNKNOWN_KEY,
     Star,
@@ -57,13 +58,15 @@ def merge_customer_updates(snapshot: DataFrame, updates: DataFrame) -> DataFrame
     return untouched.unionByName(latest.select(*snapshot.columns))
 
 
-def customer_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+def customer_history(snapshot: DataFrame, updates: DataFrame, hot_share: float | None = None,
+                     pieces: int | None = None) -> DataFrame:
     """One row per distinct state of each customer with its validity interval.
 
     States are the snapshot row (valid from NULL) followed by the changes in sequence
     order; a change equal (NULL-safe) to the state before it adds no version. Customers
-    without changes keep their snapshot row as version 1 without being shuffled; only
-    customers with changes are ordered, by a window partitioned by customer.
+    without changes keep their snapshot row as version 1 without being shuffled. The
+    others are sequenced per customer, with the states of a customer holding a large
+    share of all changes split into ordered pieces rather than left to one task.
     """
     changes = (updates.dropDuplicates(["change_seq"])
                .select(F.col("id").alias("customer_id"), *CUSTOMER_ATTRIBUTES,
@@ -76,20 +79,22 @@ def customer_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         "customer_id", F.lit(1).alias("version"), *CUSTOMER_ATTRIBUTES, "valid_from",
         F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current"))
     states = base.join(changed_ids, "customer_id", "left_semi").unionByName(changes)
-    order = Window.partitionBy("customer_id").orderBy(F.col("__seq").asc_nulls_first())
+    ordered = keyed_sequence(states, "customer_id", "__seq", CUSTOMER_ATTRIBUTES,
+                             hot_share=hot_share, pieces=pieces)
     same = None
     for c in CUSTOMER_ATTRIBUTES:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(order))
+        eq = F.col(c).eqNullSafe(F.col(f"__prev_{c}"))
         same = eq if same is None else same & eq
-    first = F.row_number().over(order) == 1
-    versions = states.withColumn("__keep", first | ~same).where("__keep")
+    kept = (ordered.where((F.col("__pos") == 1) | ~same)
+            .select("customer_id", *CUSTOMER_ATTRIBUTES, "valid_from", "__seq"))
+    versions = keyed_sequence(kept, "customer_id", "__seq", ["valid_from"], hot_share=hot_share, pieces=pieces)
     moving = versions.select(
         "customer_id",
-        F.row_number().over(order).cast("int").alias("version"),
+        F.col("__pos").cast("int").alias("version"),
         *CUSTOMER_ATTRIBUTES,
         "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
-        F.lead(F.lit(1)).over(order).isNull().alias("is_current"),
+        F.col("__next_valid_from").alias("valid_to"),
+        (~F.col("__has_next")).alias("is_current"),
     )
     return quiet.select(*moving.columns).unionByName(moving)
 

@@ -152,3 +152,41 @@ def test_large_table_paths_give_the_same_star(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_keyed_sequence_splits_hot_keys_and_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from starlens.operators.sequence import keyed_sequence
+
+    rng = random.Random(5)
+    rows = []
+    for seq in range(3000):
+        key = 7 if rng.random() < 0.6 else rng.randint(1, 40)
+        rows.append((key, seq if rng.random() > 0.01 else None, rng.randint(0, 3)))
+    df = spark.createDataFrame(rows, "k long, s long, v int")
+    # Rows whose order value is NULL tie; keep one per key so the order is total.
+    unique = df.where(F.col("s").isNotNull()).unionByName(df.where("s IS NULL").dropDuplicates(["k"]))
+    w2 = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first())
+    expected = unique.select("k", "s", "v", F.row_number().over(w2).alias("pos"),
+                             F.lag("v").over(w2).alias("prev"), F.lead("v").over(w2).alias("next"),
+                             F.lead(F.lit(1)).over(w2).isNotNull().alias("has_next"))
+    got = keyed_sequence(unique, "k", "s", ["v"], hot_share=0.2, pieces=9).select(
+        "k", "s", "v", F.col("__pos").alias("pos"), F.col("__prev_v").alias("prev"),
+        F.col("__next_v").alias("next"), F.col("__has_next").alias("has_next"))
+    assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+
+
+def test_customer_history_with_a_hot_customer_matches_the_plain_path(spark):
+    from starlens.plans.feeds import customer_history
+    from starlens.sources.readers import read_sources, scan_source
+    from tests.oracle import sf_dir
+
+    customers = read_sources(spark, sf_dir()).customers
+    updates = scan_source(spark, sf_dir(), "customer_updates")
+    # Re-point half of the changes at one customer so it holds a large share of them.
+    hot = updates.withColumn("id", F.when(F.col("change_seq") % 2 == 0, F.lit(3)).otherwise(F.col("id")))
+    plain = customer_history(customers, hot, hot_share=0.99)
+    split = customer_history(customers, hot, hot_share=0.1, pieces=5)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    assert split.where("customer_id = 3").count() > 100
