@@ -4,6 +4,7 @@ format checks and reproducible hash draws."""
 from starlens.functions.columns import (
     EMAIL_PATTERN,
     SKU_PATTERN,
+    band,
     contains_ci,
     count_if,
     date_key,
@@ -19,7 +20,7 @@ from starlens.functions.columns import (
 )
 
 __all__ = [
-    "EMAIL_PATTERN", "SKU_PATTERN", "contains_ci", "count_if", "date_key", "date_key_literal",
+    "EMAIL_PATTERN", "SKU_PATTERN", "band", "contains_ci", "count_if", "date_key", "date_key_literal",
     "digit_count", "full_name_clean", "full_name_padded", "is_blank", "like_contains",
     "line_total", "strip_ws", "uniform",
 ]

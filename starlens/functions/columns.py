@@ -112,3 +112,15 @@ def uniform(seed: int, tag: str, *keys: str | Column) -> Column:
     """
     h = F.xxhash64(F.lit(int(seed)), F.lit(tag), *[col_(k) for k in keys])
     return h.bitwiseAND(F.lit(_MASK53)).cast("double") / float(1 << 53)
+
+
+def band(bands: list[tuple[str, Column]], otherwise: str) -> Column:
+    """The label of the first band whose condition holds, else ``otherwise``.
+
+    ``bands`` pairs a label with a condition, checked in order; a NULL condition does not
+    hold, so NULL values fall through to ``otherwise``.
+    """
+    out = None
+    for label, cond in bands:
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out.otherwise(F.lit(otherwise)) if out is not None else F.lit(otherwise)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +41,10 @@ def row_counts(*frames: DataFrame) -> list[int]:
     tagged = [f.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, f in enumerate(frames)]
     got = {r["i"]: r["n"] for r in union_all(tagged).collect()}
     return [got[i] for i in range(len(frames))]
+
+
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` for each named frame, in the given order, as one job."""
+    frames = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    return union_all(frames)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.functions.columns import contains_ci, count_if, date_key_literal
+from starlens.functions.columns import band, contains_ci, count_if, date_key_literal
 from starlens.operators.frames import combine_one_row, union_all, unpivot_structs
 from starlens.operators.keys import global_row_number, join_dimension
 from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
@@ -290,13 +290,14 @@ def value_bands(star: Star) -> DataFrame:
     lines = star.fact_orders.select(
         F.lit("line").alias("kind"), F.col("order_id").alias("entity_id"),
         F.col("line_total").cast(MONEY_SUM).alias("amount"))
-    lines = lines.withColumn("band", F.when(F.col("amount") < 0, "negative")
-                             .when(F.col("amount") > LARGE_LINE, "large").otherwise("other"))
+    amount = F.col("amount")
+    lines = lines.withColumn("band", band([("negative", amount < 0), ("large", amount > LARGE_LINE)], "other"))
     return customers.unionByName(lines)
 
 
 def spend_band(amount: Column) -> Column:
-    return F.when(amount > HIGH_SPEND, "high").when(amount > 0, "positive").otherwise("none")
+    """Colour band of a customer's positive spend."""
+    return band([("high", amount > HIGH_SPEND), ("positive", amount > 0)], "none")
 
 
 def customer_activity(star: Star) -> DataFrame:

@@ -22,7 +22,7 @@ from starlens.functions.columns import (
     full_name_padded,
     line_total,
 )
-from starlens.operators.frames import row_counts
+from starlens.operators.frames import row_counts, table_row_counts
 from starlens.operators.keys import add_unknown_member, assign_surrogate_key, lookup_dimension_key
 from starlens.sources.readers import Sources
 from starlens.sources.tables import commit_version, new_version, stage_tables
@@ -276,9 +276,4 @@ def _remove_staged(spark: SparkSession, path: str) -> None:
 
 def star_row_counts(star: Star) -> DataFrame:
     """``(table_name, row_count)`` per star table, in build order."""
-    out = None
-    for name in STAR_TABLES:
-        frame = getattr(star, name).agg(F.count(F.lit(1)).cast("long").alias("row_count")) \
-            .select(F.lit(name).alias("table_name"), "row_count")
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    return table_row_counts(star.tables())
