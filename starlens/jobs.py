@@ -64,27 +64,33 @@ def star_snapshot(spark: SparkSession, data_dir: str, profile: str = "clean") ->
 # Star build -----------------------------------------------------------------------------
 
 def build_dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension (clean profile): every source customer keyed 1..N by id, plus Unknown."""
     return build_dim_customer(sources(spark, data_dir).customers, "clean")
 
 
 def build_dim_customer_padded_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension as the SQL loader builds it: looser full name, fuller Unknown member."""
     return build_dim_customer(sources(spark, data_dir).customers, "padded")
 
 
 def build_dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: every source product keyed 1..N by id, plus Unknown Product."""
     return build_dim_product(sources(spark, data_dir).products)
 
 
 def build_dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension: one row per day of 2020-2031 plus the No Date member."""
     return build_dim_date(spark)
 
 
 def build_fact_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line fact: one row per source line with surrogate keys, date key and exact line total."""
     src = sources(spark, data_dir)
     return build_fact_orders(src.orders, build_dim_customer(src.customers), build_dim_product(src.products))
 
 
 def validate_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating rows per key constraint of the star built from the sources."""
     return validate_star(star(spark, data_dir, numbered=True))
 
 
@@ -103,51 +109,63 @@ def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard and search --------------------------------------------------------------------
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard headline figures: all lines, positive revenue, active customers, priced products."""
     return analytics.kpis(star(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive revenue and lines per raw product category, largest first."""
     return analytics.revenue_by_category(star(spark, data_dir))
 
 
 def orders_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count and revenue of positive, dated lines up to the snapshot date."""
     return analytics.orders_over_time(star(spark, data_dir), AS_OF)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten known customers with the largest positive spend."""
     return analytics.top_customers(star(spark, data_dir), 10)
 
 
 def search_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer search ('ka' in Australia) with line counts and positive spend."""
     return analytics.search_customers(star(spark, data_dir), q="ka", country="AU", limit=200)
 
 
 def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product search ('steel' in Kitchen) with line counts."""
     return analytics.search_products(star(spark, data_dir), q="steel", category="Kitchen", limit=200)
 
 
 def search_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line search ('kettle', first quarter of 2026), newest first."""
     return analytics.search_orders(star(spark, data_dir), q="kettle", date_from=dt.date(2026, 1, 1),
                                    date_to=dt.date(2026, 3, 31), limit=500)
 
 
 def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries present on real customers, for a filter menu."""
     return analytics.distinct_countries(star(spark, data_dir))
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories present on real products, blanks kept, for a filter menu."""
     return analytics.distinct_categories(star(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four dashboard panels from one star snapshot, as tagged JSON rows."""
     return analytics.dashboard_refresh(star_snapshot(spark, data_dir), AS_OF)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive lines and revenue under each dashboard panel's own filter."""
     return analytics.revenue_reconciliation(star(spark, data_dir), AS_OF)
 
 
 def value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend band of every customer and line-total band of every order line."""
     return analytics.value_bands(star(spark, data_dir))
 
 
@@ -165,14 +183,17 @@ def export_top_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audit -------------------------------------------------------------------------------------
 
 def audit_customer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight quality checks on the customer dimension."""
     return audit.audit_customer_checks(star(spark, data_dir), AS_OF)
 
 
 def audit_product_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six quality checks on the product dimension."""
     return audit.audit_product_checks(star(spark, data_dir), AS_OF)
 
 
 def audit_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight quality checks on order-line facts."""
     return audit.audit_fact_checks(star(spark, data_dir), AS_OF)
 
 
@@ -188,38 +209,47 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_audit_padded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 checks on a star built by the SQL loader's rules (padded calendar)."""
     return _written_findings(spark, audit.run_audit(star_snapshot(spark, data_dir, "padded"), AS_OF))
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the 24-check audit."""
     return audit.audit_summary(audit.run_audit(star(spark, data_dir), AS_OF))
 
 
 def audit_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit roll-up per star table."""
     return audit.audit_by_table(audit.run_audit(star(spark, data_dir), AS_OF))
 
 
 def product_issue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue badges per product, or CLEAN."""
     return audit.product_issue_flags(star(spark, data_dir))
 
 
 def order_issue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue badges per order line."""
     return audit.order_issue_flags(star(spark, data_dir))
 
 
 def customer_issue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the labels of the customer checks its row fails."""
     return audit.customer_issue_flags(star(spark, data_dir), AS_OF)
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: activity, positive spend, spend band and failed checks."""
     return audit.customer_scorecard(star(spark, data_dir), AS_OF)
 
 
 def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact defect counts per order month, undated lines apart."""
     return audit.quality_by_month(star(spark, data_dir), AS_OF)
 
 
 def reconcile_source_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source against star row counts, and Unknown-key lines against their causes."""
     from starlens.plans.profiling import reconcile_source_star as reconcile
 
     src = sources(spark, data_dir)
@@ -235,24 +265,28 @@ def _numeric(spark: SparkSession, data_dir: str):
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the three sources with position, type and table rows."""
     from starlens.plans import profiling
 
     return profiling.table_inventory(profiling.source_tables(sources(spark, data_dir)))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count and rate of every source column."""
     from starlens.plans import profiling
 
     return profiling.null_profile(profiling.source_tables(sources(spark, data_dir)))
 
 
 def duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of the source columns meant to be unique."""
     from starlens.plans import profiling
 
     return profiling.duplicate_values(profiling.retail_unique_columns(sources(spark, data_dir)))
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of impossible values per rule across the sources."""
     from starlens.plans import profiling
 
     tables = profiling.source_tables(sources(spark, data_dir))
@@ -260,24 +294,28 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statistical_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IQR fences from exact quartiles, with outlier counts, for price, quantity and unit price."""
     from starlens.plans import profiling
 
     return profiling.statistical_outliers(_numeric(spark, data_dir))
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IQR fences from approximate quartiles, with outlier counts consistent with them."""
     from starlens.plans import profiling
 
     return profiling.approx_outlier_fences(_numeric(spark, data_dir))
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-sigma outlier counts for price, quantity and unit price."""
     from starlens.plans import profiling
 
     return profiling.zscore_outliers(_numeric(spark, data_dir))
 
 
 def sigma_clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust mean and spread of list and unit prices by repeated three-sigma clipping."""
     from starlens.plans import profiling
 
     src = sources(spark, data_dir)
@@ -286,24 +324,28 @@ def sigma_clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails and SKUs checked against their formats."""
     from starlens.plans import profiling
 
     return profiling.pattern_violations(profiling.retail_patterns(sources(spark, data_dir)))
 
 
 def phone_digit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose phone has too few or too many digits."""
     from starlens.plans import profiling
 
     return profiling.phone_digit_violations(sources(spark, data_dir).customers)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line foreign keys without a parent, with lines per missing key."""
     from starlens.plans import profiling
 
     return profiling.retail_orphans(sources(spark, data_dir))
 
 
 def value_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose unit price differs from the list price by more than 1.00."""
     from starlens.plans import profiling
 
     src = sources(spark, data_dir)
@@ -311,6 +353,7 @@ def value_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source strings longer than their declared length."""
     from starlens.plans import profiling
 
     return profiling.declared_length_violations(sources(spark, data_dir))
@@ -327,6 +370,7 @@ def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lineitem_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-number pairs of lineitem held by more than one row."""
     from starlens.plans import profiling
     from starlens.sources.readers import scan_source
 
@@ -335,6 +379,7 @@ def duplicate_lineitem_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generic column profile (type, NULLs, distinct values) of the events table."""
     from starlens.plans import profiling
     from starlens.sources.readers import scan_source
 
@@ -344,18 +389,21 @@ def profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate measures for very large facts -------------------------------------------------
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known customers per order month, sketched for large months."""
     from starlens.plans import approx
 
     return approx.monthly_active_customers(star(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of order-line unit prices."""
     from starlens.plans import approx
 
     return approx.price_quantiles(sources(spark, data_dir).orders)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products on the most order lines."""
     from starlens.plans import approx
 
     return approx.top_products(sources(spark, data_dir).orders)
@@ -379,6 +427,7 @@ def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed a versioned customer table with the snapshot, apply the changes in place."""
     from starlens.plans import feeds
 
     root = new_run_dir(spark, "customers")
@@ -388,6 +437,7 @@ def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned customer history with validity intervals, from snapshot and changes."""
     from starlens.plans import feeds
 
     return feeds.customer_history(sources(spark, data_dir).customers, _feed(spark, data_dir, "customer_updates"))
@@ -423,6 +473,7 @@ def _feed_stream(spark: SparkSession, data_dir: str):
 
 
 def land_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the order feed, read as a stream, exactly once into a table."""
     from starlens.streaming import feed
 
     run = new_run_dir(spark, "landing")
@@ -430,6 +481,7 @@ def land_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily new-line count and positive revenue, late lines apart."""
     from starlens.streaming import feed
 
     run = new_run_dir(spark, "daily-revenue")
@@ -437,6 +489,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily quality counts of incoming order changes."""
     from starlens.streaming import feed
 
     run = new_run_dir(spark, "feed-quality")
@@ -445,6 +498,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a stored order fact current from the feed read as a stream."""
     from starlens.streaming import feed
 
     src = sources(spark, data_dir)
@@ -458,30 +512,35 @@ def stream_order_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 # Defect injection and generation ------------------------------------------------------------
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null a tenth of customer countries, reproducibly."""
     from starlens.operators import defects
 
     return defects.inject_nulls(sources(spark, data_dir).customers, "country", 0.10, seed=42)
 
 
 def corrupt_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break 4% of customer emails with one of four faults."""
     from starlens.operators import defects
 
     return defects.corrupt_emails(sources(spark, data_dir).customers, "email", 0.04, seed=42)
 
 
 def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn 2% of order quantities into outliers of 10,000 to 99,999."""
     from starlens.operators import defects
 
     return defects.inject_outliers(sources(spark, data_dir).orders, "quantity", 0.02, 10_000, 99_999, seed=42)
 
 
 def inject_duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy earlier products' SKUs into 5% of products."""
     from starlens.operators import defects
 
     return defects.inject_duplicates(sources(spark, data_dir).products, "sku", 0.05, seed=42)
 
 
 def inject_range_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero or negative prices and negative stock for shares of products."""
     from starlens.operators import defects
 
     products = sources(spark, data_dir).products
@@ -490,12 +549,14 @@ def inject_range_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_date_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move shares of birthdates to 2099-12-31 or into the 1880s."""
     from starlens.operators import defects
 
     return defects.inject_date_errors(sources(spark, data_dir).customers, "birthdate", 0.02, 0.02, seed=42)
 
 
 def inject_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point 4% of order lines at customers that do not exist."""
     from starlens.operators import defects
 
     src = sources(spark, data_dir)
@@ -504,6 +565,7 @@ def inject_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flip or inflate 5% and 5% of unit prices."""
     from starlens.operators import defects
 
     return defects.inject_price_drift(sources(spark, data_dir).orders, "unit_price", 0.05, 0.05, seed=42)
@@ -523,24 +585,28 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 # Learning from the tables ------------------------------------------------------------------
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of customers linked by a shared email or phone."""
     from starlens.plans import learn
 
     return learn.customer_duplicate_clusters(sources(spark, data_dir).customers)
 
 
 def infer_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category of products whose category is missing or blank."""
     from starlens.plans import learn
 
     return learn.infer_missing_category(sources(spark, data_dir).products)
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsupervised anomaly score of every order line."""
     from starlens.plans import learn
 
     return learn.order_anomaly_scores(star(spark, data_dir), AS_OF)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month forecast of monthly positive revenue per category."""
     from starlens.plans import learn
 
     return learn.revenue_forecast(star(spark, data_dir), AS_OF)

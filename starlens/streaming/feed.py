@@ -127,7 +127,9 @@ def stream_daily_revenue(spark: SparkSession, stream: DataFrame, out: str, check
 def feed_quality(stream: DataFrame, customers: DataFrame) -> DataFrame:
     """Per arrival day: inserts and updates, and those breaking each quality rule."""
     changes = _deduplicated(stream).where(F.col("op").isin("insert", "update"))
-    known = customers.select(F.col("id").alias("__cid")).distinct()
+    # Customer ids are unique in the snapshot, so the left join adds at most one match
+    # per change and no per-batch de-duplication of the snapshot is needed.
+    known = customers.select(F.col("id").alias("__cid"))
     joined = changes.join(known, changes["customer_id"] == known["__cid"], "left")
     return joined.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).cast("long").alias("changes"),
