@@ -423,7 +423,8 @@ def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_run_dir(spark, "orders")
     table = feeds.publish_merged(spark, root, "orders", sources(spark, data_dir).orders)
-    return feeds.publish_merged(spark, root, "orders", feeds.merge_order_feed(table, _feed(spark, data_dir, "order_feed")))
+    merged = feeds.merge_order_feed(table, _feed(spark, data_dir, "order_feed"))
+    return feeds.publish_merged(spark, root, "orders", merged)
 
 
 def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         # Jump: a vertex takes its label's label, halving chains each round.
         jumped = join_dimension(merged, merged.select(F.col("vertex").alias("__v"), F.col("label").alias("__l")),
                                 "label", "__v", ["__l"], dim_rows=vertices, salt_by=["vertex"])
-        fresh = jumped.select("vertex", F.least(F.col("label"), F.coalesce(F.col("__l"), F.col("label"))).alias("label"))
+        jump = F.least(F.col("label"), F.coalesce(F.col("__l"), F.col("label")))
+        fresh = jumped.select("vertex", jump.alias("label"))
         fresh = fresh.checkpoint()
         changed = (fresh.join(labels.withColumnRenamed("label", "__old"), "vertex")
                    .where(F.col("label") != F.col("__old")).limit(1).count())

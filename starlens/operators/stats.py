@@ -102,7 +102,8 @@ def moments(counts: DataFrame, keep=None) -> tuple[int, float | None, float | No
     return k, mean, math.sqrt(ss / (k - 1))
 
 
-def sigma_clip(counts: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000) -> tuple[int, int, float | None, float | None]:
+def sigma_clip(counts: DataFrame, sigmas: float = 3.0,
+               max_rounds: int = 1000) -> tuple[int, int, float | None, float | None]:
     """Repeated clipping: drop values farther than ``sigmas`` standard deviations from the
     mean of the kept values until a round drops nothing.
 

@@ -88,9 +88,13 @@ FACT_RULES = [
     Rule(22, "fact_orders", "Price vs list price mismatch >$1", ERROR, _price_mismatch),
 ]
 
+def _padded(name: str) -> Column:
+    return _c(name) != F.trim(_c(name))
+
+
 DATE_RULES = [
-    Rule(23, "dim_date", "Padded day_name (ETL defect)", WARNING, lambda a: _c("day_name") != F.trim(_c("day_name"))),
-    Rule(24, "dim_date", "Padded month_name (ETL defect)", WARNING, lambda a: _c("month_name") != F.trim(_c("month_name"))),
+    Rule(23, "dim_date", "Padded day_name (ETL defect)", WARNING, lambda a: _padded("day_name")),
+    Rule(24, "dim_date", "Padded month_name (ETL defect)", WARNING, lambda a: _padded("month_name")),
 ]
 
 RULES = CUSTOMER_RULES + PRODUCT_RULES + FACT_RULES + DATE_RULES

@@ -75,7 +75,8 @@ def train_category_model(labelled: DataFrame, smoothing: float = 1.0) -> tuple[D
     prior = {c: math.log(docs.get(c, 0) + smoothing) - math.log(total_docs + smoothing * len(CATEGORIES))
              for c in CATEGORIES}
     unseen = {c: math.log(smoothing) - math.log(per_label.get(c, 0) + smoothing * max(vocab, 1)) for c in CATEGORIES}
-    denom = F.create_map(*[x for c in CATEGORIES for x in (F.lit(c), F.lit(float(per_label.get(c, 0) + smoothing * max(vocab, 1))))])
+    sizes = {c: float(per_label.get(c, 0) + smoothing * max(vocab, 1)) for c in CATEGORIES}
+    denom = F.create_map(*[x for c in CATEGORIES for x in (F.lit(c), F.lit(sizes[c]))])
     logp = F.log(F.col("n") + smoothing) - F.log(denom[F.col("label")])
     model = per_pair.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("label", logp))).alias("logp"))
     return model, prior, unseen
@@ -163,7 +164,8 @@ def order_anomaly_scores(star: Star, as_of: dt.date) -> DataFrame:
     customer = F.when(F.col("customer_sk") == UNKNOWN_KEY, F.lit(1.0)).otherwise(
         squash(F.greatest(F.log1p(F.col("__lines").cast("double")) - F.lit(c_med), F.lit(0.0)) / F.lit(c_iqr)))
     as_of_key = as_of.year * 10000 + as_of.month * 100 + as_of.day
-    timing = F.when((F.col("date_sk") == NO_DATE_KEY) | (F.col("date_sk") > as_of_key), F.lit(1.0)).otherwise(F.lit(0.0))
+    undated_or_future = (F.col("date_sk") == NO_DATE_KEY) | (F.col("date_sk") > as_of_key)
+    timing = F.when(undated_or_future, F.lit(1.0)).otherwise(F.lit(0.0))
     scored = lines.select("order_id", quantity.alias("quantity_score"), price.alias("price_score"),
                           customer.alias("customer_score"), timing.alias("timing_score"))
     total = (F.col("quantity_score") + F.col("price_score") + F.col("customer_score") + F.col("timing_score")) / 4

@@ -62,16 +62,21 @@ def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date) -
     last = F.concat(_pick(NAME_STARTS, _u(seed, "last1")), _pick(NAME_ENDS, _u(seed, "last2")),
                     _pick(NAME_ENDS, _u(seed, "last3")))
     span = (as_of - dt.date(2020, 1, 1)).days
-    phone = F.format_string("04%02d %03d %03d", (F.floor(_u(seed, "ph1") * 100)).cast("int"),
-                            (F.floor(_u(seed, "ph2") * 1000)).cast("int"), (F.floor(_u(seed, "ph3") * 1000)).cast("int"))
+    def digits(tag: str, width: int) -> Column:
+        return F.floor(_u(seed, tag) * 10 ** width).cast("int")
+
+    phone = F.format_string("04%02d %03d %03d", digits("ph1", 2), digits("ph2", 3), digits("ph3", 3))
+    domain = _pick(DOMAINS, _u(seed, "dom"))
+    age_days = (F.lit(18 * 365) + F.floor(_u(seed, "age") * 62 * 365)).cast("int")
+    signup_days = F.floor(_u(seed, "signup") * (span + 1)).cast("int")
     clean = base.select(
         "id",
         first.alias("first_name"),
         last.alias("last_name"),
-        F.lower(F.format_string("%s.%s%d@%s", first, last, F.col("id"), _pick(DOMAINS, _u(seed, "dom")))).alias("email"),
+        F.lower(F.format_string("%s.%s%d@%s", first, last, F.col("id"), domain)).alias("email"),
         phone.alias("phone"),
-        F.date_sub(F.lit(as_of), (F.lit(18 * 365) + F.floor(_u(seed, "age") * 62 * 365)).cast("int")).alias("birthdate"),
-        F.date_add(F.lit(dt.date(2020, 1, 1)), F.floor(_u(seed, "signup") * (span + 1)).cast("int")).alias("signup_date"),
+        F.date_sub(F.lit(as_of), age_days).alias("birthdate"),
+        F.date_add(F.lit(dt.date(2020, 1, 1)), signup_days).alias("signup_date"),
         _pick(COUNTRIES, _u(seed, "country")).alias("country"),
     )
     df = conform_schema(clean, CUSTOMERS)

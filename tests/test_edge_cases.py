@@ -29,7 +29,8 @@ def customer(i, first="Ann", last="Lee", email=None, country="AU", birth=dt.date
 
 
 def product(i, sku=None, name="Steel kettle", category="Kitchen", price="10.00", stock=5):
-    return (i, sku if sku is not None else f"SKU-{i:04d}", name, category, Decimal(price) if price is not None else None, stock, TS)
+    code = sku if sku is not None else f"SKU-{i:04d}"
+    return (i, code, name, category, Decimal(price) if price is not None else None, stock, TS)
 
 
 def order(i, cust, prod, qty=1, price="10.00", when=TS):
