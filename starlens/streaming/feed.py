@@ -50,10 +50,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# How the jobs run: None processes everything available and stops (a catch-up run that
+# a scheduler can repeat); an interval such as "1 minute" keeps the query running.
+TRIGGER_INTERVAL: str | None = None
+
+
+def _run(stream_writer, checkpoint: str, interval: str | None = None):
+    """Start the query with its progress kept in ``checkpoint``.
+
+    Without an interval the query processes what is available, then stops, and this
+    call waits for it; with one, the running query is returned.
+    """
+    interval = interval or TRIGGER_INTERVAL
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def land_order_feed(spark: SparkSession, stream: DataFrame, landing: str, checkpoint: str) -> DataFrame:
