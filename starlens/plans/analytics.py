@@ -18,6 +18,7 @@ from starlens.functions.columns import band, contains_ci, count_if, date_key_lit
 from starlens.operators.frames import combine_one_row, union_all, unpivot_structs
 from starlens.operators.keys import global_row_number, join_dimension
 from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
+from starlens.session import work_root
 from starlens.sources.tables import json_object
 
 MONEY_SUM = T.DecimalType(38, 2)
@@ -239,7 +240,10 @@ def dashboard_refresh(star: Star, as_of: dt.date, start: dt.date = TREND_START,
                          json_object(*columns).alias("payload"))
 
     k = kpis(star)
-    cats = _revenue_by_category_raw(star).withColumn("__neg", -F.col("revenue"))
+    # The category rows are computed once and checkpointed, so sizing and numbering them
+    # do not aggregate the fact again.
+    work_root(star.fact_orders.sparkSession)
+    cats = _revenue_by_category_raw(star).withColumn("__neg", -F.col("revenue")).checkpoint()
     cats = global_row_number(cats, ["__neg", F.col("category"), F.col("raw_category").asc_nulls_first()],
                              "__position", rows=cats.count())
     trend = orders_over_time(star, as_of, start)
