@@ -94,12 +94,23 @@ def validate_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_star(star(spark, data_dir, numbered=True))
 
 
+def star_root(spark: SparkSession, data_dir: str) -> str:
+    """The folder holding the published star versions of the sources in ``data_dir``."""
+    import hashlib
+
+    from starlens.session import work_root
+
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/starlens/stars/{digest}"
+
+
 def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild, validate and publish the star; row count per published table."""
+    """Rebuild, validate and publish the star as the next version under the sources'
+    star folder (replacing the earlier one for readers); row count per table."""
     from starlens.plans.profiling import declared_length_violations
 
     src = sources(spark, data_dir)
-    root = new_run_dir(spark, "star")
+    root = star_root(spark, data_dir)
     frames = build_star_frames(spark, src, numbered=True)
     extra = {"length_violations": declared_length_violations(src)}
     _, staged = publish_star(spark, frames, root, extra)

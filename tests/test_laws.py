@@ -247,3 +247,15 @@ def test_search_results_respect_their_filters(spark):
     assert all(r["order_date"] is not None for r in rows)
     dates = [r["order_date"] for r in rows]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_rebuilding_the_star_replaces_the_published_version(spark):
+    d = sf_dir("0.001")
+    root = jobs.star_root(spark, d)
+    first = {r["table_name"]: r["row_count"] for r in jobs.build_star_job(spark, d).collect()}
+    v1 = current_version(spark, root)
+    second = {r["table_name"]: r["row_count"] for r in jobs.build_star_job(spark, d).collect()}
+    v2 = current_version(spark, root)
+    assert first == second and v2 > v1
+    assert read_star(spark, root).fact_orders.count() == first["fact_orders"]
+    assert spark.read.parquet(f"{root}/{v2}/length_violations").count() >= 0
