@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starlens.plans import analytics, audit
 from starlens.plans.star import (
-    STAR_TABLES,
     Star,
     build_dim_customer,
     build_dim_date,
@@ -46,13 +45,6 @@ def star(spark: SparkSession, data_dir: str, profile: str = "clean", numbered: b
     return build_star_frames(spark, read_sources(spark, data_dir), profile, numbered=numbered)
 
 
-def published_star(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
-    """Build, validate and publish the star, then read it back."""
-    root = new_run_dir(spark, "star")
-    _, staged = publish_star(spark, star(spark, data_dir, profile, numbered=True), root)
-    return staged
-
-
 def star_snapshot(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
     """Build the star once into the work folder and read it back, so that every result
     computed from it sees one consistent snapshot."""
@@ -624,8 +616,4 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.revenue_forecast(star(spark, data_dir), AS_OF)
 
 
-def star_tables() -> tuple[str, ...]:
-    return STAR_TABLES
-
-
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "dt"}]
