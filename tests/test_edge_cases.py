@@ -230,3 +230,19 @@ def test_dashboard_positions_follow_each_panel_order(spark):
     labels = [json.loads(r["payload"])["category"] for r in rows]
     assert [r["position"] for r in rows] == [1, 2, 3, 4]
     assert labels == ["A", "B", "Uncategorised", "Uncategorised"]
+
+
+def test_unicode_whitespace_names_and_ascii_only_emails(spark):
+    # Made-up customers with odd characters for the test.
+    rows = [customer(1, first=" Ann　", last="\tLee\n", email="ann@EXAMPLE.COM"),
+            customer(2, first="Bo", last="Wu", email="boſ@example.com"),
+            customer(3, first="Cy", last="Ng", email="cy@example.c0m"),
+            customer(4, first="Élodie", last="Roux", email="el@example.com")]
+    star = star_of(spark, rows, [product(1)], [])
+    names = {r["customer_id"]: r["full_name"] for r in star.dim_customer.collect()}
+    assert names[1] == "Ann Lee"
+    flags = {r["customer_id"]: r["failed"] for r in audit.customer_issue_flags(star, AS_OF).collect()}
+    assert "Bad email format" not in flags[1]
+    assert "Bad email format" in flags[2] and "Bad email format" in flags[3]
+    found = [r["customer_id"] for r in analytics.search_customers(star, q="élo").collect()]
+    assert found == [4]
