@@ -119,3 +119,32 @@ def test_landing_survives_restart_and_replay(spark):
         f"{sf_dir()}/order_feed.parquet").select("feed_seq").distinct().count()
     assert first == again == fresh_checkpoint.count() == distinct
     assert fresh_checkpoint.select("feed_seq").distinct().count() == distinct
+
+
+def test_generated_defect_rates_match_the_documented_ones(spark):
+    as_of = dt.date(2026, 4, 30)
+    src = synth.generate_dataset(spark, 6000, 11, as_of)
+    c, p, o = src.customers, src.products, src.orders
+
+    def near(df, cond, rate, slack=0.0):
+        got, n = share(df, cond)
+        assert abs(got - rate) <= tolerance(rate, n) + slack, (str(cond), got, rate)
+
+    near(c, F.col("email").isNull(), 0.08)
+    near(c, F.col("first_name").isNull(), 0.03)
+    near(c, F.col("phone").isNull(), 0.02)
+    near(c, F.col("birthdate") == F.lit(dt.date(2099, 12, 31)), 0.02)
+    near(c, F.year("birthdate").between(1880, 1889), 0.02)
+    near(c, F.col("signup_date") > F.lit(as_of), 0.02)
+    near(p, F.col("sku").isNull(), 0.05)
+    near(p, F.col("stock") < 0, 0.05)
+    near(p, F.col("price") == 0, 0.05, slack=0.01)
+    near(p, F.col("price") >= 50_000, 0.02, slack=0.005)
+    near(o, F.col("quantity") == 0, 0.05, slack=0.005)
+    near(o, F.col("quantity").between(10_000, 99_999), 0.02)
+    near(o, F.col("product_id").isNull(), 0.04)
+    near(o, F.col("ordered_at").isNull(), 0.03)
+    largest = c.agg(F.max("id")).first()[0]
+    near(o, F.col("customer_id") > largest, 0.04, slack=0.005)
+    repeated = c.where(F.col("email").isNotNull()).groupBy("email").count().where("count > 1").count()
+    assert repeated > 0
