@@ -10,11 +10,13 @@ The retail sources are a snapshot taken on ``AS_OF``; date-relative checks use i
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.plans import analytics, audit
+from starlens.operators import defects
+from starlens.plans import analytics, approx, audit, feeds, learn, profiling, synth
 from starlens.plans.star import (
     Star,
     build_dim_customer,
@@ -23,11 +25,14 @@ from starlens.plans.star import (
     build_fact_orders,
     build_star_frames,
     publish_star,
+    snapshot_star,
     star_row_counts,
     validate_star,
 )
-from starlens.session import new_run_dir
-from starlens.sources.readers import Sources, read_sources
+from starlens.session import new_run_dir, work_root
+from starlens.sources.readers import Sources, read_sources, scan_source
+from starlens.sources.tables import export_json
+from starlens.streaming import feed
 
 # Snapshot date of the retail source tables.
 AS_OF = dt.date(2026, 4, 30)
@@ -48,8 +53,6 @@ def star(spark: SparkSession, data_dir: str, profile: str = "clean", numbered: b
 def star_snapshot(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
     """Build the star once into the work folder and read it back, so that every result
     computed from it sees one consistent snapshot."""
-    from starlens.plans.star import snapshot_star
-
     return snapshot_star(spark, star(spark, data_dir, profile), new_run_dir(spark, "snapshot"))
 
 
@@ -88,10 +91,6 @@ def validate_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_root(spark: SparkSession, data_dir: str) -> str:
     """The folder holding the published star versions of the sources in ``data_dir``."""
-    import hashlib
-
-    from starlens.session import work_root
-
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{work_root(spark)}/starlens/stars/{digest}"
 
@@ -99,12 +98,10 @@ def star_root(spark: SparkSession, data_dir: str) -> str:
 def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, validate and publish the star as the next version under the sources'
     star folder (replacing the earlier one for readers); row count per table."""
-    from starlens.plans.profiling import declared_length_violations
-
     src = sources(spark, data_dir)
     root = star_root(spark, data_dir)
     frames = build_star_frames(spark, src, numbered=True)
-    extra = {"length_violations": declared_length_violations(src)}
+    extra = {"length_violations": profiling.declared_length_violations(src)}
     _, staged = publish_star(spark, frames, root, extra)
     return star_row_counts(staged)
 
@@ -174,8 +171,6 @@ def value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_top_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the top customers as JSON lines to a fresh folder and return them."""
-    from starlens.sources.tables import export_json
-
     s = star(spark, data_dir)
     top = analytics.top_customers(s, 10)
     path = new_run_dir(spark, "export") + "/top_customers"
@@ -253,74 +248,54 @@ def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_source_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source against star row counts, and Unknown-key lines against their causes."""
-    from starlens.plans.profiling import reconcile_source_star as reconcile
-
     src = sources(spark, data_dir)
-    return reconcile(src, build_star_frames(spark, src, numbered=False))
+    return profiling.reconcile_source_star(src, build_star_frames(spark, src, numbered=False))
 
 
 # Generic audit of the source layer --------------------------------------------------------
 
 def _numeric(spark: SparkSession, data_dir: str):
-    from starlens.plans import profiling
-
     return profiling.numeric_columns(sources(spark, data_dir))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the three sources with position, type and table rows."""
-    from starlens.plans import profiling
-
     return profiling.table_inventory(profiling.source_tables(sources(spark, data_dir)))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count and rate of every source column."""
-    from starlens.plans import profiling
-
     return profiling.null_profile(profiling.source_tables(sources(spark, data_dir)))
 
 
 def duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the source columns meant to be unique."""
-    from starlens.plans import profiling
-
     return profiling.duplicate_values(profiling.retail_unique_columns(sources(spark, data_dir)))
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of impossible values per rule across the sources."""
-    from starlens.plans import profiling
-
     tables = profiling.source_tables(sources(spark, data_dir))
     return profiling.range_violations(tables, profiling.range_rules(AS_OF))
 
 
 def statistical_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """IQR fences from exact quartiles, with outlier counts, for price, quantity and unit price."""
-    from starlens.plans import profiling
-
     return profiling.statistical_outliers(_numeric(spark, data_dir))
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """IQR fences from approximate quartiles, with outlier counts consistent with them."""
-    from starlens.plans import profiling
-
     return profiling.approx_outlier_fences(_numeric(spark, data_dir))
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-sigma outlier counts for price, quantity and unit price."""
-    from starlens.plans import profiling
-
     return profiling.zscore_outliers(_numeric(spark, data_dir))
 
 
 def sigma_clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust mean and spread of list and unit prices by repeated three-sigma clipping."""
-    from starlens.plans import profiling
-
     src = sources(spark, data_dir)
     return profiling.sigma_clipped_stats([("src_products", src.products, "price"),
                                           ("src_orders", src.orders, "unit_price")])
@@ -328,44 +303,32 @@ def sigma_clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails and SKUs checked against their formats."""
-    from starlens.plans import profiling
-
     return profiling.pattern_violations(profiling.retail_patterns(sources(spark, data_dir)))
 
 
 def phone_digit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose phone has too few or too many digits."""
-    from starlens.plans import profiling
-
     return profiling.phone_digit_violations(sources(spark, data_dir).customers)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-line foreign keys without a parent, with lines per missing key."""
-    from starlens.plans import profiling
-
     return profiling.retail_orphans(sources(spark, data_dir))
 
 
 def value_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose unit price differs from the list price by more than 1.00."""
-    from starlens.plans import profiling
-
     src = sources(spark, data_dir)
     return profiling.value_divergence(src.orders, src.products)
 
 
 def declared_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source strings longer than their declared length."""
-    from starlens.plans import profiling
-
     return profiling.declared_length_violations(sources(spark, data_dir))
 
 
 def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-step source audit; the findings table is written, then returned."""
-    from starlens.plans import profiling
-
     findings = profiling.audit_findings(sources(spark, data_dir), AS_OF)
     path = new_run_dir(spark, "source-findings")
     findings.coalesce(1).write.mode("overwrite").parquet(path)
@@ -374,18 +337,12 @@ def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lineitem_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-number pairs of lineitem held by more than one row."""
-    from starlens.plans import profiling
-    from starlens.sources.readers import scan_source
-
     lineitem = scan_source(spark, data_dir, "lineitem")
     return profiling.duplicate_key_pairs(lineitem, ["l_orderkey", "l_linenumber"])
 
 
 def profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generic column profile (type, NULLs, distinct values) of the events table."""
-    from starlens.plans import profiling
-    from starlens.sources.readers import scan_source
-
     return profiling.column_profile(scan_source(spark, data_dir, "events"))
 
 
@@ -393,37 +350,27 @@ def profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct known customers per order month, sketched for large months."""
-    from starlens.plans import approx
-
     return approx.monthly_active_customers(star(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of order-line unit prices."""
-    from starlens.plans import approx
-
     return approx.price_quantiles(sources(spark, data_dir).orders)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on the most order lines."""
-    from starlens.plans import approx
-
     return approx.top_products(sources(spark, data_dir).orders)
 
 
 # Change feeds -----------------------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    from starlens.sources.readers import scan_source
-
     return scan_source(spark, data_dir, name)
 
 
 def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a versioned order-line table with the snapshot, apply the feed in place."""
-    from starlens.plans import feeds
-
     root = new_run_dir(spark, "orders")
     table = feeds.publish_merged(spark, root, "orders", sources(spark, data_dir).orders)
     merged = feeds.merge_order_feed(table, _feed(spark, data_dir, "order_feed"))
@@ -432,8 +379,6 @@ def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a versioned customer table with the snapshot, apply the changes in place."""
-    from starlens.plans import feeds
-
     root = new_run_dir(spark, "customers")
     table = feeds.publish_merged(spark, root, "customers", sources(spark, data_dir).customers)
     merged = feeds.merge_customer_updates(table, _feed(spark, data_dir, "customer_updates"))
@@ -442,15 +387,11 @@ def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned customer history with validity intervals, from snapshot and changes."""
-    from starlens.plans import feeds
-
     return feeds.customer_history(sources(spark, data_dir).customers, _feed(spark, data_dir, "customer_updates"))
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimension, then merge the customer changes into it keeping its keys."""
-    from starlens.plans import feeds
-
     src = sources(spark, data_dir)
     root = new_run_dir(spark, "dim_customer")
     stored = feeds.publish_merged(spark, root, "dim_customer", build_dim_customer(src.customers))
@@ -460,8 +401,6 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_star_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply both feeds, refresh and publish the star, rerun the audit; rows per table."""
-    from starlens.plans import feeds
-
     src = sources(spark, data_dir)
     root = new_run_dir(spark, "star")
     star_ = feeds.refreshed_star(spark, src, _feed(spark, data_dir, "order_feed"),
@@ -471,31 +410,23 @@ def refresh_star_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, data_dir: str):
-    from starlens.streaming.feed import feed_stream
-
-    return feed_stream(spark, data_dir, "order_feed.parquet")
+    return feed.feed_stream(spark, data_dir, "order_feed.parquet")
 
 
 def land_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order feed, read as a stream, exactly once into a table."""
-    from starlens.streaming import feed
-
     run = new_run_dir(spark, "landing")
     return feed.land_order_feed(spark, _feed_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily new-line count and positive revenue, late lines apart."""
-    from starlens.streaming import feed
-
     run = new_run_dir(spark, "daily-revenue")
     return feed.stream_daily_revenue(spark, _feed_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily quality counts of incoming order changes."""
-    from starlens.streaming import feed
-
     run = new_run_dir(spark, "feed-quality")
     return feed.stream_feed_quality(spark, _feed_stream(spark, data_dir), sources(spark, data_dir).customers,
                                     f"{run}/table", f"{run}/checkpoint")
@@ -503,8 +434,6 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored order fact current from the feed read as a stream."""
-    from starlens.streaming import feed
-
     src = sources(spark, data_dir)
     dim_c, dim_p = build_dim_customer(src.customers), build_dim_product(src.products)
     run = new_run_dir(spark, "fact-stream")
@@ -517,36 +446,26 @@ def stream_order_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null a tenth of customer countries, reproducibly."""
-    from starlens.operators import defects
-
     return defects.inject_nulls(sources(spark, data_dir).customers, "country", 0.10, seed=42)
 
 
 def corrupt_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break 4% of customer emails with one of four faults."""
-    from starlens.operators import defects
-
     return defects.corrupt_emails(sources(spark, data_dir).customers, "email", 0.04, seed=42)
 
 
 def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn 2% of order quantities into outliers of 10,000 to 99,999."""
-    from starlens.operators import defects
-
     return defects.inject_outliers(sources(spark, data_dir).orders, "quantity", 0.02, 10_000, 99_999, seed=42)
 
 
 def inject_duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy earlier products' SKUs into 5% of products."""
-    from starlens.operators import defects
-
     return defects.inject_duplicates(sources(spark, data_dir).products, "sku", 0.05, seed=42)
 
 
 def inject_range_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero or negative prices and negative stock for shares of products."""
-    from starlens.operators import defects
-
     products = sources(spark, data_dir).products
     priced = defects.inject_range_errors(products, "price", 0.05, 0.05, (-100.0, -0.01), step=0.01, seed=42)
     return defects.inject_range_errors(priced, "stock", 0.0, 0.05, (-50, -1), seed=42)
@@ -554,15 +473,11 @@ def inject_range_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_date_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move shares of birthdates to 2099-12-31 or into the 1880s."""
-    from starlens.operators import defects
-
     return defects.inject_date_errors(sources(spark, data_dir).customers, "birthdate", 0.02, 0.02, seed=42)
 
 
 def inject_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point 4% of order lines at customers that do not exist."""
-    from starlens.operators import defects
-
     src = sources(spark, data_dir)
     largest = src.customers.agg(F.max("id")).first()[0] or 0
     return defects.inject_orphans(src.orders, "customer_id", 0.04, largest, seed=42)
@@ -570,16 +485,12 @@ def inject_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flip or inflate 5% and 5% of unit prices."""
-    from starlens.operators import defects
-
     return defects.inject_price_drift(sources(spark, data_dir).orders, "unit_price", 0.05, 0.05, seed=42)
 
 
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate dirty sources as large as the customer table in ``data_dir`` (seed 42),
     write them to a fresh folder, and profile what was written."""
-    from starlens.plans import profiling, synth
-
     rows = sources(spark, data_dir).customers.count()
     out = new_run_dir(spark, "generated")
     generated = synth.generate_dataset(spark, rows, 42, AS_OF, out)
@@ -590,30 +501,19 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of customers linked by a shared email or phone."""
-    from starlens.plans import learn
-
     return learn.customer_duplicate_clusters(sources(spark, data_dir).customers)
 
 
 def infer_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted category of products whose category is missing or blank."""
-    from starlens.plans import learn
-
     return learn.infer_missing_category(sources(spark, data_dir).products)
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsupervised anomaly score of every order line."""
-    from starlens.plans import learn
-
     return learn.order_anomaly_scores(star(spark, data_dir), AS_OF)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month forecast of monthly positive revenue per category."""
-    from starlens.plans import learn
-
     return learn.revenue_forecast(star(spark, data_dir), AS_OF)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "dt"}]
