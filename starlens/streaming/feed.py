@@ -81,14 +81,18 @@ def land_order_feed(spark: SparkSession, stream: DataFrame, landing: str, checkp
         spark.createDataFrame([], stream.schema).write.mode("append").parquet(landing)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["feed_seq"])
-        bounds = batch.agg(F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        landed = (spark.read.parquet(landing).select("feed_seq")
-                  .where(F.col("feed_seq").between(bounds["lo"], bounds["hi"])))
-        fresh = batch.join(landed, "feed_seq", "left_anti")
-        fresh.write.mode("append").parquet(landing)
+        # The micro-batch is read three times (bounds, anti join, write); keep it for the call.
+        batch = batch.dropDuplicates(["feed_seq"]).persist()
+        try:
+            bounds = batch.agg(F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi")).first()
+            if bounds["lo"] is None:
+                return
+            landed = (spark.read.parquet(landing).select("feed_seq")
+                      .where(F.col("feed_seq").between(bounds["lo"], bounds["hi"])))
+            fresh = batch.join(landed, "feed_seq", "left_anti")
+            fresh.write.mode("append").parquet(landing)
+        finally:
+            batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(land), checkpoint)
     return spark.read.parquet(landing)
@@ -228,15 +232,18 @@ def stream_order_feed_to_fact(spark: SparkSession, stream: DataFrame, root: str,
         seeded.write.mode("overwrite").partitionBy("bucket").parquet(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.dropDuplicates(["feed_seq"])
-        touched = [r[0] for r in changes.select(fact_bucket(buckets, "id").alias("b")).distinct().collect()]
-        if not touched:
-            return
-        state = spark.read.parquet(table).where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = apply_fact_changes(state, changes, dim_customer, dim_product)
-        merged = merged.withColumn("bucket", fact_bucket(buckets)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        changes = batch.dropDuplicates(["feed_seq"]).persist()
+        try:
+            touched = [r[0] for r in changes.select(fact_bucket(buckets, "id").alias("b")).distinct().collect()]
+            if not touched:
+                return
+            state = spark.read.parquet(table).where(F.col("bucket").isin(touched)).drop("bucket")
+            merged = apply_fact_changes(state, changes, dim_customer, dim_product)
+            merged = merged.withColumn("bucket", fact_bucket(buckets)).checkpoint()
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(table))
+        finally:
+            changes.unpersist()
 
     work_root(spark)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
