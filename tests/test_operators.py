@@ -190,3 +190,15 @@ def test_customer_history_with_a_hot_customer_matches_the_plain_path(spark):
     split = customer_history(customers, hot, hot_share=0.1, pieces=5)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
     assert split.where("customer_id = 3").count() > 100
+
+
+def test_table_row_counts_and_bands(spark):
+    from starlens.functions.columns import band
+    from starlens.operators.frames import table_row_counts
+
+    counts = table_row_counts({"a": spark.range(3), "b": spark.range(0), "c": spark.range(7)}).collect()
+    assert [(r["table_name"], r["row_count"]) for r in counts] == [("a", 3), ("b", 0), ("c", 7)]
+    df = spark.createDataFrame([(-5,), (0,), (20,), (None,)], "x int")
+    x = F.col("x")
+    got = [r["b"] for r in df.select(band([("neg", x < 0), ("big", x > 10)], "other").alias("b")).collect()]
+    assert got == ["neg", "other", "big", "other"]
