@@ -37,7 +37,7 @@ def star_links(records: DataFrame, id_col: str, keys: Sequence[Column]) -> DataF
             .select(F.col("__id").alias("src"), F.col("__root").alias("dst")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges``; the component is the
     smallest vertex id reachable from it."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.min("src")).alias("label")) \
         .withColumnRenamed("src", "vertex").checkpoint()
     vertices = labels.count()
-    for _ in range(max_rounds):
+    while True:
         # Propagate: each vertex takes the smallest label among its neighbours.
         offered = join_dimension(both, labels, "src", "vertex", {"label": "__offer"}, dim_rows=vertices,
                                  salt_by=["src", "dst"])
@@ -63,5 +63,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                    .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = fresh
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
