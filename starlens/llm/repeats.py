@@ -223,18 +223,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 raw = text.encode()
                 whole = copied and len(raw) >= LENGTH
                 kept, runs = (b"", 1) if whole else cut_spans(raw, spans or [])
-                rows.append((len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+                rows.append((len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                    (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))],
-                ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                    (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())))],
+                ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``.
+    """One row per document: its id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept``.
 
-    Cuts can split a character; such a rest shows as U+FFFD in ``kept_text``, while the
-    digest is that of the bytes.
+    ``kept`` holds the remaining bytes; a cut can split a character.
     """
     content = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), content.alias("content"), F.xxhash64(content).alias("text_key"))
@@ -246,10 +245,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = texts.schema["id"].dataType.simpleString()
     return texts.join(marked, "text_key", "left").select(
         "id", "content", "spans", F.coalesce("copied", F.lit(False)).alias("copied")).mapInArrow(
-        _cut, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
+        _cut, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     ).withColumnRenamed("id", id_col)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What the removal of repeated strings leaves of the whole ``documents`` table of ``folder``."""
-    return remove_repeats(read(spark, folder, "documents")).drop("kept_text")
+    return remove_repeats(read(spark, folder, "documents")).drop("kept")
