@@ -92,12 +92,12 @@ def document_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> Dat
 def fragment_sets(docs: DataFrame, size: int, bits: int, text_col: str) -> DataFrame:
     """The sets cut into ``2 ** bits`` fragments: for a batch of texts, one row a fragment.
 
-    ``classes`` and ``counts`` say whose n-grams follow each other in ``low`` and ``high``,
-    the next 32 and 16 bits of their hashes.
+    ``classes``, ``sizes`` (of the whole sets) and ``counts`` say whose n-grams follow each
+    other in ``low`` and ``high``, the next 32 and 16 bits of their hashes.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", 4 << 20):
                 grams, first = ngram_sets(part.column("text"), size)
                 if not len(grams):
                     continue
@@ -110,39 +110,53 @@ def fragment_sets(docs: DataFrame, size: int, bits: int, text_col: str) -> DataF
                 low, high = rest.astype(np.uint32), (rest >> np.uint64(32)).astype(np.uint16)
                 run = np.flatnonzero(np.concatenate([[True], (fragment[1:] != fragment[:-1]) | (owner[1:] != owner[:-1])]))
                 counts = np.diff(np.append(run, len(owner))).astype(np.int32)
-                own_classes = classes[owner[run]]
+                own_classes, sizes = classes[owner[run]], np.diff(first)[owner[run]].astype(np.int32)
                 there = np.unique(fragment)
                 rows = [(int(f), *(int(x) for x in np.searchsorted(fragment, [f, f + 1])),
                          *(int(x) for x in np.searchsorted(fragment[run], [f, f + 1]))) for f in there.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([r[0] for r in rows], pa.int32()),
                     pa.array([own_classes[r[3]: r[4]].tobytes() for r in rows], pa.binary()),
+                    pa.array([sizes[r[3]: r[4]].tobytes() for r in rows], pa.binary()),
                     pa.array([counts[r[3]: r[4]].tobytes() for r in rows], pa.binary()),
                     pa.array([low[r[1]: r[2]].tobytes() for r in rows], pa.binary()),
                     pa.array([high[r[1]: r[2]].tobytes() for r in rows], pa.binary())],
-                    ["fragment", "classes", "counts", "low", "high"])
+                    ["fragment", "classes", "sizes", "counts", "low", "high"])
 
     return docs.select(F.col(text_col).alias("text")).mapInArrow(
-        cut, "fragment int, classes binary, counts binary, low binary, high binary")
+        cut, "fragment int, classes binary, sizes binary, counts binary, low binary, high binary")
 
 
-def shared_ngrams(fragment: pa.Table) -> pa.Table:
-    """For each set, its n-grams in one fragment that other sets hold too.
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The packed numbers of all rows of a binary column."""
+    return np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
+
+
+def _changes(*values: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    new = np.zeros(len(values[0]), bool)
+    new[:1] = True
+    for column in values:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def shared_ngrams(fragment: pa.Table, bits: int) -> pa.Table:
+    """The n-grams of one fragment that more than one set holds, packed by group of sets.
 
     A key is the n-gram's place in the global order: how many sets hold it, on a
     logarithmic scale, then its hash.
     """
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(x.as_py() for x in fragment.column(name)), kind)
-
-    classes, counts = joined("classes", np.int64), joined("counts", np.int32)
-    grams = joined("low", np.uint32).astype(np.uint64) | joined("high", np.uint16).astype(np.uint64) << np.uint64(32)
+    classes, sizes, counts = (_joined(fragment, name, kind) for name, kind in (
+        ("classes", np.int64), ("sizes", np.int32), ("counts", np.int32)))
+    grams = _joined(fragment, "low", np.uint32).astype(np.uint64)
+    grams |= _joined(fragment, "high", np.uint16).astype(np.uint64) << np.uint64(32)
     once = np.zeros(len(classes), bool)
     once[np.unique(classes, return_index=True)[1]] = True
-    grams, owner = grams[np.repeat(once, counts)], np.repeat(classes[once], counts[once])
+    grams, owner = grams[np.repeat(once, counts)], np.repeat(np.flatnonzero(once), counts[once])
     order = np.argsort(grams)
     grams, owner = grams[order], owner[order]
-    begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    begin = _changes(grams)
     held = np.diff(np.append(begin, len(grams)))
     held = np.repeat(held, held)
     common = held > 1
@@ -151,12 +165,36 @@ def shared_ngrams(fragment: pa.Table) -> pa.Table:
     hash_bits = np.uint64(63 - RARITY_BITS)
     place = (number << np.uint64(HASH_BITS) | grams[common]) & ((np.uint64(1) << hash_bits) - np.uint64(1))
     keys, owner = (level << hash_bits | place).view(np.int64), owner[common]
-    order = np.lexsort((keys, owner))
-    keys, owner = keys[order], owner[order]
-    begin = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])[: len(owner)])
-    ends = np.append(begin, len(owner)).astype(np.int32)
-    return pa.table({"class": pa.array(owner[begin]), "fragment": pa.array(np.full(len(begin), number, np.int32)),
-                     "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))})
+    group = (classes[owner].view(np.uint64) >> np.uint64(48)).astype(np.int64) >> (16 - bits)
+    order = np.lexsort((owner, group))
+    keys, owner, group = keys[order], owner[order], group[order]
+    ends = np.append(_changes(group), len(group))
+    return pa.table({
+        "group": pa.array(group[ends[:-1]].astype(np.int32)),
+        "fragment": pa.array(np.full(len(ends) - 1, number, np.int32)),
+        **{name: pa.array([values[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
+           for name, values in (("classes", classes[owner]), ("sizes", sizes[owner]), ("keys", keys))}})
+
+
+def promising_sets(group: pa.Table, percent: int) -> pa.Table:
+    """Sets whose shared n-grams, summed over all fragments, can reach the threshold."""
+    classes, sizes, keys = (_joined(group, name, kind) for name, kind in (
+        ("classes", np.int64), ("sizes", np.int32), ("keys", np.int64)))
+    fragment = np.repeat(np.asarray(group.column("fragment")), [len(x.as_py()) // 8 for x in group.column("classes")])
+    order = np.lexsort((keys, fragment, classes))
+    classes, sizes, keys, fragment = classes[order], sizes[order], keys[order], fragment[order]
+    begin = _changes(classes)
+    shared = np.diff(np.append(begin, len(classes)))
+    good = np.repeat(shared * 100 >= sizes[begin].astype(np.int64) * percent, shared)
+    classes, sizes, keys, fragment = classes[good], sizes[good], keys[good], fragment[good]
+    begin, parts = _changes(classes), _changes(classes, fragment)
+    offsets = lambda starts, end: pa.array(np.append(starts, end).astype(np.int32))
+    lists = pa.ListArray.from_arrays(offsets(parts, len(keys)), pa.array(keys))
+    return pa.table({
+        "class": pa.array(classes[begin]), "n": pa.array(sizes[begin].astype(np.int64)),
+        "keys": pa.ListArray.from_arrays(offsets(begin, len(keys)), pa.array(keys[np.lexsort((keys, classes))])),
+        "parts": pa.MapArray.from_arrays(offsets(np.searchsorted(parts, begin), len(parts)),
+                                         pa.array(fragment[parts]), lists)})
 
 
 def _least_overlap(n: Column, percent: int) -> Column:
@@ -209,15 +247,14 @@ def join_similar(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, id_
                  text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id of its group."""
     members = stage(document_sets(docs, size, id_col, text_col), "ngram-members")
-    classes = members.where("n > 0").groupBy("class").agg(F.min("n").alias("n"))
-    ngrams = classes.agg(F.sum("n")).first()[0] or 0
+    ngrams = members.agg(F.sum("n")).first()[0] or 0
     bits = min(16, max(0, int(np.ceil(np.log2(max(ngrams / FRAGMENT_NGRAMS, 1))))))
     shared = fragment_sets(docs, size, bits, text_col).groupBy("fragment").applyInArrow(
-        shared_ngrams, "class bigint, fragment int, keys array<bigint>")
-    sets = (shared.groupBy("class").agg(F.map_from_entries(F.collect_list(F.struct("fragment", "keys"))).alias("parts"))
-            .join(classes, "class")
-            .withColumn("keys", F.array_sort(F.flatten(F.map_values("parts"))))
-            .where(F.size("keys") >= _least_overlap(F.col("n"), percent)))
+        lambda fragment: shared_ngrams(fragment, bits),
+        "group int, fragment int, classes binary, sizes binary, keys binary")
+    sets = shared.groupBy("group").applyInArrow(
+        lambda group: promising_sets(group, percent),
+        "class bigint, n bigint, keys array<bigint>, parts map<int, array<bigint>>")
     links = link_sets(stage(sets, "ngram-sets"), percent)
     groups = connected_components(stage(links, "ngram-links").toDF("src", "dst"))
     grouped = members.join(groups, (members["class"] == groups["vertex"]) & (members["n"] > 0), "left").withColumn(
