@@ -177,8 +177,8 @@ def _match_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     table, own = pa.Table.from_batches(rows).combine_chunks(), np.concatenate(counts)
     suffix = np.repeat(np.arange(len(own)), own)[strings.repeated]
     number = (np.arange(len(strings.repeated)) - np.repeat(np.cumsum(own) - own, own))[strings.repeated]
-    found, low = np.unique(suffix, return_index=True)
-    high = np.append(low[1:], len(suffix)) - 1
+    found, low, times = np.unique(suffix, return_index=True, return_counts=True)
+    high = low + times - 1
     first = np.asarray(table.column("first"))[found]
     out = pa.table({"text_key": table.column("text_key").take(pa.array(found)),
                     "begin": pa.array((first + number[low]).astype(np.int32)),
