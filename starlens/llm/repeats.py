@@ -36,6 +36,7 @@ from starlens.session import shuffle_partitions
 
 LENGTH = 200
 SEED = 64
+STRINGS_PER_TASK = 1_000_000
 
 
 class SuffixArrays:
@@ -198,10 +199,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "text_key", F.col("first").alias("begin"), (F.col("first") + F.col("strings") + LENGTH - 1).alias("end"))
     edges = matched.where("state != 0").groupBy("text_key").agg(
         F.collect_set(F.struct("seed", "first", "strings", "state")).alias("edges"))
+    searched = matched.where("state != 0").agg(F.sum("strings")).first()[0] or 0
     fetched = texts.join(edges, "text_key").select("text_key", "content", "edges").mapInArrow(
         _fetch_bytes, "seed bigint, text_key bigint, first int, open boolean, bytes binary")
-    searched = fetched.repartition(tasks, "seed").mapInArrow(_match_strings, "text_key bigint, begin int, end int")
-    return stage(settled.unionByName(searched), "repeats-spans")
+    found = fetched.repartition(max(tasks, searched // STRINGS_PER_TASK), "seed").mapInArrow(
+        _match_strings, "text_key bigint, begin int, end int")
+    return stage(settled.unionByName(found), "repeats-spans")
 
 
 def cut_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
