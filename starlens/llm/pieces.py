@@ -9,7 +9,7 @@ accepted where it follows the best segmentation before it in that sense. Both gi
 ids of the reference implementation of the model format.
 
 Texts are cut where no piece can reach across, before runs of spaces and around line ends,
-and the encodings of the parts are remembered within a task, up to ``MEMORY`` of them.
+and the encodings of the parts are remembered within a task, up to about ``MEMORY`` of them.
 Characters without a piece become byte pieces. Null texts are empty and have no ids. The
 character U+2581 stands for a space in this format, so it is decoded as one.
 """
@@ -29,7 +29,8 @@ from starlens.llm.tables import read
 from starlens.llm.text import slices
 
 SPACE = "▁"
-MEMORY = 400_000
+MEMORY = 200_000
+ROWS = 64  # texts decoded at a time
 BPE = 2
 
 
@@ -92,6 +93,8 @@ class PieceModel(dict):
         known = self.apart.get((left, right))
         if known is None:
             a = self.text[left] if left >= 0 else ""
+            if len(self.apart) > MEMORY:
+                self.apart.clear()
             known = self.merged(a + self.text[right]) == ([a, self.text[right]] if a else [self.text[right]])
             self.apart[left, right] = known
         return known
@@ -178,9 +181,11 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model)
         for batch in batches:
-            texts = [pieces.decode(ids or []) for ids in batch.column(place).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "decoded"])
+            for row in range(0, batch.num_rows, ROWS):
+                part = batch.slice(row, ROWS)
+                texts = [pieces.decode(ids or []) for ids in part.column(place).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{fields}, decoded string")
