@@ -8,14 +8,15 @@ every two neighbouring pieces would stay apart if merged on their own, so a piec
 accepted where it follows the best segmentation before it in that sense. Both give the
 ids of the reference implementation of the model format.
 
-Texts are cut where no piece can reach across, before runs of spaces and around line ends,
-and the encodings of the parts are remembered within a task, up to about ``MEMORY`` of them.
+Texts are cut where no piece can reach across, before runs of spaces and around characters
+without a piece, and the encodings of the parts are remembered within a task, about the last ``MEMORY`` of them.
 Characters without a piece become byte pieces. Null texts are empty and have no ids. The
 character U+2581 stands for a space in this format, so it is decoded as one.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from starlens.llm.tables import read
 from starlens.llm.text import slices
 
 SPACE = "▁"
-MEMORY = 200_000
+MEMORY = 150_000
 ROWS = 64  # texts decoded at a time
 BPE = 2
 
@@ -68,16 +69,19 @@ class PieceModel(dict):
                 self.automaton.add_word(piece.piece, (number, len(piece.piece)))
         self.unknown = next(i for i, piece in enumerate(spec.pieces) if piece.type == kind.UNKNOWN)
         self.automaton.make_automaton()
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.older: dict[str, bytes] = {}
+        self.apart: dict[int, bool] = {}
+        self.edges: dict[int, tuple[list, list] | None] = {}
+        known = "".join(re.escape(piece) for piece in self.id if len(piece) == 1 and piece != SPACE)
         across = any(SPACE in piece.lstrip(SPACE) for piece in self.id)
-        lines = any("\n" in piece for piece in self.id)
-        self.parts = re.compile(
-            "(?s).+" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+" if lines
-            else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-
-    def merged(self, text: str) -> list[str]:
-        """A short text after all merges, best score first, leftmost first among equals."""
-        symbols = list(text)
+        self.parts = re.compile(f"[{known}{SPACE}]+|(?s:.)" if across else f"{SPACE}*[{known}]+|{SPACE}+|(?s:.)")
+
+    def merges(self, text: str) -> tuple[list[str], dict[str, tuple[str, str]]]:
+        """A short text after all merges, best score first, leftmost first among equals.
+
+        Also returns the two parts from which each symbol was merged.
+        """
+        symbols, halves = list(text), {}
         while True:
             best = None
             for i in range(len(symbols) - 1):
@@ -85,63 +89,105 @@ class PieceModel(dict):
                 if number is not None and (best is None or self.score[number] > best[0]):
                     best = self.score[number], i
             if best is None:
-                return symbols
-            symbols[best[1]: best[1] + 2] = [symbols[best[1]] + symbols[best[1] + 1]]
+                return symbols, halves
+            left, right = symbols[best[1]: best[1] + 2]
+            halves[left + right] = left, right
+            symbols[best[1]: best[1] + 2] = [left + right]
+
+    def borders(self, piece: int) -> tuple[list, list] | None:
+        """The symbols that stand at a piece's left and right end while it is being merged.
+
+        Each comes with when it is formed and when it is used up, in the order of merges.
+        None for a piece that merging never gives.
+        """
+        if piece not in self.edges:
+            symbols, halves = self.merges(self.text[piece])
+            made = {}
+
+            def formed(symbol: str) -> float:
+                if symbol not in made:
+                    made[symbol] = max(-self.score[self.id[symbol]], *map(formed, halves[symbol])) \
+                        if symbol in halves else -np.inf
+                return made[symbol]
+
+            found = []
+            for side in (0, 1):
+                symbol, used, own = self.text[piece], np.inf, []
+                while True:
+                    own.append((symbol, formed(symbol), used))
+                    if symbol not in halves:
+                        break
+                    symbol, used = halves[symbol][side], formed(symbol)
+                found.append(own)
+            self.edges[piece] = tuple(found) if len(symbols) == 1 else None
+        return self.edges[piece]
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two neighbouring pieces are what merging their joint text gives."""
-        known = self.apart.get((left, right))
-        if known is None:
-            a = self.text[left] if left >= 0 else ""
-            if len(self.apart) > MEMORY:
-                self.apart.clear()
-            known = self.merged(a + self.text[right]) == ([a, self.text[right]] if a else [self.text[right]])
-            self.apart[left, right] = known
-        return known
+        if self.borders(right) is None:
+            return False
+        if left < 0:
+            return True
+        for x, x_formed, x_used in self.borders(left)[1]:
+            for y, y_formed, y_used in self.borders(right)[0]:
+                number = self.id.get(x + y)
+                if number is not None:
+                    when = max(-self.score[number], x_formed, y_formed)
+                    if when < x_used and when < y_used:
+                        return False
+                    if when == x_used or when == y_used:
+                        return self.merges(self.text[left] + self.text[right])[0] == [self.text[left], self.text[right]]
+        return True
 
     def __missing__(self, part: str) -> bytes:
         """The ids of a part of a text, as packed 32-bit integers."""
-        # For each position: the last piece of the best segmentation up to it, its length and the score.
-        size = len(part)
-        last, length, score = [-1] * (size + 1), [0] * (size + 1), [0.0] + [-np.inf] * size
-        done = 0
-        for end, (piece, chars) in self.automaton.iter(part):
-            end += 1
-            for at in range(done + 1, end):
-                self._bridge(last, length, score, at)
-            done = max(done, end - 1)
-            start = end - chars
-            if score[start] == -np.inf:
-                continue
-            if self.is_bpe:
-                if score[end] == -np.inf and self.stay_apart(last[start], piece):
-                    last[end], length[end], score[end] = piece, chars, 0.0
-            elif score[start] + self.score[piece] > score[end]:
-                last[end], length[end], score[end] = piece, chars, score[start] + self.score[piece]
-        for at in range(done + 1, size + 1):
-            self._bridge(last, length, score, at)
-        ids, at = [], size
-        while at:
-            if last[at] >= 0:
+        if part in self.older:
+            packed = self[part] = self.older[part]
+            return packed
+        if len(part) == 1 and part not in self.id:
+            ids = [self.bytes.get(b, self.unknown) for b in part.encode("utf-8", "replace")]
+        else:
+            last = self._follow_merges(part) if self.is_bpe else self._follow_scores(part)
+            ids, at = [], len(part)
+            while at:
                 ids.append(last[at])
-            else:
-                own = [self.bytes.get(b, self.unknown) for b in part[at - 1].encode("utf-8", "replace")]
-                ids.extend(reversed(own))
-            at -= length[at]
-        packed = self[part] = np.array(ids[::-1], np.int32).tobytes()
+                at -= len(self.text[last[at]])
+            ids.reverse()
+        packed = self[part] = np.array(ids, np.int32).tobytes()
         return packed
 
-    @staticmethod
-    def _bridge(last: list[int], length: list[int], score: list[float], at: int) -> None:
-        """Step over a character that no piece ends with."""
-        if score[at] == -np.inf:
-            last[at], length[at], score[at] = -1, 1, score[at - 1] - 1e6
+    def _follow_merges(self, part: str) -> list[int | None]:
+        """For each position the last piece of the merged text up to it."""
+        last, apart = [None] * (len(part) + 1), self.apart
+        last[0] = -1
+        for end, (piece, chars) in self.automaton.iter(part):
+            before = last[end + 1 - chars]
+            if before is not None and last[end + 1] is None:
+                pair = before << 32 | piece
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) > MEMORY * 10:
+                        apart.clear()
+                    fits = apart[pair] = self.stay_apart(before, piece)
+                if fits:
+                    last[end + 1] = piece
+        return last
+
+    def _follow_scores(self, part: str) -> list[int | None]:
+        """For each position the last piece of the best-scored segmentation up to it."""
+        last, best = [None] * (len(part) + 1), [0.0] + [-np.inf] * len(part)
+        for end, (piece, chars) in self.automaton.iter(part):
+            score = best[end + 1 - chars] + self.score[piece]
+            if score > best[end + 1]:
+                last[end + 1], best[end + 1] = piece, score
+        return last
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as packed 32-bit integers."""
         if not text:
             return b""
         if len(self) > MEMORY:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, self.parts.findall(self.prefix + text.replace(" ", SPACE))))
 
@@ -151,6 +197,12 @@ class PieceModel(dict):
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
+@functools.lru_cache(maxsize=1)
+def load_model(model: bytes) -> PieceModel:
+    """The model, built once in each Python process."""
+    return PieceModel(model)
+
+
 def read_model(path: str | None = None) -> bytes:
     """A model file's content; by default the BPE model in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -160,7 +212,7 @@ def read_model(path: str | None = None) -> bytes:
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text`` and ``token_ids`` of every row."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = load_model(model)
         for batch in batches:
             for part in slices(batch, "text"):
                 packed = [pieces.encode(text) for text in part.column("text").fill_null("").to_pylist()]
@@ -179,7 +231,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     place = encoded.columns.index("token_ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = load_model(model)
         for batch in batches:
             for row in range(0, batch.num_rows, ROWS):
                 part = batch.slice(row, ROWS)
