@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from starlens.operators import defects
 from starlens.plans import analytics, approx, audit, feeds, learn, profiling, synth
 from starlens.plans.star import (
+    LOOKUPS,
     Star,
     build_dim_customer,
     build_dim_date,
@@ -42,12 +44,15 @@ def sources(spark: SparkSession, data_dir: str) -> Sources:
     return read_sources(spark, data_dir)
 
 
-def star(spark: SparkSession, data_dir: str, profile: str = "clean", numbered: bool = False) -> Star:
+def star(spark: SparkSession, data_dir: str, profile: str = "clean", numbered: bool = False,
+         lookups: Sequence[str] = LOOKUPS, keys: bool = True) -> Star:
     """The star of the sources in ``data_dir`` as lazy frames.
 
-    Queries that never read ``order_sk`` take the fact without it (``numbered=False``).
+    Queries that never read ``order_sk`` take the fact without it (``numbered=False``), and
+    name in ``lookups`` the dimension keys they read; those of attributes alone need no
+    numbered dimensions (``keys=False``).
     """
-    return build_star_frames(spark, read_sources(spark, data_dir), profile, numbered=numbered)
+    return build_star_frames(spark, read_sources(spark, data_dir), profile, numbered=numbered, lookups=lookups, keys=keys)
 
 
 def star_snapshot(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
@@ -110,32 +115,32 @@ def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard headline figures: all lines, positive revenue, active customers, priced products."""
-    return analytics.kpis(star(spark, data_dir))
+    return analytics.kpis(star(spark, data_dir, lookups=["customer_sk"]))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive revenue and lines per raw product category, largest first."""
-    return analytics.revenue_by_category(star(spark, data_dir))
+    return analytics.revenue_by_category(star(spark, data_dir, lookups=["product_sk"]))
 
 
 def orders_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly count and revenue of positive, dated lines up to the snapshot date."""
-    return analytics.orders_over_time(star(spark, data_dir), AS_OF)
+    return analytics.orders_over_time(star(spark, data_dir, lookups=[]), AS_OF)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten known customers with the largest positive spend."""
-    return analytics.top_customers(star(spark, data_dir), 10)
+    return analytics.top_customers(star(spark, data_dir, lookups=["customer_sk"]), 10)
 
 
 def search_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer search ('ka' in Australia) with line counts and positive spend."""
-    return analytics.search_customers(star(spark, data_dir), q="ka", country="AU", limit=200)
+    return analytics.search_customers(star(spark, data_dir, lookups=["customer_sk"]), q="ka", country="AU", limit=200)
 
 
 def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product search ('steel' in Kitchen) with line counts."""
-    return analytics.search_products(star(spark, data_dir), q="steel", category="Kitchen", limit=200)
+    return analytics.search_products(star(spark, data_dir, lookups=["product_sk"]), q="steel", category="Kitchen", limit=200)
 
 
 def search_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +151,12 @@ def search_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries present on real customers, for a filter menu."""
-    return analytics.distinct_countries(star(spark, data_dir))
+    return analytics.distinct_countries(star(spark, data_dir, lookups=[], keys=False))
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories present on real products, blanks kept, for a filter menu."""
-    return analytics.distinct_categories(star(spark, data_dir))
+    return analytics.distinct_categories(star(spark, data_dir, lookups=[], keys=False))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +171,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend band of every customer and line-total band of every order line."""
-    return analytics.value_bands(star(spark, data_dir))
+    return analytics.value_bands(star(spark, data_dir, lookups=["customer_sk"]))
 
 
 def export_top_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the top customers as JSON lines to a fresh folder and return them."""
-    s = star(spark, data_dir)
+    s = star(spark, data_dir, lookups=["customer_sk"])
     top = analytics.top_customers(s, 10)
     path = new_run_dir(spark, "export") + "/top_customers"
     export_json(top.drop("position").coalesce(1), path)
@@ -182,12 +187,12 @@ def export_top_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_customer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight quality checks on the customer dimension."""
-    return audit.audit_customer_checks(star(spark, data_dir), AS_OF)
+    return audit.audit_customer_checks(star(spark, data_dir, lookups=[], keys=False), AS_OF)
 
 
 def audit_product_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six quality checks on the product dimension."""
-    return audit.audit_product_checks(star(spark, data_dir), AS_OF)
+    return audit.audit_product_checks(star(spark, data_dir, lookups=[], keys=False), AS_OF)
 
 
 def audit_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +233,7 @@ def product_issue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_issue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue badges per order line."""
-    return audit.order_issue_flags(star(spark, data_dir))
+    return audit.order_issue_flags(star(spark, data_dir, lookups=["customer_sk"]))
 
 
 def customer_issue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +243,7 @@ def customer_issue_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: activity, positive spend, spend band and failed checks."""
-    return audit.customer_scorecard(star(spark, data_dir), AS_OF)
+    return audit.customer_scorecard(star(spark, data_dir, lookups=["customer_sk"]), AS_OF)
 
 
 def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +355,7 @@ def profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct known customers per order month, sketched for large months."""
-    return approx.monthly_active_customers(star(spark, data_dir))
+    return approx.monthly_active_customers(star(spark, data_dir, lookups=["customer_sk"]))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,9 +440,11 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored order fact current from the feed read as a stream."""
     src = sources(spark, data_dir)
-    dim_c, dim_p = build_dim_customer(src.customers), build_dim_product(src.products)
     run = new_run_dir(spark, "fact-stream")
-    initial = build_fact_orders(src.orders, dim_c, dim_p)
+    # Every micro-batch looks keys up, so the dimensions are computed once.
+    dim_c = build_dim_customer(src.customers).select("customer_id", "customer_sk").checkpoint()
+    dim_p = build_dim_product(src.products).select("product_id", "product_sk").checkpoint()
+    initial = build_fact_orders(src.orders, dim_c, dim_p, numbered=False)
     return feed.stream_order_feed_to_fact(spark, _feed_stream(spark, data_dir), f"{run}/table",
                                           f"{run}/checkpoint", initial, dim_c, dim_p)
 
@@ -516,4 +523,4 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month forecast of monthly positive revenue per category."""
-    return learn.revenue_forecast(star(spark, data_dir), AS_OF)
+    return learn.revenue_forecast(star(spark, data_dir, lookups=["product_sk"]), AS_OF)

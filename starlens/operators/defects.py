@@ -100,12 +100,16 @@ def inject_orphans(df: DataFrame, column: str, rate: float, above: int, width: i
 def inject_price_drift(df: DataFrame, column: str, neg_rate: float, high_rate: float, key: str = "id",
                        seed: int = 42) -> DataFrame:
     """Multiply a ``neg_rate`` share of prices by a factor from -2 to -0.1 and a disjoint
-    ``high_rate`` share by 5 to 20, rounding half away from zero to cents."""
+    ``high_rate`` share by 5 to 20, rounding half away from zero to cents.
+
+    The upper factor ends where the result would no longer fit the column's 10 digits."""
     u, v = _draws(seed, f"drift:{column}", key)
     factor4 = T.DecimalType(8, 4)
     flip = (F.lit(-2) + v * 1.9).cast(factor4)
-    inflate = (F.lit(5) + v * 15).cast(factor4)
     c = F.col(column)
+    most = F.coalesce(F.try_divide(F.lit(99_999_999.99), F.abs(c.cast("double"))), F.lit(20.0))
+    inflate = F.floor((F.lit(5) + v * (F.least(F.lit(20.0), most) - 5)) * 10_000) / 10_000
+    inflate = inflate.cast(factor4)
     value = (F.when(u < neg_rate, F.round(c * flip, 2))
              .when(u < neg_rate + high_rate, F.round(c * inflate, 2))
              .otherwise(c))

@@ -14,8 +14,6 @@ from starlens.session import shuffle_partitions
 
 # A dimension side is broadcast only when it has at most this many rows (checked).
 BROADCAST_ROWS = 2_000_000
-# A table proven to hold at most this many rows may be numbered in a single task.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -48,7 +46,7 @@ def with_range_bucket(df: DataFrame, key: str, bounds: Sequence[float], name: st
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str,
-                      start: int = 1, buckets: int | None = None, rows: int | None = None) -> DataFrame:
+                      start: int = 1, buckets: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in the order of ``order_by``.
 
     The first order column must be numeric. A window without ``partitionBy`` would pull
@@ -57,14 +55,8 @@ def global_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str
     window partitioned on the range, and shifted by the row count of all earlier ranges.
     Those counts form a table with one row per range, the only thing broadcast. The
     result does not depend on the chosen boundaries.
-
-    When ``rows`` proves the table holds at most ``SINGLE_TASK_ROWS`` rows (and no bucket
-    count is forced), one window over the whole table is cheaper than the boundary pass.
     """
     order_cols = _cols(order_by)
-    if buckets is None and rows is not None and rows <= SINGLE_TASK_ROWS:
-        whole = Window.orderBy(*order_cols)
-        return df.withColumn(name, (F.row_number().over(whole) + F.lit(start - 1)).cast(T.LongType()))
     first = order_by[0]
     if not isinstance(first, str):
         raise TypeError("the first order column must be given by name")
@@ -100,12 +92,10 @@ def global_running_sum(df: DataFrame, order_by: str, weight: str, name: str,
 
 
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str | Column] | str, name: str,
-                         start: int = 1, rows: int | None = None) -> DataFrame:
-    """Surrogate key ``name``, gap-free from ``start``, in natural-key order, as first column.
-
-    ``rows`` is the table's row count when known (from Parquet footers, say)."""
+                         start: int = 1) -> DataFrame:
+    """Surrogate key ``name``, gap-free from ``start``, in natural-key order, as first column."""
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    numbered = global_row_number(df, order, name, start, rows=rows)
+    numbered = global_row_number(df, order, name, start)
     return numbered.select(name, *df.columns)
 
 
@@ -119,15 +109,19 @@ def add_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFram
 
 
 def hot_keys(df: DataFrame, key: str, share: float) -> list:
-    """Candidate values of ``key`` that may each hold more than ``share`` of the rows.
+    """Values of ``key`` that each hold more than ``share`` of the rows.
 
-    One pass of Spark's frequent-items sketch finds every such value (possibly with a
-    few false positives, which only cost a little replication). At most ``1 / share``
-    values can exceed that share, so the list has a proven bound.
+    One pass of Spark's frequent-items sketch finds every such value and some others; a
+    second pass counts these candidates and drops the others. At most ``1 / share`` values
+    can exceed that share.
     """
     found = df.select(key).stat.freqItems([key], share).first()
-    items = found[0] if found else []
-    return [v for v in items if v is not None][: int(math.ceil(1.0 / share)) + 1]
+    candidates = [v for v in (found[0] if found else None) or [] if v is not None]
+    if not candidates:
+        return []
+    rows = df.select(key).count()
+    counted = df.where(F.col(key).isin(candidates)).groupBy(key).count()
+    return [r[0] for r in counted.where(F.col("count") > share * rows).collect()]
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, nk: str,

@@ -102,8 +102,7 @@ def moments(counts: DataFrame, keep=None) -> tuple[int, float | None, float | No
     return k, mean, math.sqrt(ss / (k - 1))
 
 
-def sigma_clip(counts: DataFrame, sigmas: float = 3.0,
-               max_rounds: int = 1000) -> tuple[int, int, float | None, float | None]:
+def sigma_clip(counts: DataFrame, sigmas: float = 3.0) -> tuple[int, int, float | None, float | None]:
     """Repeated clipping: drop values farther than ``sigmas`` standard deviations from the
     mean of the kept values until a round drops nothing.
 
@@ -116,7 +115,7 @@ def sigma_clip(counts: DataFrame, sigmas: float = 3.0,
     keep = None
     k, mean, sd = moments(counts)
     rounds = 0
-    while sd is not None and rounds < max_rounds:
+    while sd is not None:
         cond = F.abs(F.col("value") - F.lit(mean)) <= F.lit(sigmas * sd)
         new_keep = cond if keep is None else keep & cond
         k2, mean2, sd2 = moments(counts, new_keep)

@@ -245,7 +245,7 @@ def dashboard_refresh(star: Star, as_of: dt.date, start: dt.date = TREND_START,
     work_root(star.fact_orders.sparkSession)
     cats = _revenue_by_category_raw(star).withColumn("__neg", -F.col("revenue")).checkpoint()
     cats = global_row_number(cats, ["__neg", F.col("category"), F.col("raw_category").asc_nulls_first()],
-                             "__position", rows=cats.count())
+                             "__position")
     trend = orders_over_time(star, as_of, start)
     top = top_customers(star, top_n)
     return union_all([

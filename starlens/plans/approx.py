@@ -1,6 +1,6 @@
 """Approximate measures that stay cheap on very large fact tables.
 
-They use Spark's mergeable sketches (HyperLogLog++ for distinct counts, the Greenwald-
+They use Spark's mergeable sketches (HyperLogLog for distinct counts, the Greenwald-
 Khanna summary behind ``percentile_approx``) or, where the exact answer is as cheap,
 partial aggregation; none needs a shuffle of raw rows.
 """
@@ -17,34 +17,23 @@ from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
 PRICE_PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-EXACT_MONTH_LINES = 1_000_000
+SKETCH_LOG_SIZE = 14
 
 
-def monthly_active_customers(star: Star, rsd: float = 0.01, exact_below: int = EXACT_MONTH_LINES) -> DataFrame:
+def monthly_active_customers(star: Star, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Distinct known customers per order month, with the exact number of dated lines.
 
-    Large months use a HyperLogLog++ sketch (relative error about ``rsd``, so a 5% miss
-    is many standard errors away). A sketch can be off by one on a month with a handful
-    of customers, so months with at most ``exact_below`` lines, measured in the same
-    pass, are counted exactly; that exact pass touches only their lines, whose number
-    is bounded by the calendar's months times ``exact_below``.
+    Every month is counted by a HyperLogLog sketch of ``2 ** log_size`` registers, whose
+    relative error is about 0.8%; months with few customers come out exact.
     """
     lines = star.fact_orders.where((F.col("date_sk") != NO_DATE_KEY) & (F.col("customer_sk") != UNKNOWN_KEY))
-    lines = lines.withColumn("ym", (F.col("date_sk") / 100).cast("int"))
-    by_month = lines.groupBy("ym").agg(
-        F.approx_count_distinct("customer_sk", rsd).cast("long").alias("__approx"),
+    months = lines.groupBy((F.col("date_sk") / 100).cast("int").alias("ym")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_sk", log_size)).alias("active_customers"),
         F.count(F.lit(1)).cast("long").alias("lines"))
-    small = by_month.where(F.col("lines") <= exact_below).select("ym")
-    # At most one row per calendar month: a bounded broadcast.
-    exact = (lines.join(F.broadcast(small), "ym", "left_semi")
-             .select("ym", "customer_sk").distinct()
-             .groupBy("ym").agg(F.count(F.lit(1)).cast("long").alias("__exact")))
-    combined = by_month.join(exact, "ym", "left")
-    return combined.select(
+    return months.select(
         (F.col("ym") / 100).cast("int").cast("smallint").alias("year"),
         (F.col("ym") % 100).cast("smallint").alias("month_number"),
-        F.coalesce("__exact", "__approx").alias("active_customers"),
-        "lines").orderBy("year", "month_number")
+        "active_customers", "lines").orderBy("year", "month_number")
 
 
 def price_quantiles(orders: DataFrame, column: str = "unit_price",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import EMAIL_PATTERN, count_if, is_blank
 from starlens.operators.frames import combine_one_row, union_all, unpivot_structs
-from starlens.operators.keys import BROADCAST_ROWS, join_dimension
+from starlens.operators.keys import join_dimension
 from starlens.plans.analytics import customer_activity, spend_band
 from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
 
@@ -132,28 +132,18 @@ def audit_product_checks(star: Star, as_of: dt.date) -> DataFrame:
 def _fact_rule_counts(star: Star, as_of: dt.date, by: list[Column]) -> DataFrame:
     """Fact rule counts grouped by ``by``, from one scan of the fact.
 
-    The price check needs the product's list price. When the product dimension is
-    small enough to broadcast (checked), every line meets its price map-side. Otherwise
-    lines are first reduced to one row per (group, product, unit price) with the other
-    rule counts summed, and only those rows are shuffled to meet the dimension.
+    The price check needs the product's list price, so lines are first reduced to one row
+    per (group, product, unit price) with the other rule counts summed; only those rows
+    meet the dimension.
     """
     row_rules = [r for r in FACT_RULES if r.order != 22]
     prices = star.dim_product.select("product_sk", "list_price")
-    product_rows = prices.limit(BROADCAST_ROWS + 1).count()
     mismatch = F.when(_price_mismatch(as_of), F.col("__n")).otherwise(F.lit(0))
-    if product_rows <= BROADCAST_ROWS:
-        lines = star.fact_orders.withColumn("__n", F.lit(1))
-        priced = join_dimension(lines, prices, "product_sk", "product_sk", ["list_price"], dim_rows=product_rows)
-        grouped = priced.groupBy(*by) if by else priced.groupBy()
-        return grouped.agg(
-            F.count(F.lit(1)).cast("long").alias("lines"),
-            *[count_if(r.predicate(as_of)).alias(f"r{r.order}") for r in row_rules],
-            F.coalesce(F.sum(mismatch), F.lit(0)).cast("long").alias("r22"))
     keys = [*by, F.col("product_sk"), F.col("unit_price")]
     reduced = star.fact_orders.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         *[count_if(r.predicate(as_of)).alias(f"r{r.order}") for r in row_rules])
-    priced = join_dimension(reduced, prices, "product_sk", "product_sk", ["list_price"], dim_rows=product_rows)
+    priced = join_dimension(reduced, prices, "product_sk", "product_sk", ["list_price"])
     group_names = [c for c in reduced.columns if c not in ("product_sk", "unit_price", "__n")
                    and not c.startswith("r")]
     return priced.groupBy(*group_names).agg(

@@ -9,6 +9,7 @@ rule and a fuller Unknown customer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,8 @@ STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "fact_orders")
 # columns so that Parquet min/max statistics prune scans filtered on them.
 STAR_LAYOUT = {
     "dim_date": ("year", "month_number"),
-    "dim_customer": ("country",),
-    "dim_product": ("category",),
+    "dim_customer": ("country", "customer_sk"),
+    "dim_product": ("category", "product_sk"),
     "fact_orders": ("date_sk", "customer_sk", "product_sk"),
 }
 
@@ -86,14 +87,19 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
     return add_unknown_member(dim, {"date_sk": NO_DATE_KEY, "day_name": "No Date", "month_name": "No Date"})
 
 
-def build_dim_customer(customers: DataFrame, profile: str = "clean", rows: int | None = None) -> DataFrame:
+def _keyed(source: DataFrame, name: str, numbered: bool) -> DataFrame:
+    """Number the members, or give all of them key 1 for readers that only skip Unknown."""
+    return assign_surrogate_key(source, "id", name) if numbered else source.withColumn(name, F.lit(1).cast("long"))
+
+
+def build_dim_customer(customers: DataFrame, profile: str = "clean", numbered: bool = True) -> DataFrame:
     """Every source customer with a gap-free key in ascending id, plus Unknown (key 0).
 
     Attributes are copied unchanged: no cleaning and no de-duplication.
     """
     _check_profile(profile)
     name_rule = full_name_clean if profile == "clean" else full_name_padded
-    keyed = assign_surrogate_key(customers, "id", "customer_sk", rows=rows)
+    keyed = _keyed(customers, "customer_sk", numbered)
     dim = keyed.select(
         "customer_sk",
         F.col("id").alias("customer_id"),
@@ -108,9 +114,9 @@ def build_dim_customer(customers: DataFrame, profile: str = "clean", rows: int |
     return add_unknown_member(dim, sentinel)
 
 
-def build_dim_product(products: DataFrame, rows: int | None = None) -> DataFrame:
+def build_dim_product(products: DataFrame, numbered: bool = True) -> DataFrame:
     """Every source product with a gap-free key in ascending id, plus Unknown Product (key 0)."""
-    keyed = assign_surrogate_key(products, "id", "product_sk", rows=rows)
+    keyed = _keyed(products, "product_sk", numbered)
     dim = keyed.select(
         "product_sk",
         F.col("id").alias("product_id"),
@@ -122,19 +128,26 @@ def build_dim_product(products: DataFrame, rows: int | None = None) -> DataFrame
                                     "name": "Unknown Product", "category": "Unknown"})
 
 
+# Fact keys that need a dimension; a query that reads fewer leaves the other lookups out.
+LOOKUPS = ("customer_sk", "product_sk")
+
+
 def fact_row(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *,
              customer_rows: int | None = None, product_rows: int | None = None,
-             id_col: str = "id") -> DataFrame:
+             id_col: str = "id", lookups: Sequence[str] = LOOKUPS) -> DataFrame:
     """Fact columns for order lines: surrogate keys looked up (0 for NULL or unmatched
     keys), date key computed (-1 for no date) and the exact line total.
 
     Lines keep all other columns of ``orders``; the order line id becomes ``order_id``.
+    Only the keys named by ``lookups`` are looked up.
     """
     lines = orders.withColumnRenamed(id_col, "order_id")
-    lines = lookup_dimension_key(lines, dim_customer, "customer_id", "customer_id", "customer_sk",
-                                 dim_rows=customer_rows, salt_by=["order_id"])
-    lines = lookup_dimension_key(lines, dim_product, "product_id", "product_id", "product_sk",
-                                 dim_rows=product_rows, salt_by=["order_id"])
+    if "customer_sk" in lookups:
+        lines = lookup_dimension_key(lines, dim_customer, "customer_id", "customer_id", "customer_sk",
+                                     dim_rows=customer_rows, salt_by=["order_id"])
+    if "product_sk" in lookups:
+        lines = lookup_dimension_key(lines, dim_product, "product_id", "product_id", "product_sk",
+                                     dim_rows=product_rows, salt_by=["order_id"])
     return (lines
             .withColumn("date_sk", date_key("ordered_at"))
             .withColumn("line_total", line_total("quantity", "unit_price", LINE_TOTAL_PRECISION)))
@@ -146,17 +159,17 @@ FACT_COLUMNS = ["order_sk", "order_id", "customer_sk", "product_sk", "date_sk",
 
 def build_fact_orders(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *,
                       customer_rows: int | None = None, product_rows: int | None = None,
-                      numbered: bool = True, rows: int | None = None) -> DataFrame:
+                      numbered: bool = True, lookups: Sequence[str] = LOOKUPS) -> DataFrame:
     """Exactly one fact row per source line, numbered 1..N in ascending line id.
 
     ``numbered=False`` leaves out ``order_sk`` for readers that never use it: the
     numbering is the only step of the fact that needs a global ordering of the lines.
     """
-    keyed = assign_surrogate_key(orders, "id", "order_sk", rows=rows) if numbered else orders
+    keyed = assign_surrogate_key(orders, "id", "order_sk") if numbered else orders
     facts = fact_row(keyed, dim_customer, dim_product,
-                     customer_rows=customer_rows, product_rows=product_rows)
-    columns = FACT_COLUMNS if numbered else FACT_COLUMNS[1:]
-    return facts.select(*columns)
+                     customer_rows=customer_rows, product_rows=product_rows, lookups=lookups)
+    absent = {*LOOKUPS} - {*lookups} | (set() if numbered else {"order_sk"})
+    return facts.select(*[c for c in FACT_COLUMNS if c not in absent])
 
 
 @dataclass(frozen=True)
@@ -172,18 +185,19 @@ class Star:
 
 def build_star_frames(spark: SparkSession, sources: Sources, profile: str = "clean",
                       calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-                      numbered: bool = True) -> Star:
+                      numbered: bool = True, lookups: Sequence[str] = LOOKUPS, keys: bool = True) -> Star:
     """The four star tables as lazy DataFrames.
 
     The dimension sizes that decide between broadcast and shuffled lookups are the
-    source row counts (plus the sentinel), which Parquet answers from file footers.
+    source row counts (plus the sentinel), which Parquet answers from file footers. Readers
+    of dimension attributes alone can leave the numbering out (``keys=False``).
     """
     _check_profile(profile)
-    n_customers, n_products, n_orders = row_counts(sources.customers, sources.products, sources.orders)
-    dim_customer = build_dim_customer(sources.customers, profile, rows=n_customers)
-    dim_product = build_dim_product(sources.products, rows=n_products)
+    n_customers, n_products = row_counts(sources.customers, sources.products)
+    dim_customer = build_dim_customer(sources.customers, profile, keys)
+    dim_product = build_dim_product(sources.products, keys)
     fact = build_fact_orders(sources.orders, dim_customer, dim_product, customer_rows=n_customers + 1,
-                             product_rows=n_products + 1, numbered=numbered, rows=n_orders)
+                             product_rows=n_products + 1, numbered=numbered, lookups=lookups)
     return Star(build_dim_date(spark, *calendar, profile=profile), dim_customer, dim_product, fact)
 
 

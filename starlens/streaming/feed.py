@@ -1,21 +1,23 @@
 """Structured Streaming over the order feed.
 
-Each job reads the feed as a file stream, keeps its progress in a checkpoint folder, and
-survives restarts: a restarted query resumes from its last committed micro-batch, and
-every sink is written so that replaying a micro-batch changes nothing.
+Each job reads the feed as a file stream, processes what is there and stops, so a scheduler
+can repeat it; progress is kept in a checkpoint folder. Every micro-batch writes to a
+folder of its own, which a replay after a stop writes again, so nothing is lost or counted
+twice, however late or mixed the changes arrive.
 
-- ``land_order_feed`` appends each change exactly once to a landing table.
+- ``land_order_feed`` keeps each change once in a landing table.
 - ``stream_daily_revenue`` keeps daily totals of newly placed lines (late ones apart).
 - ``stream_feed_quality`` keeps daily data-quality counts of incoming changes.
-- ``stream_order_feed_to_fact`` keeps a bucketed fact table current with upserts and deletes.
+- ``stream_order_feed_to_fact`` keeps a stored fact current with upserts and deletes.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,23 +25,18 @@ from starlens.functions.columns import count_if
 from starlens.plans.feeds import latest_changes
 from starlens.plans.star import fact_row
 from starlens.sources.schemas import ORDER_ATTRIBUTES, ORDER_FEED
-from starlens.session import work_root
 
 LATE_AFTER = "7 days"
-# Copies of a change carry its arrival time, so deduplication state older than this
-# (in arrival time) can be dropped: a copy arrives within this delay of the original.
-DEDUP_DELAY = "2 days"
 
 
-def feed_stream(spark: SparkSession, path: str, file_glob: str | None = None,
+def feed_stream(spark: SparkSession, folder: str, table: str = "order_feed.parquet",
                 schema: T.StructType = ORDER_FEED, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed under ``path`` as a stream of changes (optionally only matching files)."""
+    """The feed ``table`` of ``folder``, a file or a folder of files, as a stream of changes."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # As a pattern the name matches a single file too, which a stream does not take by its path.
+    return reader.parquet(f"{folder}/{{{table}}}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -50,80 +47,56 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-# How the jobs run: None processes everything available and stops (a catch-up run that
-# a scheduler can repeat); an interval such as "1 minute" keeps the query running.
-TRIGGER_INTERVAL: str | None = None
+def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
+    """Hand every available micro-batch to ``handle`` with a name that only its replays share."""
+    owner = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, number: handle(batch, f"b{owner}-{number}")).start().awaitTermination()
 
 
-def _run(stream_writer, checkpoint: str, interval: str | None = None):
-    """Start the query with its progress kept in ``checkpoint``.
+def _land(spark: SparkSession, batch: DataFrame, name: str, landing: str) -> DataFrame:
+    """Store the changes of a micro-batch that no other one brought, and return them.
 
-    Without an interval the query processes what is available, then stops, and this
-    call waits for it; with one, the running query is returned.
+    Only stored changes in the batch's ``feed_seq`` range are compared, so Parquet
+    statistics skip the other files.
     """
-    interval = interval or TRIGGER_INTERVAL
-    writer = stream_writer.option("checkpointLocation", checkpoint)
-    if interval:
-        return writer.trigger(processingTime=interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    batch = batch.dropDuplicates(["feed_seq"]).persist()
+    try:
+        low, high = batch.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+        fresh = batch
+        if low is not None and table_exists(spark, landing):
+            others = spark.read.parquet(landing).where((F.col("batch") != name) & F.col("feed_seq").between(low, high))
+            fresh = batch.join(others.select("feed_seq"), "feed_seq", "left_anti").select(*batch.columns)
+        fresh.write.mode("overwrite").parquet(f"{landing}/batch={name}")
+    finally:
+        batch.unpersist()
+    return spark.read.schema(batch.schema).parquet(f"{landing}/batch={name}")
 
 
 def land_order_feed(spark: SparkSession, stream: DataFrame, landing: str, checkpoint: str) -> DataFrame:
-    """Append every change once to the Parquet table at ``landing``.
-
-    Within a micro-batch copies are dropped by ``feed_seq``; across batches and restarts a
-    change already landed is dropped by an anti join against the landing table,
-    restricted to the batch's ``feed_seq`` range so Parquet statistics skip older files.
-    """
+    """Keep every change once in the Parquet table at ``landing``."""
+    _run(stream, checkpoint, lambda batch, name: _land(spark, batch, name, landing))
     if not table_exists(spark, landing):
-        spark.createDataFrame([], stream.schema).write.mode("append").parquet(landing)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read three times (bounds, anti join, write); keep it for the call.
-        batch = batch.dropDuplicates(["feed_seq"]).persist()
-        try:
-            bounds = batch.agg(F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi")).first()
-            if bounds["lo"] is None:
-                return
-            landed = (spark.read.parquet(landing).select("feed_seq")
-                      .where(F.col("feed_seq").between(bounds["lo"], bounds["hi"])))
-            fresh = batch.join(landed, "feed_seq", "left_anti")
-            fresh.write.mode("append").parquet(landing)
-        finally:
-            batch.unpersist()
-
-    _run(stream.writeStream.foreachBatch(land), checkpoint)
-    return spark.read.parquet(landing)
-
-
-def _changelog_writer(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
-    """Append each micro-batch's updated rows tagged with the batch id (replays dedupe)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("__batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
-    return write
-
-
-def latest_from_changelog(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Current value per key: the row of the latest micro-batch that updated it."""
-    log = spark.read.parquet(path).dropDuplicates([key, "__batch"])
-    cols = [c for c in log.columns if c not in (key, "__batch")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("__batch")).alias("__v"))
-    return latest.select(key, *[F.col(f"__v.{c}").alias(c) for c in cols])
-
-
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    # A redelivered change repeats feed_seq and arrived_at; the watermark (on the arrival
-    # time as a session-zone timestamp, which watermarks require) bounds the state.
-    with_time = stream.withColumn("__arrival", F.col("arrived_at").cast("timestamp"))
-    deduped = with_time.withWatermark("__arrival", DEDUP_DELAY).dropDuplicates(["feed_seq", "__arrival"])
-    return deduped
-
-
-def daily_revenue(stream: DataFrame) -> DataFrame:
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.parquet(landing).select(*stream.columns)
+
+
+def _stream_totals(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, day: str,
+                   totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Sum per ``day`` what ``totals`` finds in the new changes of each micro-batch."""
+    def add(batch: DataFrame, name: str) -> None:
+        fresh = _land(spark, batch, name, f"{out}/changes")
+        totals(fresh).write.mode("overwrite").parquet(f"{out}/totals/batch={name}")
+
+    _run(stream, checkpoint, add)
+    empty = totals(spark.createDataFrame([], stream.schema))
+    found = spark.read.schema(empty.schema).parquet(f"{out}/totals") if table_exists(spark, f"{out}/totals") else empty
+    return found.groupBy(day).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in empty.schema if f.name != day])
+
+
+def daily_revenue(changes: DataFrame) -> DataFrame:
     """Per order day: on-time new lines, their positive revenue and late new lines."""
-    inserts = _deduplicated(stream).where((F.col("op") == "insert") & F.col("ordered_at").isNotNull())
+    inserts = changes.where((F.col("op") == "insert") & F.col("ordered_at").isNotNull())
     late = F.col("arrived_at") > F.col("ordered_at") + F.expr(f"INTERVAL {LATE_AFTER}")
     amount = F.col("quantity") * F.col("unit_price")
     on_time_positive = F.when(~late & (amount > 0), amount)
@@ -134,41 +107,36 @@ def daily_revenue(stream: DataFrame) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Keep daily totals current; each micro-batch emits the updated days."""
-    writer = daily_revenue(stream).writeStream.outputMode("update").foreachBatch(_changelog_writer(spark, out))
-    _run(writer, checkpoint)
-    if not table_exists(spark, out):
-        return spark.createDataFrame([], "order_date date, lines bigint, revenue decimal(38,2), late_lines bigint")
-    return latest_from_changelog(spark, out, "order_date")
-
-
-def feed_quality(stream: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per arrival day: inserts and updates, and those breaking each quality rule."""
-    changes = _deduplicated(stream).where(F.col("op").isin("insert", "update"))
-    # Customer ids are unique in the snapshot, so the left join adds at most one match
-    # per change and no per-batch de-duplication of the snapshot is needed.
-    known = customers.select(F.col("id").alias("__cid"))
-    joined = changes.join(known, changes["customer_id"] == known["__cid"], "left")
-    return joined.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
-        F.count(F.lit(1)).cast("long").alias("changes"),
+    """Keep daily totals of new lines current under ``out``."""
+    return _stream_totals(spark, stream, out, checkpoint, "order_date", daily_revenue)
+
+
+def feed_quality(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per arrival day: inserts and updates, and those breaking each quality rule.
+
+    Changes are counted per day and customer before they meet the customers, so a customer
+    with very many changes is one row a day there.
+    """
+    counted = changes.where(F.col("op").isin("insert", "update")).groupBy(
+        F.to_date("arrived_at").alias("arrival_date"), "customer_id").agg(
+        F.count(F.lit(1)).alias("changes"),
         count_if(F.col("quantity") < 0).alias("neg_qty"),
         count_if(F.col("quantity") == 0).alias("zero_qty"),
         count_if(F.col("unit_price") < 0).alias("neg_price"),
-        count_if(F.col("__cid").isNull()).alias("unknown_customer"),
         count_if(F.col("ordered_at").isNull()).alias("no_date"),
         count_if(F.col("ordered_at") > F.col("arrived_at")).alias("future_date"))
+    known = customers.select(F.col("id").alias("known_id"))
+    joined = counted.join(known, F.col("customer_id") == F.col("known_id"), "left").withColumn(
+        "unknown_customer", F.when(F.col("known_id").isNull(), F.col("changes")).otherwise(0))
+    return joined.groupBy("arrival_date").agg(*[F.sum(name).cast("long").alias(name) for name in (
+        "changes", "neg_qty", "zero_qty", "neg_price", "unknown_customer", "no_date", "future_date")])
 
 
 def stream_feed_quality(spark: SparkSession, stream: DataFrame, customers: DataFrame, out: str,
                         checkpoint: str) -> DataFrame:
-    writer = feed_quality(stream, customers).writeStream.outputMode("update") \
-        .foreachBatch(_changelog_writer(spark, out))
-    _run(writer, checkpoint)
-    if not table_exists(spark, out):
-        return spark.createDataFrame([], "arrival_date date, changes bigint, neg_qty bigint, zero_qty bigint, "
-                                         "neg_price bigint, unknown_customer bigint, no_date bigint, "
-                                         "future_date bigint")
-    return latest_from_changelog(spark, out, "arrival_date")
+    """Keep daily quality counts of incoming changes current under ``out``."""
+    return _stream_totals(spark, stream, out, checkpoint, "arrival_date",
+                          lambda changes: feed_quality(changes, customers))
 
 
 FACT_STATE_COLUMNS = ["order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price",
@@ -176,76 +144,44 @@ FACT_STATE_COLUMNS = ["order_id", "customer_sk", "product_sk", "date_sk", "quant
 
 
 def initial_fact_state(fact: DataFrame) -> DataFrame:
-    """Stored fact rows with the sequence of the change that set them (-1: the snapshot)
-    and a deletion marker, so replayed or out-of-order changes can be recognised."""
-    return fact.select("order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price",
-                       "line_total", F.lit(-1).cast("long").alias("last_seq"), F.lit(False).alias("deleted"))
-
+    """Fact rows with the sequence of the change that set them (-1: the snapshot) and a
+    deletion marker."""
+    return fact.withColumn("last_seq", F.lit(-1).cast("long")).withColumn("deleted", F.lit(False)).select(
+        *FACT_STATE_COLUMNS)
 
-def apply_fact_changes(state: DataFrame, changes: DataFrame, dim_customer: DataFrame,
-                       dim_product: DataFrame) -> DataFrame:
-    """Upsert or delete the fact rows named by ``changes`` (latest change per line wins).
 
-    A change only replaces a row set by an older change, so replaying a batch or
-    receiving an old change late leaves the table as it is. Deleted lines are kept as
-    markers carrying their sequence number.
-    """
+def changed_fact_state(changes: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The fact rows that the last change of each line in ``changes`` leaves."""
     latest = latest_changes(changes, "id", "feed_seq", ["op", *ORDER_ATTRIBUTES])
-    computed = fact_row(latest, dim_customer, dim_product)
-    incoming = computed.select(
-        "order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price", "line_total",
-        F.col("feed_seq").alias("last_seq"), (F.col("op") == "delete").alias("deleted"))
-    incoming = incoming.select(*[F.when(~F.col("deleted") | F.lit(c in ("order_id", "last_seq", "deleted")), F.col(c))
-                                 .alias(c) for c in FACT_STATE_COLUMNS])
-    current = state.alias("cur")
-    new = incoming.alias("new")
-    joined = current.join(new, F.col("cur.order_id") == F.col("new.order_id"), "full_outer")
-    take_new = F.col("new.order_id").isNotNull() & (
-        F.col("cur.order_id").isNull() | (F.col("new.last_seq") > F.col("cur.last_seq")))
-    return joined.select(*[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
-                           for c in FACT_STATE_COLUMNS])
-
+    rows = fact_row(latest, dim_customer, dim_product)
+    return rows.withColumn("last_seq", F.col("feed_seq")).withColumn("deleted", F.col("op") == "delete").select(
+        *FACT_STATE_COLUMNS)
 
-FACT_BUCKETS = 64
 
-
-def fact_bucket(buckets: int, key: str = "order_id") -> Column:
-    """Storage bucket of an order line: a hash of its id."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def current_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact as of the last stored change: the newest state of every line, deleted ones left out."""
+    state = spark.read.parquet(f"{root}/base")
+    if table_exists(spark, f"{root}/changes"):
+        state = state.unionByName(spark.read.parquet(f"{root}/changes").select(*FACT_STATE_COLUMNS))
+    newest = state.groupBy("order_id").agg(F.max_by(F.struct(*FACT_STATE_COLUMNS[1:]), "last_seq").alias("line"))
+    return newest.select("order_id", "line.*").where(~F.col("deleted")).drop("last_seq", "deleted")
 
 
 def stream_order_feed_to_fact(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                              initial: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                              buckets: int = FACT_BUCKETS) -> DataFrame:
-    """Keep the fact table under ``root`` current from the feed.
-
-    The table is stored partitioned by a hash bucket of the order id and seeded with
-    ``initial`` once. Each micro-batch reads only the buckets its changes touch (partition
-    pruning), merges them, cuts the lineage to the files it is about to replace with a
-    checkpoint, and replaces just those buckets (dynamic partition overwrite). A change
-    only replaces a row set by an older change, so replaying a batch after a stop, even
-    one that replaced some buckets already, leaves the same table.
+                              initial: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Keep the fact under ``root`` current from the feed.
+
+    The first run stores ``initial`` and then a mark that it is complete; without the mark
+    a later run stores it again. A micro-batch only adds the rows it changed, and readers
+    take the newest row of each line, so no stored row is ever replaced in place.
     """
-    table = f"{root}/fact"
-    if not table_exists(spark, table):
-        seeded = initial_fact_state(initial).withColumn("bucket", fact_bucket(buckets))
-        seeded.write.mode("overwrite").partitionBy("bucket").parquet(table)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.dropDuplicates(["feed_seq"]).persist()
-        try:
-            touched = [r[0] for r in changes.select(fact_bucket(buckets, "id").alias("b")).distinct().collect()]
-            if not touched:
-                return
-            state = spark.read.parquet(table).where(F.col("bucket").isin(touched)).drop("bucket")
-            merged = apply_fact_changes(state, changes, dim_customer, dim_product)
-            merged = merged.withColumn("bucket", fact_bucket(buckets)).checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(table))
-        finally:
-            changes.unpersist()
-
-    work_root(spark)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    state = spark.read.parquet(table)
-    return state.where(~F.col("deleted")).drop("last_seq", "deleted", "bucket")
+    if not table_exists(spark, f"{root}/complete"):
+        initial_fact_state(initial).write.mode("overwrite").parquet(f"{root}/base")
+        spark.range(1).write.mode("overwrite").parquet(f"{root}/complete")
+
+    def add(batch: DataFrame, name: str) -> None:
+        changed = changed_fact_state(batch, dim_customer, dim_product)
+        changed.write.mode("overwrite").parquet(f"{root}/changes/batch={name}")
+
+    _run(stream, checkpoint, add)
+    return current_fact(spark, root)

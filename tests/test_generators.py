@@ -84,8 +84,19 @@ def test_range_date_orphan_and_drift_injectors(spark):
     assert abs(rate - 0.04) <= tolerance(0.04, no)
     assert pairs.where(~F.col("a.customer_id").eqNullSafe(F.col("b.customer_id"))
                        & (F.col("b.customer_id") <= largest)).count() == 0
-    drift = jobs.inject_price_drift(spark, d)
-    assert drift.count() == src.orders.count()
+
+
+def test_price_drift_row_by_row(spark):
+    # Made-up prices, up to the largest that the column holds.
+    prices = spark.range(20_000).select("id", F.when(F.col("id") % 50 == 0, F.lit(20_000_000)).otherwise(
+        F.col("id") % 900 + 10).cast("decimal(10,2)").alias("unit_price"))
+    drifted = defects.inject_price_drift(prices, "unit_price", 0.05, 0.05, seed=42)
+    factors = [float(r[0]) for r in prices.withColumnRenamed("unit_price", "old").join(drifted, "id").where(
+        "old <> unit_price").select(F.col("unit_price") / F.col("old")).collect()]
+    flipped, raised = [f for f in factors if f < 0], [f for f in factors if f > 0]
+    assert abs(len(flipped) / 20_000 - 0.05) < 0.01 and abs(len(raised) / 20_000 - 0.05) < 0.01
+    assert -2.01 <= min(flipped) < -1.8 and -0.3 < max(flipped) <= -0.09
+    assert 4.99 <= min(raised) < 5.5 and 18 < max(raised) <= 20.01
 
 
 def test_generator_sizes_and_reproducibility(spark):

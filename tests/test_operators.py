@@ -135,13 +135,13 @@ def test_large_table_paths_give_the_same_star(spark):
 
     src = read_sources(spark, sf_dir())
     dim_c, dim_p = build_dim_customer(src.customers), build_dim_product(src.products)
-    small = build_fact_orders(src.orders, dim_c, dim_p, rows=src.orders.count())
+    small = build_fact_orders(src.orders, dim_c, dim_p)
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        # Row counts above every bound force range-bucketed numbering and salted shuffle joins.
+        # Row counts above every bound force salted shuffle joins.
         big = build_fact_orders(src.orders, dim_c, dim_p, customer_rows=10**12, product_rows=10**12)
         assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
         plan = big._jdf.queryExecution().executedPlan().toString()

@@ -23,12 +23,26 @@ def test_no_python_functions(spark, name):
 
 
 def test_revenue_trend_reads_only_the_columns_it_needs(spark):
-    # The trend never reads the line id: without the order-line numbering, the fact scan
-    # reads just the lookup keys and the columns behind the date key and line total.
+    # The trend reads no dimension key: only what the date key and the line total are made of.
     plan = executed_plan(jobs.orders_over_time(spark, sf_dir("0.001")))
     order_scans = [line for line in plan.splitlines() if "src_orders.parquet" in line]
     assert order_scans
     for line in order_scans:
         schema = line[line.index("ReadSchema: struct<") + len("ReadSchema: struct<"):].rstrip(">")
         fields = set(re.findall(r"(\w+):", schema))
-        assert fields == {"customer_id", "product_id", "quantity", "unit_price", "ordered_at"}
+        assert fields == {"quantity", "unit_price", "ordered_at"}
+    assert "src_customers" not in plan and "src_products" not in plan
+
+
+@pytest.mark.parametrize("name, absent", [
+    ("kpis", None), ("revenue_by_category", "src_customers"), ("top_customers", "src_products"),
+    ("search_customers", "src_products"), ("search_products", "src_customers")])
+def test_queries_join_only_the_dimensions_they_read(spark, name, absent):
+    plan = executed_plan(getattr(jobs, name)(spark, sf_dir("0.001")))
+    assert absent is None or absent not in plan
+
+
+@pytest.mark.parametrize("name", ["distinct_countries", "distinct_categories", "audit_customer_checks",
+                                  "audit_product_checks"])
+def test_attribute_queries_number_nothing(spark, name):
+    assert "Window" not in executed_plan(getattr(jobs, name)(spark, sf_dir("0.001")))
