@@ -97,7 +97,7 @@ def fragment_sets(docs: DataFrame, size: int, bits: int, text_col: str) -> DataF
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 grams, first = ngram_sets(part.column("text"), size)
                 if not len(grams):
                     continue

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 # Numeric work on a text takes about a hundred times its size, so texts are handled in slices.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _BASE = 0x9E3779B97F4A7C15 | 1
