@@ -30,7 +30,7 @@ from starlens.llm.tables import read
 from starlens.llm.text import slices
 
 SPACE = "▁"
-MEMORY = 150_000
+MEMORY = 300_000
 ROWS = 64  # texts decoded at a time
 BPE = 2
 
@@ -197,6 +197,12 @@ class PieceModel(dict):
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
+def id_lists(column: pa.Array) -> list[list[int]]:
+    """The ids of each row of a list column; a null row has none."""
+    lengths = np.asarray(column.value_lengths().fill_null(0))
+    return [own.tolist() for own in np.split(np.asarray(column.flatten()), np.cumsum(lengths)[:-1])]
+
+
 @functools.lru_cache(maxsize=1)
 def load_model(model: bytes) -> PieceModel:
     """The model, built once in each Python process."""
@@ -235,7 +241,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for row in range(0, batch.num_rows, ROWS):
                 part = batch.slice(row, ROWS)
-                texts = [pieces.decode(ids or []) for ids in part.column(place).to_pylist()]
+                texts = [pieces.decode(ids) for ids in id_lists(part.column(place))]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  [*part.schema.names, "decoded"])
 
