@@ -148,17 +148,25 @@ def _match_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _fetch_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes under each suffix at an edge."""
+    """The bytes under each suffix at an edge, once for all copies of a text that a task meets."""
+    seen: set[int] = set()
     for batch in batches:
         for part in slices(batch, "content"):
+            new = []
+            for row, key in enumerate(part.column("text_key").to_pylist()):
+                if key not in seen:
+                    seen.add(key)
+                    new.append(row)
+            part = part.take(pa.array(new, pa.int64()))
             data, texts = byte_view(part.column("content"))
-            raw, keys = data.tobytes(), part.column("text_key").to_pylist()
-            rows = [(e["seed"], keys[i], e["first"], e["state"] == 1,
-                     raw[texts[i] + e["first"]: texts[i] + e["first"] + e["strings"] + LENGTH - 1])
-                    for i, edges in enumerate(part.column("edges").to_pylist()) for e in edges]
+            raw, edges = data.tobytes(), part.column("edges")
+            owner = np.repeat(np.arange(part.num_rows), np.asarray(edges.value_lengths()))
+            seed, first, strings, state = edges.flatten().flatten()
+            begin = texts[owner] + np.asarray(first)
+            end = begin + np.asarray(strings) + LENGTH - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                    (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()))],
+                [seed, part.column("text_key").take(pa.array(owner)), first, pa.array(np.asarray(state) == 1),
+                 pa.array([raw[i:j] for i, j in zip(begin.tolist(), end.tolist())], pa.binary())],
                 ["seed", "text_key", "first", "open", "bytes"])
 
 
@@ -200,7 +208,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     edges = matched.where("state != 0").groupBy("text_key").agg(
         F.collect_set(F.struct("seed", "first", "strings", "state")).alias("edges"))
     searched = matched.where("state != 0").agg(F.sum("strings")).first()[0] or 0
-    fetched = texts.join(edges, "text_key").select("text_key", "content", "edges").mapInArrow(
+    # Joined by hash on the small side, so that no task sorts whole texts.
+    fetched = texts.join(edges.hint("shuffle_hash"), "text_key").select("text_key", "content", "edges").mapInArrow(
         _fetch_bytes, "seed bigint, text_key bigint, first int, open boolean, bytes binary")
     found = fetched.repartition(max(tasks, searched // STRINGS_PER_TASK), "seed").mapInArrow(
         _match_strings, "text_key bigint, begin int, end int")
@@ -246,7 +255,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marks = spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     marked = marks.join(copies, "text_key", "full")
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.join(marked, "text_key", "left").select(
+    return texts.join(marked.hint("shuffle_hash"), "text_key", "left").select(
         "id", "content", "spans", F.coalesce("copied", F.lit(False)).alias("copied")).mapInArrow(
         _cut, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     ).withColumnRenamed("id", id_col)
