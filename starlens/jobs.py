@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import defects
-from starlens.plans import analytics, approx, audit, feeds, learn, profiling, synth
+from starlens.plans import analytics, approx, audit, cohorts, feeds, learn, profiling, synth
 from starlens.plans.star import (
     LOOKUPS,
     Star,
@@ -32,12 +32,15 @@ from starlens.plans.star import (
     validate_star,
 )
 from starlens.session import new_run_dir, work_root
-from starlens.sources.readers import Sources, read_sources, scan_source
+from starlens.sources.readers import Sources, read_sources, read_stored, scan_source
 from starlens.sources.tables import export_json
 from starlens.streaming import feed
 
 # Snapshot date of the retail source tables.
 AS_OF = dt.date(2026, 4, 30)
+# First day of the purchases that retention follows.
+RETENTION_START = dt.date(2022, 1, 1)
+SOURCE_TABLES = ("src_customers", "src_products", "src_orders")
 
 
 def sources(spark: SparkSession, data_dir: str) -> Sources:
@@ -174,6 +177,12 @@ def value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.value_bands(star(spark, data_dir, lookups=["customer_sk"]))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought again, by month of first purchase and months since."""
+    src = sources(spark, data_dir)
+    return cohorts.cohort_retention(src.orders, src.customers, RETENTION_START, AS_OF)
+
+
 def export_top_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the top customers as JSON lines to a fresh folder and return them."""
     s = star(spark, data_dir, lookups=["customer_sk"])
@@ -264,13 +273,13 @@ def _numeric(spark: SparkSession, data_dir: str):
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the three sources with position, type and table rows."""
-    return profiling.table_inventory(profiling.source_tables(sources(spark, data_dir)))
+    """Every stored column of the three sources with position, type and table rows."""
+    return profiling.table_inventory(read_stored(spark, data_dir, SOURCE_TABLES))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL count and rate of every source column."""
-    return profiling.null_profile(profiling.source_tables(sources(spark, data_dir)))
+    """NULL count and rate of every stored column of the three sources."""
+    return profiling.null_profile(read_stored(spark, data_dir, SOURCE_TABLES))
 
 
 def duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +343,7 @@ def declared_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-step source audit; the findings table is written, then returned."""
-    findings = profiling.audit_findings(sources(spark, data_dir), AS_OF)
+    findings = profiling.audit_findings(sources(spark, data_dir), AS_OF, read_stored(spark, data_dir, SOURCE_TABLES))
     path = new_run_dir(spark, "source-findings")
     findings.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

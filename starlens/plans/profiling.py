@@ -311,16 +311,17 @@ def reconcile_source_star(src: Sources, star: Star) -> DataFrame:
     return df.withColumn("matches", F.col("source_value") == F.col("star_value"))
 
 
-def audit_findings(src: Sources, as_of: dt.date) -> DataFrame:
+def audit_findings(src: Sources, as_of: dt.date, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The seven-step audit of the source layer as graded findings.
 
     Steps: 1 inventory (INFO), 2 NULLs (WARNING), 3 repeated unique values (ERROR),
     4 impossible values (ERROR), 5 IQR outliers (INFO), 6 formats (ERROR) and phone
-    digits (WARNING), 7 orphaned keys and price divergence (ERROR). Tables and columns
-    are discovered from the stored schemas.
+    digits (WARNING), 7 orphaned keys and price divergence (ERROR). Steps 1 and 2 look at
+    the tables ``stored``, with whatever columns they have.
     """
     spark = src.orders.sparkSession
     tables = source_tables(src)
+    stored = stored or tables
     cols = ["step", "table_name", "column_name", "check_name", "severity", "affected"]
 
     def shaped(df: DataFrame, step: int, table: Column, column: Column, check: Column,
@@ -329,9 +330,9 @@ def audit_findings(src: Sources, as_of: dt.date) -> DataFrame:
                          column.cast("string").alias("column_name"), check.alias("check_name"),
                          F.lit(severity).alias("severity"), affected.cast("long").alias("affected"))
 
-    inv = table_inventory(tables).select("table_name", "row_count").distinct()
+    inv = table_inventory(stored).select("table_name", "row_count").distinct()
     step1 = shaped(inv, 1, F.col("table_name"), F.lit(None), F.lit("rows"), "INFO", F.col("row_count"))
-    nulls = null_profile(tables).where(F.col("null_count") > 0)
+    nulls = null_profile(stored).where(F.col("null_count") > 0)
     step2 = shaped(nulls, 2, F.col("table_name"), F.col("column_name"), F.lit("nulls"), "WARNING", F.col("null_count"))
     dups = (duplicate_values(retail_unique_columns(src)).groupBy("table_name", "column_name")
             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0))

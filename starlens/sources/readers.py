@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,11 @@ def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform_schema(df, schema)
 
 
+def read_stored(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Tables by name exactly as stored, with undeclared columns and their own types."""
+    return {name: spark.read.parquet(table_path(folder, name)) for name in names}
+
+
 def conform_schema(df: DataFrame, schema, defaults: Mapping[str, Column] | None = None,
                    max_lengths: Mapping[str, int] | None = None) -> DataFrame:
     """Project ``df`` onto ``schema``: declared columns, in order, cast to declared types.
