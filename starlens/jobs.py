@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators import defects
 from starlens.plans import analytics, approx, audit, cohorts, feeds, learn, profiling, synth
+from starlens.plans.database_audit import ORDER_RULES, audit_database
 from starlens.plans.star import (
     LOOKUPS,
     Star,
@@ -41,6 +42,7 @@ AS_OF = dt.date(2026, 4, 30)
 # First day of the purchases that retention follows.
 RETENTION_START = dt.date(2022, 1, 1)
 SOURCE_TABLES = ("src_customers", "src_products", "src_orders")
+ORDER_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
 
 def sources(spark: SparkSession, data_dir: str) -> Sources:
@@ -349,6 +351,13 @@ def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def audit_order_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-step audit of the order database; the findings table is written, then returned."""
+    path = new_run_dir(spark, "order-findings")
+    audit_database(read_stored(spark, data_dir, ORDER_TABLES), ORDER_RULES).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def duplicate_lineitem_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-number pairs of lineitem held by more than one row."""
     lineitem = scan_source(spark, data_dir, "lineitem")
