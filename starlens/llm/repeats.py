@@ -252,8 +252,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = stage(texts.groupBy("text_key").count().where("count > 1").select(
         "text_key", F.lit(True).alias("copied")), "repeats-copies")
     spans = repeated_spans(texts.where(F.octet_length("content") >= LENGTH).select("text_key", "content"))
-    marks = spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    marked = marks.join(copies, "text_key", "full")
+    # A copied text goes as a whole. Its spans, which grow with its copies, are not joined to each of them.
+    marks = spans.join(copies, "text_key", "left_anti").groupBy("text_key").agg(
+        F.collect_list(F.struct("begin", "end")).alias("spans"))
+    marked = marks.unionByName(copies, allowMissingColumns=True)
     kind = texts.schema["id"].dataType.simpleString()
     return texts.join(marked.hint("shuffle_hash"), "text_key", "left").select(
         "id", "content", "spans", F.coalesce("copied", F.lit(False)).alias("copied")).mapInArrow(
