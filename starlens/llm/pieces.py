@@ -191,6 +191,11 @@ class PieceModel(dict):
             self.clear()
         return b"".join(map(self.__getitem__, self.parts.findall(self.prefix + text.replace(" ", SPACE))))
 
+    def forget(self) -> None:
+        """Free the remembered parts, as a worker process outlives its task."""
+        self.clear()
+        self.older = {}
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are no UTF-8 become U+FFFD."""
         text = b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace")
@@ -215,47 +220,57 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """``id``, ``text`` and ``token_ids`` of rows with ``id`` and ``text``."""
+    pieces = load_model(model)
+    for batch in batches:
+        for part in slices(batch, "text"):
+            packed = [pieces.encode(text) for text in part.column("text").fill_null("").to_pylist()]
+            ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
+            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.ListArray.from_arrays(pa.array(ends), ids)], ["id", "text", "token_ids"])
+    pieces.forget()
+
+
+def _decode(batches: Iterator[pa.RecordBatch], model: bytes, place: int) -> Iterator[pa.RecordBatch]:
+    """The rows with ``decoded``, the text of the ids in the column at ``place``."""
+    pieces = load_model(model)
+    for batch in batches:
+        for row in range(0, batch.num_rows, ROWS):
+            part = batch.slice(row, ROWS)
+            texts = [pieces.decode(ids) for ids in id_lists(part.column(place))]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                             [*part.schema.names, "decoded"])
+
+
+def _fields(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text`` and ``token_ids`` of every row."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_model(model)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                packed = [pieces.encode(text) for text in part.column("text").fill_null("").to_pylist()]
-                ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
-                ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(pa.array(ends), ids)], ["id", "text", "token_ids"])
-
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, text string, token_ids array<int>")
+    return rows.mapInArrow(lambda batches: _encode(batches, model), f"{_fields(rows)}, token_ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with the column ``decoded``, the text that ``token_ids`` stand for."""
     place = encoded.columns.index("token_ids")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_model(model)
-        for batch in batches:
-            for row in range(0, batch.num_rows, ROWS):
-                part = batch.slice(row, ROWS)
-                texts = [pieces.decode(ids) for ids in id_lists(part.column(place))]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
-                                                 [*part.schema.names, "decoded"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded string")
+    return encoded.mapInArrow(lambda batches: _decode(batches, model, place), f"{_fields(encoded)}, decoded string")
 
 
 def encode_and_check(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``token_ids``, ``n_tokens`` and ``round_trip``.
 
-    ``round_trip`` says whether decoding the ids gives the text back.
+    ``round_trip`` says whether decoding the ids gives the text back. Both ways run in one
+    pass, so that a task holds the model once.
     """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    checked = rows.mapInArrow(lambda batches: _decode(_encode(batches, model), model, 2),
+                              f"{_fields(rows)}, token_ids array<int>, decoded string")
     text = F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
-    return decode_texts(encode_texts(docs, model, id_col, text_col), model).select(
+    return checked.select(
         F.col("id").alias(id_col), "token_ids", F.size("token_ids").alias("n_tokens"),
         (F.col("decoded") == text).alias("round_trip"))
 
