@@ -1,26 +1,2 @@
 """Scalar column functions: name building, date keys, exact line totals, search patterns,
 format checks and reproducible hash draws."""
-
-from starlens.functions.columns import (
-    EMAIL_PATTERN,
-    SKU_PATTERN,
-    band,
-    contains_ci,
-    count_if,
-    date_key,
-    date_key_literal,
-    digit_count,
-    full_name_clean,
-    full_name_padded,
-    is_blank,
-    like_contains,
-    line_total,
-    strip_ws,
-    uniform,
-)
-
-__all__ = [
-    "EMAIL_PATTERN", "SKU_PATTERN", "band", "contains_ci", "count_if", "date_key", "date_key_literal",
-    "digit_count", "full_name_clean", "full_name_padded", "is_blank", "like_contains",
-    "line_total", "strip_ws", "uniform",
-]

@@ -1,23 +1,2 @@
 """Sources and sinks: declared schemas, typed reads, clustered writes, JSON export and
 atomic publishing of table sets."""
-
-from starlens.sources.readers import Sources, conform_schema, read_sources, scan_source, table_path
-from starlens.sources.tables import (
-    clustered,
-    commit_version,
-    current_version,
-    export_json,
-    json_lines,
-    json_object,
-    publish_tables,
-    read_current,
-    stage_tables,
-    write_clustered,
-    write_table,
-)
-
-__all__ = [
-    "Sources", "conform_schema", "read_sources", "scan_source", "table_path",
-    "clustered", "commit_version", "current_version", "export_json", "json_lines", "json_object",
-    "publish_tables", "read_current", "stage_tables", "write_clustered", "write_table",
-]
