@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import defects
-from starlens.plans import analytics, approx, audit, cohorts, feeds, learn, profiling, synth
+from starlens.plans import analytics, approx, audit, cohorts, feeds, history, learn, persons, profiling, relationships, synth
 from starlens.plans.database_audit import ORDER_RULES, audit_database
 from starlens.plans.star import (
     LOOKUPS,
@@ -358,6 +358,12 @@ def audit_order_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def discover_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied foreign keys of the retail sources and of the order database."""
+    found = [relationships.discover_relationships(read_stored(spark, data_dir, names)) for names in (SOURCE_TABLES, ORDER_TABLES)]
+    return found[0].unionByName(found[1])
+
+
 def duplicate_lineitem_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-number pairs of lineitem held by more than one row."""
     lineitem = scan_source(spark, data_dir, "lineitem")
@@ -413,6 +419,13 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.customer_history(sources(spark, data_dir).customers, _feed(spark, data_dir, "customer_updates"))
 
 
+def link_orders_to_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines tied to the customer version in force when they were placed."""
+    src = sources(spark, data_dir)
+    orders = feeds.merge_order_feed(src.orders, _feed(spark, data_dir, "order_feed"))
+    return history.publish_history(spark, new_run_dir(spark, "history"), orders, customer_history(spark, data_dir))
+
+
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimension, then merge the customer changes into it keeping its keys."""
     src = sources(spark, data_dir)
@@ -529,6 +542,12 @@ def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return learn.customer_duplicate_clusters(sources(spark, data_dir).customers)
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per likely person, credited with the orders of all their customer ids."""
+    src = sources(spark, data_dir)
+    return persons.publish_merged_customers(spark, new_run_dir(spark, "persons"), src.customers, src.orders)
+
+
 def infer_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted category of products whose category is missing or blank."""
     return learn.infer_missing_category(sources(spark, data_dir).products)
