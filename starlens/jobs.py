@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import defects
-from starlens.plans import analytics, approx, audit, cohorts, feeds, history, learn, persons, profiling, relationships, synth
+from starlens.plans import analytics, approx, audit, cohorts, feeds, history, learn, persons, profiling, relationships, releases, synth
 from starlens.plans.database_audit import ORDER_RULES, audit_database
 from starlens.plans.star import (
     LOOKUPS,
@@ -28,17 +28,22 @@ from starlens.plans.star import (
     build_fact_orders,
     build_star_frames,
     publish_star,
+    read_star,
     snapshot_star,
     star_row_counts,
     validate_star,
 )
 from starlens.session import new_run_dir, work_root
-from starlens.sources.readers import Sources, read_sources, read_stored, scan_source
-from starlens.sources.tables import export_json
+from starlens.sources.readers import Sources, read_sources, read_stored, scan_source, table_path
+from starlens.sources.tables import export_json, files_state, find_version
 from starlens.streaming import feed
 
 # Snapshot date of the retail source tables.
 AS_OF = dt.date(2026, 4, 30)
+# Last day of the change feeds.
+FEEDS_END = dt.date(2026, 5, 31)
+# Part of a published star's identity; raise it when the same sources give another star.
+STAR_FORMAT = 1
 # First day of the purchases that retention follows.
 RETENTION_START = dt.date(2022, 1, 1)
 SOURCE_TABLES = ("src_customers", "src_products", "src_orders")
@@ -51,19 +56,41 @@ def sources(spark: SparkSession, data_dir: str) -> Sources:
 
 def star(spark: SparkSession, data_dir: str, profile: str = "clean", numbered: bool = False,
          lookups: Sequence[str] = LOOKUPS, keys: bool = True) -> Star:
-    """The star of the sources in ``data_dir`` as lazy frames.
+    """The star of the sources in ``data_dir``: the published one if it is up to date,
+    otherwise lazy frames over the sources.
 
-    Queries that never read ``order_sk`` take the fact without it (``numbered=False``), and
-    name in ``lookups`` the dimension keys they read; those of attributes alone need no
-    numbered dimensions (``keys=False``).
+    For the latter, queries that never read ``order_sk`` take the fact without it
+    (``numbered=False``), and name in ``lookups`` the dimension keys they read; those of
+    attributes alone need no numbered dimensions (``keys=False``).
     """
-    return build_star_frames(spark, read_sources(spark, data_dir), profile, numbered=numbered, lookups=lookups, keys=keys)
+    published = published_star(spark, data_dir) if profile == "clean" else None
+    return published or build_star_frames(spark, read_sources(spark, data_dir), profile, numbered=numbered,
+                                          lookups=lookups, keys=keys)
 
 
-def star_snapshot(spark: SparkSession, data_dir: str, profile: str = "clean") -> Star:
-    """Build the star once into the work folder and read it back, so that every result
-    computed from it sees one consistent snapshot."""
-    return snapshot_star(spark, star(spark, data_dir, profile), new_run_dir(spark, "snapshot"))
+def source_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a source table does, or the way in which the star is made from them."""
+    return f"{STAR_FORMAT}-{files_state(spark, [table_path(data_dir, name) for name in SOURCE_TABLES])}"
+
+
+def published_star(spark: SparkSession, data_dir: str) -> Star | None:
+    """The published star made from the sources as they are now, if there is one."""
+    root = star_root(spark, data_dir)
+    version = find_version(spark, root, made_from=source_state(spark, data_dir))
+    return read_star(spark, root, version) if version else None
+
+
+def served_star(spark: SparkSession, data_dir: str) -> Star:
+    """The published star, made first if there is none for the current sources, so that every
+    result computed from it sees one consistent version."""
+    return published_star(spark, data_dir) or publish_sources(spark, data_dir)
+
+
+def publish_sources(spark: SparkSession, data_dir: str) -> Star:
+    """Build, validate and publish the star of the sources, with their length report."""
+    src, state = sources(spark, data_dir), source_state(spark, data_dir)
+    extra = {"length_violations": profiling.declared_length_violations(src)}
+    return publish_star(spark, build_star_frames(spark, src), star_root(spark, data_dir), extra, made_from=state)[1]
 
 
 # Star build -----------------------------------------------------------------------------
@@ -108,12 +135,7 @@ def star_root(spark: SparkSession, data_dir: str) -> str:
 def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, validate and publish the star as the next version under the sources'
     star folder (replacing the earlier one for readers); row count per table."""
-    src = sources(spark, data_dir)
-    root = star_root(spark, data_dir)
-    frames = build_star_frames(spark, src, numbered=True)
-    extra = {"length_violations": profiling.declared_length_violations(src)}
-    _, staged = publish_star(spark, frames, root, extra)
-    return star_row_counts(staged)
+    return star_row_counts(publish_sources(spark, data_dir))
 
 
 # Dashboard and search --------------------------------------------------------------------
@@ -166,7 +188,7 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dashboard panels from one star snapshot, as tagged JSON rows."""
-    return analytics.dashboard_refresh(star_snapshot(spark, data_dir), AS_OF)
+    return analytics.dashboard_refresh(served_star(spark, data_dir), AS_OF)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,13 +240,14 @@ def _written_findings(spark: SparkSession, findings: DataFrame) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24 checks on one star snapshot; the findings table is written, then returned."""
-    return _written_findings(spark, audit.run_audit(star_snapshot(spark, data_dir), AS_OF))
+    """The 24 checks on the published star; the findings table is written, then returned."""
+    return _written_findings(spark, audit.run_audit(served_star(spark, data_dir), AS_OF))
 
 
 def run_audit_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 checks on a star built by the SQL loader's rules (padded calendar)."""
-    return _written_findings(spark, audit.run_audit(star_snapshot(spark, data_dir, "padded"), AS_OF))
+    padded = snapshot_star(spark, star(spark, data_dir, "padded"), new_run_dir(spark, "snapshot"))
+    return _written_findings(spark, audit.run_audit(padded, AS_OF))
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,6 +468,16 @@ def refresh_star_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_row_counts(published)
 
 
+def compare_star_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures and audit of the star before and after the change feeds, side by side."""
+    src, root = sources(spark, data_dir), new_run_dir(spark, "releases")
+    _, before = publish_star(spark, build_star_frames(spark, src), root, release="before the feeds")
+    after = feeds.refreshed_star(spark, src, _feed(spark, data_dir, "order_feed"),
+                                 _feed(spark, data_dir, "customer_updates"), before.dim_customer)
+    publish_star(spark, after, root, release="after the feeds")
+    return releases.compare_releases(spark, root, ("before the feeds", AS_OF), ("after the feeds", FEEDS_END))
+
+
 def _feed_stream(spark: SparkSession, data_dir: str):
     return feed.feed_stream(spark, data_dir, "order_feed.parquet")
 

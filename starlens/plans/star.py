@@ -26,7 +26,7 @@ from starlens.functions.columns import (
 from starlens.operators.frames import row_counts, table_row_counts
 from starlens.operators.keys import add_unknown_member, assign_surrogate_key, lookup_dimension_key
 from starlens.sources.readers import Sources
-from starlens.sources.tables import commit_version, new_version, stage_tables
+from starlens.sources.tables import commit_version, current_version, new_version, stage_tables
 
 PROFILES = ("clean", "padded")
 CALENDAR_START = dt.date(2020, 1, 1)
@@ -189,15 +189,17 @@ def build_star_frames(spark: SparkSession, sources: Sources, profile: str = "cle
     """The four star tables as lazy DataFrames.
 
     The dimension sizes that decide between broadcast and shuffled lookups are the
-    source row counts (plus the sentinel), which Parquet answers from file footers. Readers
-    of dimension attributes alone can leave the numbering out (``keys=False``).
+    source row counts (plus the sentinel), which Parquet answers from file footers. A
+    dimension is numbered and counted only if the fact looks its keys up; readers of
+    attributes alone can leave the numbering out (``keys=False``).
     """
     _check_profile(profile)
-    n_customers, n_products = row_counts(sources.customers, sources.products)
-    dim_customer = build_dim_customer(sources.customers, profile, keys)
-    dim_product = build_dim_product(sources.products, keys)
-    fact = build_fact_orders(sources.orders, dim_customer, dim_product, customer_rows=n_customers + 1,
-                             product_rows=n_products + 1, numbered=numbered, lookups=lookups)
+    by_key = {"customer_sk": sources.customers, "product_sk": sources.products}
+    rows = dict(zip(lookups, row_counts(*[by_key[key] for key in lookups]))) if lookups else {}
+    dim_customer = build_dim_customer(sources.customers, profile, keys and "customer_sk" in lookups)
+    dim_product = build_dim_product(sources.products, keys and "product_sk" in lookups)
+    fact = build_fact_orders(sources.orders, dim_customer, dim_product, customer_rows=rows.get("customer_sk", 0) + 1,
+                             product_rows=rows.get("product_sk", 0) + 1, numbered=numbered, lookups=lookups)
     return Star(build_dim_date(spark, *calendar, profile=profile), dim_customer, dim_product, fact)
 
 
@@ -244,18 +246,18 @@ class StarValidationError(RuntimeError):
 
 def read_star(spark: SparkSession, root: str, version: str | None = None) -> Star:
     """The published star under ``root`` (its newest committed version by default)."""
-    from starlens.sources.tables import current_version
-
     version = version or current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published star under {root}")
     return Star(*[spark.read.parquet(f"{root}/{version}/{name}") for name in STAR_TABLES])
 
 
-def publish_star(spark: SparkSession, star: Star, root: str,
-                 extra: dict[str, DataFrame] | None = None) -> tuple[str, Star]:
+def publish_star(spark: SparkSession, star: Star, root: str, extra: dict[str, DataFrame] | None = None,
+                 release: str | None = None, made_from: str | None = None) -> tuple[str, Star]:
     """Stage the star, validate the staged tables, then commit all four together.
 
+    ``release`` names the version for good; ``made_from`` notes the state of its sources.
+
     Validation reads the staged Parquet files (only key columns are scanned), so the star
     is computed once. A star with violations is never committed: readers keep seeing the
     previous version, and the staged files of this run are removed.
@@ -269,7 +271,7 @@ def publish_star(spark: SparkSession, star: Star, root: str,
     if failed:
         _remove_staged(spark, f"{root}/{version}")
         raise StarValidationError(f"star violates constraints: {failed}")
-    commit_version(spark, root, version, list(frames))
+    commit_version(spark, root, version, list(frames), release, made_from)
     return version, staged
 
 

@@ -4,7 +4,10 @@ Parquet folders cannot be replaced atomically, and a set of tables even less so.
 published table set therefore lives under ``<root>/<version>/<table>``; a version becomes
 visible only when a commit record naming it is appended to ``<root>/_commits`` after every
 table of the version is fully written (and, for the star, validated). Readers take the
-newest committed version, so a stopped or failed run leaves the previous set in force.
+version committed last, so a stopped or failed run leaves the previous set in force.
+
+A version can be committed as a named release, which stays readable under that name, and with
+the state of the files it was made from, so readers can tell whether it is still current.
 """
 
 from __future__ import annotations
@@ -70,6 +73,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at_ms", T.LongType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("release", T.StringType()),
+    T.StructField("made_from", T.StringType()),
 ])
 
 
@@ -90,21 +95,40 @@ def stage_tables(root: str, version: str, frames: Mapping[str, DataFrame],
     return paths
 
 
-def commit_version(spark: SparkSession, root: str, version: str, tables: Sequence[str]) -> None:
+def commit_version(spark: SparkSession, root: str, version: str, tables: Sequence[str],
+                   release: str | None = None, made_from: str | None = None) -> None:
     """Make ``version`` the current one: append its commit record."""
-    record = spark.createDataFrame([(version, int(time.time() * 1000), list(tables))], _COMMIT_SCHEMA)
+    if release is not None and find_version(spark, root, release=release):
+        raise ValueError(f"release {release!r} exists under {root}")
+    record = spark.createDataFrame([(version, int(time.time() * 1000), list(tables), release, made_from)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/{COMMITS}")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
+def find_version(spark: SparkSession, root: str, **having: str) -> str | None:
+    """The version committed last whose record has the given values, if there is one."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{COMMITS}")
-        row = commits.agg(F.max("version").alias("v")).first()
+        for field, value in having.items():
+            commits = commits.where(F.col(field) == value)
+        return commits.agg(F.max_by("version", F.struct("committed_at_ms", "version"))).first()[0]
     except Exception as exc:  # no commit folder yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return row["v"] if row else None
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    return find_version(spark, root)
+
+
+def files_state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed or rewritten.
+
+    Only names, sizes and times are read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return "-".join(map(str, state))
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -12,6 +12,12 @@ JOBS = ["kpis", "revenue_by_category", "orders_over_time", "top_customers", "sea
         "approx_monthly_active_customers", "merge_customer_updates", "order_anomaly_scores"]
 
 
+@pytest.fixture(autouse=True)
+def nothing_published(monkeypatch):
+    """These plans start from the sources, whatever star other runs have published."""
+    monkeypatch.setattr(jobs, "published_star", lambda spark, data_dir: None)
+
+
 def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
