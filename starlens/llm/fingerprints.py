@@ -2,13 +2,17 @@
 
 A paragraph is a line with its line end, cut into pieces of a few words. A section is a
 run of paragraphs. Pieces and sections end where the hash of their content says so, so an
-edit changes only the branches it touches and later ones keep their boundaries. Every
-node's digest is made from its children's; equal roots mean equal texts, and walking down
-the branches that differ finds the edits.
+edit changes only the branches it touches and later ones keep their boundaries.
 
-A fingerprint is the root in hexadecimal, then the leaf digests in base64. Two low bits of
-a leaf say whether it ends a paragraph or a section, so inner digests can be computed
-again. Null texts are empty; an empty text has a root and no leaves.
+The tree's digests have 128 bits: a paragraph's is made from its bytes, a section's from its
+paragraphs' and the root from the sections', so equal roots mean equal texts. Pieces have
+short digests, which tell how alike two texts are and walk down to their edits; a changed
+paragraph goes unseen there with a chance of one in 2**30 a piece.
+
+A fingerprint is the root in hexadecimal, then the digests of the pieces in base64. Two low
+bits of these say whether a piece ends a paragraph or a section. Null texts are empty; an
+empty text has a root and no pieces. Repeated rows get equal fingerprints, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,9 +35,8 @@ ROOT_CHARS = 32
 ENDS_PARAGRAPH, ENDS_SECTION = 1, 2
 
 
-def _leaves(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Leaf digests of all texts of a column, and where each text's leaves start."""
-    data, texts = byte_view(column)
+def _leaves(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The short digests of the pieces of all texts, where each piece ends, and each text's first piece."""
     sums = prefix_hashes(data)
     starts, ends, _ = words(data, texts)
     cut = np.zeros(len(data) + 1, np.int8)
@@ -47,7 +50,7 @@ def _leaves(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last = cut[stops] == 2
     leaf[last] |= ENDS_PARAGRAPH
     leaf[last & ((leaf >> np.uint32(2)) % PARAGRAPHS_PER_SECTION == 0)] |= ENDS_SECTION
-    return leaf, np.searchsorted(stops, texts, "right")
+    return leaf, stops, np.searchsorted(stops, texts, "right")
 
 
 def branches(leaves: np.ndarray, flag: int) -> list[bytes]:
@@ -62,26 +65,33 @@ def branches(leaves: np.ndarray, flag: int) -> list[bytes]:
     return out
 
 
-def _digest(children: bytes) -> bytes:
+def _digest(children: bytes | memoryview) -> bytes:
     return hashlib.blake2b(children, digest_size=16).digest()
 
 
-def root(leaves: np.ndarray) -> str:
-    """Root digest: sections over paragraphs over leaves."""
-    sections = []
-    for section in branches(leaves, ENDS_SECTION):
-        paragraphs = branches(np.frombuffer(section, np.uint32), ENDS_PARAGRAPH)
-        sections.append(_digest(b"".join(map(_digest, paragraphs))))
+def root(text: memoryview, begin: int, leaves: np.ndarray, stops: np.ndarray) -> str:
+    """Root digest of the text that begins at ``begin``: sections over paragraphs over bytes."""
+    ends = np.flatnonzero(leaves & ENDS_PARAGRAPH)
+    sections, paragraphs = [], []
+    for stop, closes in zip(stops[ends].tolist(), (leaves[ends] & ENDS_SECTION).tolist()):
+        paragraphs.append(_digest(text[begin:stop]))
+        begin = stop
+        if closes:
+            sections.append(_digest(b"".join(paragraphs)))
+            paragraphs = []
+    if paragraphs:
+        sections.append(_digest(b"".join(paragraphs)))
     return _digest(b"".join(sections)).hex()
 
 
 def fingerprint_texts(column: pa.Array) -> list[str]:
     """The fingerprint of each text of a string column."""
-    leaves, first = _leaves(column)
-    out = []
-    for begin, end in zip(first[:-1].tolist(), first[1:].tolist()):
+    data, texts = byte_view(column)
+    leaves, stops, first = _leaves(data, texts)
+    out, text = [], memoryview(data)
+    for start, begin, end in zip(texts.tolist(), first[:-1].tolist(), first[1:].tolist()):
         own = leaves[begin:end]
-        out.append(root(own) + base64.b64encode(own.tobytes()).decode())
+        out.append(root(text, start, own, stops[begin:end]) + base64.b64encode(own.tobytes()).decode())
     return out
 
 

@@ -54,6 +54,15 @@ def test_fingerprints_tell_equality_and_find_edits(spark):
     assert len(rows) == 2 + len(ODD_TEXTS) and rows[0].alike == 1.0
 
 
+def test_different_texts_have_different_roots():
+    texts = [f"item {i}" for i in range(200_000)] + ["\n", "\n\n", "a\nb", "a\n", "b", "a", None]
+    prints = fingerprints.fingerprint_texts(pa.array(texts))
+    assert len({p[:fingerprints.ROOT_CHARS] for p in prints}) == len(texts)
+    long = " ".join(words(1, 100_000)) + "\n" + " ".join(words(2, 50_000))
+    one, other = fingerprints.fingerprint_texts(pa.array([long, long[:400_000] + "x" + long[400_000:]]))
+    assert one[:fingerprints.ROOT_CHARS] != other[:fingerprints.ROOT_CHARS] and fingerprints.likeness(one, other) > 0.99
+
+
 @pytest.fixture(scope="module")
 def model():
     return pieces.PieceModel(pieces.read_model())
