@@ -34,6 +34,7 @@ from starlens.plans.star import (
     validate_star,
 )
 from starlens.session import new_run_dir, work_root
+from starlens.sources.layers import create_table, read_table, store_changes
 from starlens.sources.readers import Sources, read_sources, read_stored, scan_source, table_path
 from starlens.sources.tables import export_json, files_state, find_version
 from starlens.streaming import feed
@@ -422,19 +423,19 @@ def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed a versioned order-line table with the snapshot, apply the feed in place."""
+    """Store the order lines of the snapshot, then only what the feed changes in them."""
     root = new_run_dir(spark, "orders")
-    table = feeds.publish_merged(spark, root, "orders", sources(spark, data_dir).orders)
-    merged = feeds.merge_order_feed(table, _feed(spark, data_dir, "order_feed"))
-    return feeds.publish_merged(spark, root, "orders", merged)
+    create_table(sources(spark, data_dir).orders, root)
+    feeds.apply_order_feed(root, _feed(spark, data_dir, "order_feed"))
+    return read_table(spark, root, "id")
 
 
 def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed a versioned customer table with the snapshot, apply the changes in place."""
+    """Store the customers of the snapshot, then only the changed and new ones."""
     root = new_run_dir(spark, "customers")
-    table = feeds.publish_merged(spark, root, "customers", sources(spark, data_dir).customers)
-    merged = feeds.merge_customer_updates(table, _feed(spark, data_dir, "customer_updates"))
-    return feeds.publish_merged(spark, root, "customers", merged)
+    create_table(sources(spark, data_dir).customers, root)
+    store_changes(_feed(spark, data_dir, "customer_updates"), root, "id", "change_seq")
+    return read_table(spark, root, "id")
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,12 +451,11 @@ def link_orders_to_customer_history(spark: SparkSession, data_dir: str) -> DataF
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dimension, then merge the customer changes into it keeping its keys."""
-    src = sources(spark, data_dir)
+    """Store the dimension, then the customers that changes touch, keeping all keys."""
     root = new_run_dir(spark, "dim_customer")
-    stored = feeds.publish_merged(spark, root, "dim_customer", build_dim_customer(src.customers))
-    merged = feeds.merge_customer_updates(src.customers, _feed(spark, data_dir, "customer_updates"))
-    return feeds.publish_merged(spark, root, "dim_customer", feeds.upsert_dim_customer(stored, merged))
+    create_table(build_dim_customer(sources(spark, data_dir).customers), root)
+    feeds.apply_to_dimension(spark, root, _feed(spark, data_dir, "customer_updates"))
+    return read_table(spark, root, "customer_sk")
 
 
 def refresh_star_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,9 @@ from starlens.plans.star import (
     fact_row,
     publish_star,
 )
+from starlens.sources.layers import read_table, store_changes
 from starlens.sources.readers import Sources
 from starlens.sources.schemas import CUSTOMER_ATTRIBUTES, ORDER_ATTRIBUTES
-from starlens.sources.tables import publish_tables, read_current
 
 DELETE = "delete"
 
@@ -103,19 +103,36 @@ def upsert_dim_customer(dim: DataFrame, customers: DataFrame) -> DataFrame:
     """The customer dimension after its source changed: attributes of every customer
     replaced by ``customers`` (full name recomputed), existing keys kept, customers new
     to the dimension keyed after the largest existing key in ascending id."""
-    keys = dim.where(F.col("customer_sk") != UNKNOWN_KEY).select("customer_sk", F.col("customer_id").alias("id"))
+    shaped = dimension_rows(dim, customers)
     sentinel = dim.where(F.col("customer_sk") == UNKNOWN_KEY)
+    return shaped.unionByName(sentinel.select(*shaped.columns))
+
+
+def dimension_rows(dim: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``dim`` that ``customers`` stand for, known or new, with the columns ``keep``."""
+    keys = dim.where(F.col("customer_sk") != UNKNOWN_KEY).select("customer_sk", F.col("customer_id").alias("id"))
     keyed = customers.join(keys, "id", "left")
     known = keyed.where(F.col("customer_sk").isNotNull())
     fresh = keyed.where(F.col("customer_sk").isNull()).drop("customer_sk")
     top = dim.agg(F.coalesce(F.max("customer_sk"), F.lit(UNKNOWN_KEY))).first()[0]
     fresh = global_row_number(fresh, ["id"], "customer_sk", start=top + 1)
     rows = known.unionByName(fresh)
-    shaped = rows.select(
+    return rows.select(
         "customer_sk", F.col("id").alias("customer_id"), "first_name", "last_name",
         full_name_clean("first_name", "last_name").alias("full_name"),
-        "email", "phone", "birthdate", "signup_date", "country")
-    return shaped.unionByName(sentinel.select(*shaped.columns))
+        "email", "phone", "birthdate", "signup_date", "country", *keep)
+
+
+def apply_order_feed(root: str, feed: DataFrame) -> None:
+    """Store what the feed changes in the order-line table under ``root``, and nothing else."""
+    store_changes(feed.withColumn("gone", F.col("op") == DELETE), root, "id", "feed_seq", "gone")
+
+
+def apply_to_dimension(spark: SparkSession, root: str, updates: DataFrame) -> None:
+    """Store the changed and new customers in the dimension under ``root``; all keys stay."""
+    latest = latest_changes(updates, "id", "change_seq", CUSTOMER_ATTRIBUTES)
+    changed = dimension_rows(read_table(spark, root, "customer_sk"), latest, ["change_seq"])
+    store_changes(changed, root, "customer_sk", "change_seq")
 
 
 def refreshed_star(spark: SparkSession, src: Sources, order_feed: DataFrame, customer_updates: DataFrame,
@@ -132,12 +149,6 @@ def refreshed_star(spark: SparkSession, src: Sources, order_feed: DataFrame, cus
     return Star(build_dim_date(spark), dim_c, dim_p, fact)
 
 
-def publish_merged(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Publish ``df`` as the next version of table ``name`` under ``root`` and read it back."""
-    publish_tables(spark, root, {name: df})
-    return read_current(spark, root, name)
-
-
 def refresh_and_audit(spark: SparkSession, root: str, star: Star, as_of: dt.date) -> tuple[Star, DataFrame]:
     """Validate and publish the refreshed star, then rerun the 24-check audit on it."""
     from starlens.plans.audit import run_audit

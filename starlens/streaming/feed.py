@@ -1,9 +1,9 @@
 """Structured Streaming over the order feed.
 
 Each job reads the feed as a file stream, processes what is there and stops, so a scheduler
-can repeat it; progress is kept in a checkpoint folder. Every micro-batch writes to a
-folder of its own, which a replay after a stop writes again, so nothing is lost or counted
-twice, however late or mixed the changes arrive.
+can repeat it; progress is kept in a checkpoint folder. What a micro-batch writes, a replay
+after a stop replaces, so nothing is lost or counted twice, however late or mixed the changes
+arrive.
 
 - ``land_order_feed`` keeps each change once in a landing table.
 - ``stream_daily_revenue`` keeps daily totals of newly placed lines (late ones apart).
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from starlens.functions.columns import count_if
 from starlens.plans.feeds import latest_changes
 from starlens.plans.star import fact_row
+from starlens.sources import layers
 from starlens.sources.schemas import ORDER_ATTRIBUTES, ORDER_FEED
 
 LATE_AFTER = "7 days"
@@ -139,49 +140,21 @@ def stream_feed_quality(spark: SparkSession, stream: DataFrame, customers: DataF
                           lambda changes: feed_quality(changes, customers))
 
 
-FACT_STATE_COLUMNS = ["order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price",
-                      "line_total", "last_seq", "deleted"]
-
-
-def initial_fact_state(fact: DataFrame) -> DataFrame:
-    """Fact rows with the sequence of the change that set them (-1: the snapshot) and a
-    deletion marker."""
-    return fact.withColumn("last_seq", F.lit(-1).cast("long")).withColumn("deleted", F.lit(False)).select(
-        *FACT_STATE_COLUMNS)
-
-
-def changed_fact_state(changes: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+def changed_facts(changes: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The fact rows that the last change of each line in ``changes`` leaves."""
     latest = latest_changes(changes, "id", "feed_seq", ["op", *ORDER_ATTRIBUTES])
-    rows = fact_row(latest, dim_customer, dim_product)
-    return rows.withColumn("last_seq", F.col("feed_seq")).withColumn("deleted", F.col("op") == "delete").select(
-        *FACT_STATE_COLUMNS)
-
-
-def current_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact as of the last stored change: the newest state of every line, deleted ones left out."""
-    state = spark.read.parquet(f"{root}/base")
-    if table_exists(spark, f"{root}/changes"):
-        state = state.unionByName(spark.read.parquet(f"{root}/changes").select(*FACT_STATE_COLUMNS))
-    newest = state.groupBy("order_id").agg(F.max_by(F.struct(*FACT_STATE_COLUMNS[1:]), "last_seq").alias("line"))
-    return newest.select("order_id", "line.*").where(~F.col("deleted")).drop("last_seq", "deleted")
+    return fact_row(latest, dim_customer, dim_product).withColumn("deleted", F.col("op") == "delete")
 
 
 def stream_order_feed_to_fact(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
                               initial: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Keep the fact under ``root`` current from the feed.
 
-    The first run stores ``initial`` and then a mark that it is complete; without the mark
-    a later run stores it again. A micro-batch only adds the rows it changed, and readers
-    take the newest row of each line, so no stored row is ever replaced in place.
+    The first run stores ``initial``, without the numbers of ``order_sk``. A micro-batch only stores the rows it changed, with the
+    sequence of their change, so a replay or a late change never undoes a newer one.
     """
-    if not table_exists(spark, f"{root}/complete"):
-        initial_fact_state(initial).write.mode("overwrite").parquet(f"{root}/base")
-        spark.range(1).write.mode("overwrite").parquet(f"{root}/complete")
-
-    def add(batch: DataFrame, name: str) -> None:
-        changed = changed_fact_state(batch, dim_customer, dim_product)
-        changed.write.mode("overwrite").parquet(f"{root}/changes/batch={name}")
-
-    _run(stream, checkpoint, add)
-    return current_fact(spark, root)
+    if not layers.table_exists(spark, root):
+        layers.create_table(initial.drop("order_sk"), root)
+    _run(stream, checkpoint, lambda batch, name: layers.store_changes(
+        changed_facts(batch, dim_customer, dim_product), root, "order_id", "feed_seq", "deleted"))
+    return layers.read_table(spark, root, "order_id")

@@ -58,7 +58,7 @@ def test_fact_after_a_stop_while_it_was_first_stored(spark):
     dims = build_dim_customer(src.customers), build_dim_product(src.products)
     initial = build_fact_orders(src.orders, *dims, numbered=False)
     run = new_run_dir(spark, "test-stop")
-    feed.initial_fact_state(initial.limit(10)).write.parquet(f"{run}/table/base")  # what a stopped run left
+    initial.limit(10).write.parquet(f"{run}/table/layer-stopped")  # what a stopped run left
     stream = feed.feed_stream(spark, sf_dir("0.001"))
     table = feed.stream_order_feed_to_fact(spark, stream, f"{run}/table", f"{run}/checkpoint", initial, *dims)
     assert table.count() > 0.9 * src.orders.count()
