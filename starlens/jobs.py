@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import defects
-from starlens.plans import analytics, approx, audit, cohorts, feeds, history, learn, persons, profiling, relationships, releases, synth
+from starlens.plans import (
+    analytics, approx, audit, audit_trend as trend, cohorts, cube, feeds, history, learn, persons, profiling,
+    relationships, releases, synth, trusted)
 from starlens.plans.database_audit import ORDER_RULES, audit_database
 from starlens.plans.star import (
     LOOKUPS,
@@ -208,6 +210,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(src.orders, src.customers, RETENTION_START, AS_OF)
 
 
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines and buyers by month, country and category with all subtotals, stored."""
+    return cube.store_cube(spark, cube.revenue_cube(star(spark, data_dir)), new_run_dir(spark, "revenue-cube"))
+
+
 def export_top_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the top customers as JSON lines to a fresh folder and return them."""
     s = star(spark, data_dir, lookups=["customer_sk"])
@@ -292,6 +299,19 @@ def reconcile_source_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.reconcile_source_star(src, build_star_frames(spark, src, numbered=False))
 
 
+def publish_trusted_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a star of the rows that pass every ERROR check; all others with their reasons."""
+    return trusted.publish_trusted_star(spark, sources(spark, data_dir), AS_OF, new_run_dir(spark, "trusted-star"))
+
+
+def audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 checks on every day of the change feeds, from one full audit and the changes."""
+    src, root = sources(spark, data_dir), new_run_dir(spark, "audit-trend")
+    trend.start_trend(root, served_star(spark, data_dir), src, AS_OF)
+    trend.add_changes(spark, root, src, _feed(spark, data_dir, "order_feed"), _feed(spark, data_dir, "customer_updates"))
+    return trend.read_trend(spark, root, AS_OF + dt.timedelta(days=1), FEEDS_END)
+
+
 # Generic audit of the source layer --------------------------------------------------------
 
 def _numeric(spark: SparkSession, data_dir: str):
