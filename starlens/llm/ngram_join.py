@@ -13,7 +13,7 @@ every set is cut along with it. Each fragment is looked at on its own:
 2. Of two sets above the threshold, both hold a common n-gram among their first few in the
    global order. Sets that meet there, and whose sizes and positions allow it, are
    candidates. First each set only meets the earliest one that holds the n-gram, a star
-   instead of all pairs; then sets that are still in different groups meet.
+   instead of all pairs; then sets that are still in different groups meet, by size.
 3. For a candidate pair the overlap is counted fragment by fragment and summed: exactly.
 
 Texts with equal sets are one class from the start, and all work is done per class. Sets
@@ -215,32 +215,63 @@ def count_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return counted.where(F.col("overlap") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("overlap")) * percent).select("a", "b")
 
 
-def link_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between classes that join all sets above the threshold into their groups.
+def size_band(n: Column) -> Column:
+    """Sizes on a logarithmic scale, one per cent a band; small sizes have bands of their own."""
+    return F.floor(F.ln(n) / F.lit(np.log(1.01))).cast("int")
 
-    ``sets`` has ``class``, ``n``, ``keys`` (shared n-grams in the global order) and ``parts``.
+
+def head_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """The first n-grams of each set, of which partners above the threshold share one.
+
+    A partner met at an entry shares at most the ``left`` n-grams from there on, so it has
+    between ``least`` and ``most`` n-grams.
     """
     alone = F.col("n") - F.size("keys")
     head = F.slice("keys", F.lit(1), (F.col("n") - _least_overlap(F.col("n"), percent) + 1 - alone).cast("int"))
     entries = sets.select("class", "n", alone.alias("alone"), F.posexplode(head).alias("place", "key")).select(
         "key", "class", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("left"))
-    # "left" n-grams of the set remain from this one on, which bounds what it can share.
-    fits = F.least(F.col("x.left"), F.col("y.left")) * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
-    pair = [F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")]
-    heads = entries.groupBy("key").agg(F.max(F.struct("left", "class", "n")).alias("first"), F.count(F.lit(1)).alias("held"))
-    heads = heads.where("held > 1").select("key", "first.*")
-    star = (entries.alias("x").join(heads.alias("y"), "key").where((F.col("x.class") != F.col("y.class")) & fits)
-            .select(*pair).distinct())
-    links = stage(count_overlaps(star, sets, percent), "ngram-links")
-    groups = connected_components(links.toDF("src", "dst")).withColumnRenamed("vertex", "class")
-    grouped = entries.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    # Sets outside the group of an n-gram's first set meet all sets of other groups that hold it.
+    return entries.withColumns({
+        "least": _least_overlap(F.col("n"), percent),
+        "most": F.floor(F.col("left") * (100 + percent) / percent) - F.col("n")})
+
+
+def _candidates(x: DataFrame, y: DataFrame, on: list[str], differ: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of entries that meet on ``on`` and allow each other's sizes."""
+    fits = F.col("y.n").between(F.col("x.least"), F.col("x.most")) & F.col("x.n").between(F.col("y.least"), F.col("y.most"))
+    return (x.alias("x").join(y.alias("y"), on).where((F.col(f"x.{differ}") != F.col(f"y.{differ}")) & fits)
+            .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct())
+
+
+def pairs_between_groups(entries: DataFrame, heads: DataFrame, groups: DataFrame) -> DataFrame:
+    """Candidates among sets that share an n-gram but not a group.
+
+    Sets outside the group of an n-gram's first set meet the sets of other groups that hold
+    it. They meet by n-gram and size band, and only in bands that allow a link: pages made
+    from one template, all of one size and each with too many words of its own, never meet.
+    """
+    grouped = entries.join(groups, "class", "left").withColumns({
+        "component": F.coalesce("component", "class"), "band": size_band(F.col("n"))})
     main = (heads.join(groups, "class", "left")
-            .select("key", F.coalesce("component", "class").alias("main")))
-    others = grouped.join(main, "key").where(F.col("component") != F.col("main"))
-    rest = (others.alias("x").join(grouped.alias("y"), "key")
-            .where((F.col("x.component") != F.col("y.component")) & fits).select(*pair).distinct())
-    return links.unionByName(count_overlaps(rest, sets, percent))
+            .select("key", F.coalesce("component", "class").alias("main"), "smallest", "largest"))
+    low, high = F.greatest("least", "smallest"), F.least("most", "largest")
+    others = grouped.drop("band").join(main, "key").where((F.col("component") != F.col("main")) & (low <= high))
+    others = others.withColumn("band", F.explode(F.sequence(size_band(low), size_band(high))))
+    return _candidates(others, grouped, ["key", "band"], "component")
+
+
+def link_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between classes that join all sets above the threshold into their groups.
+
+    ``sets`` has ``class``, ``n``, ``keys`` (shared n-grams in the global order) and ``parts``.
+    """
+    entries = head_entries(sets, percent)
+    heads = entries.groupBy("key").agg(
+        F.max(F.struct("left", "class", "n", "least", "most")).alias("first"), F.count(F.lit(1)).alias("held"),
+        F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    heads = heads.where("held > 1").select("key", "first.*", "smallest", "largest")
+    links = stage(count_overlaps(_candidates(entries, heads, ["key"], "class"), sets, percent), "ngram-links")
+    groups = connected_components(links.toDF("src", "dst")).withColumnRenamed("vertex", "class")
+    return links.unionByName(count_overlaps(pairs_between_groups(entries, heads, groups), sets, percent))
 
 
 def join_similar(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from starlens.llm import exact_dedup, ngram_join, repeats
 from tests.llm.rows import DOCS, table, words
@@ -59,6 +60,18 @@ def groups_by_brute_force(texts, size, percent):
     return [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_pages_of_one_template(spark):
+    """Many pages share most words, too few for a link: trying all pairs of them would take hours."""
+    pages = 30_000
+    own = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda i: F.concat_ws("x", "id", i)), " ")
+    template = F.lit(" ".join(f"word{i}" for i in range(100)))
+    docs = spark.range(pages).select(F.col("id").alias("doc_id"), F.concat_ws(" ", template, own).alias("text"))
+    twins = docs.where("doc_id < 10").withColumn("doc_id", F.col("doc_id") + pages).withColumn("text", F.concat("text", F.lit(" end")))
+    found = ngram_join.join_similar(docs.unionByName(twins))
+    linked = found.where("component_id != doc_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in linked) == [(pages + i, i) for i in range(10)]
+
+
 def test_similar_texts(spark, monkeypatch):
     texts = similar_texts()
     expected = groups_by_brute_force(texts, 4, 85)
