@@ -159,3 +159,42 @@ def test_generated_defect_rates_match_the_documented_ones(spark):
     near(o, F.col("customer_id") > largest, 0.04, slack=0.005)
     repeated = c.where(F.col("email").isNotNull()).groupBy("email").count().where("count > 1").count()
     assert repeated > 0
+
+
+def changed_values(spark, inject, values):
+    """The old and new value of all rows that an injector changes among made-up ``values``."""
+    rows = spark.range(20_000).select("id", values.alias("value"))
+    return [(r["old"], r["value"]) for r in rows.withColumnRenamed("value", "old").join(inject(rows), "id")
+            .where("old <> value").select("old", "value").collect()]
+
+
+def test_outliers_range_and_date_errors_row_by_row(spark):
+    def close(found, rate):
+        return abs(len(found) / 20_000 - rate) < 0.01
+
+    outliers = [new for _, new in changed_values(
+        spark, lambda rows: defects.inject_outliers(rows, "value", 0.1, 10_000, 99_999), F.lit(3))]
+    assert close(outliers, 0.1) and 10_000 <= min(outliers) < 12_000 and 97_000 < max(outliers) <= 99_999
+
+    prices = [float(new) for _, new in changed_values(
+        spark, lambda rows: defects.inject_range_errors(rows, "value", 0.05, 0.1, (-100.0, -0.01), step=0.01),
+        F.lit(5).cast("decimal(10,2)"))]
+    negative = [price for price in prices if price < 0]
+    assert close(negative, 0.1) and close([price for price in prices if price == 0], 0.05)
+    assert len(prices) - len(negative) == prices.count(0) and -100 <= min(negative) < -97 and -3 < max(negative) <= -0.01
+
+    dates = [new for _, new in changed_values(
+        spark, lambda rows: defects.inject_date_errors(rows, "value", 0.05, 0.1), F.lit(dt.date(1980, 1, 1)))]
+    past = [day for day in dates if day.year < 1980]
+    assert close(past, 0.1) and close([day for day in dates if day == dt.date(2099, 12, 31)], 0.05)
+    assert len(dates) - len(past) == dates.count(dt.date(2099, 12, 31))
+    assert dt.date(1880, 1, 1) <= min(past) and max(past) <= dt.date(1889, 12, 31)
+
+
+def test_padded_audit_differs_in_calendar_names_only(spark):
+    padded, clean = ({r["rule_order"]: r["affected"] for r in job(spark, sf_dir("0.001")).collect()}
+                     for job in (jobs.run_audit_padded, jobs.run_audit))
+    days = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(4383)]
+    assert days[-1] == dt.date(2031, 12, 31)
+    # Names are padded to nine characters: only Wednesday and September fill them.
+    assert padded == clean | {23: sum(day.weekday() != 2 for day in days), 24: sum(day.month != 9 for day in days)}
