@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.llm.parts import part_numbers, read_answers, total_counts, with_answers
+from starlens.llm.parts import map_parts, part_numbers, read_answers, total_counts, with_answers
 from starlens.llm.tables import read, stage
 from starlens.llm.text import slices
 from starlens.operators.keys import global_row_number
@@ -149,18 +149,15 @@ def pair_slots(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def pair_parts(parts: DataFrame) -> DataFrame:
     """Parts whose keys are the pairs of neighbouring answered keys of ``parts``."""
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                slots = np.frombuffer(batch.column("slots")[i].as_py(), np.int32)
-                ids = np.append(0, read_answers(batch.column("answers")[i], batch.column("size")[i].as_py(), ["id"])[0])
-                keys, counts, slots = pair_slots(ids[slots])
-                yield pa.RecordBatch.from_pydict({
-                    "part": batch.column("part")[i: i + 1], "lang": batch.column("lang")[i: i + 1].cast(pa.string()),
-                    "keys": _as_list(pa.array(keys)), "counts": _as_list(pa.array(counts)),
-                    "slots": pa.array([slots.tobytes()], pa.binary())})
-
-    return parts.select("part", "lang", F.size("keys").alias("size"), "slots", "answers").mapInArrow(pair, PAIR_PARTS)
+    def pair(part: pa.Table) -> pa.Table:
+        slots = np.frombuffer(part.column("slots")[0].as_buffer(), np.int32)
+        ids = np.append(0, read_answers(part.column("answers")[0], part.column("size")[0].as_py(), ["id"])[0])
+        keys, counts, slots = pair_slots(ids[slots])
+        return pa.table({
+            "part": part.column("part"), "lang": part.column("lang").cast(pa.string()), "keys": _as_list(pa.array(keys)),
+            "counts": _as_list(pa.array(counts)), "slots": pa.array([slots.tobytes()], pa.binary())})
+
+    return map_parts(parts.select("part", "lang", F.size("keys").alias("size"), "slots", "answers"), pair, PAIR_PARTS)
 
 
 def frequent_keys(totals: DataFrame, least: int) -> DataFrame:

@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from starlens.llm import alignment, collocations
+from starlens.llm.parts import map_parts, read_answers, with_answers
 from tests.llm.rows import words
 
 SCHEMA = "doc_id long, text string, lang string, part int, keys string, n int"
@@ -47,6 +49,18 @@ def plain_phrases(texts, least, longest, top):
     return sorted(out)
 
 
+def test_parts_of_one_task_meet_their_answers_one_at_a_time(spark):
+    parts = spark.createDataFrame([(i, [i, 100, -1], [1, 1, 1]) for i in range(40)], "part long, keys array<long>, counts array<long>")
+    known = spark.createDataFrame([(i, 7 * i) for i in range(101)], "key long, n long")
+
+    def look(part):
+        found = read_answers(part.column("answers")[0], 3, ["n"])[0]
+        return pa.table({"part": part.column("part"), "rows": [part.num_rows], "found": [found.tolist()]})
+
+    rows = map_parts(with_answers(parts.coalesce(1), known), look, "part long, rows long, found array<long>").collect()
+    assert sorted(map(tuple, rows)) == [(i, 1, [7 * i, 700, 0]) for i in range(40)]
+
+
 def test_phrases_equal_a_plain_version(spark):
     # Made up for the test: marks inside and between words, odd white space, copies and one hot phrase.
     texts = [(" ".join(words(i, 80, 12)), ["en", "de", None][i % 3]) for i in range(90)]
