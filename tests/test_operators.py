@@ -59,6 +59,23 @@ def test_dimension_join_shuffle_path_with_hot_and_null_keys_matches_broadcast(sp
     assert big == expected
 
 
+def test_null_keys_of_a_shuffled_join_are_spread(spark):
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name, None) for name in thresholds}
+    fact = spark.createDataFrame([(i, None if i % 2 else i) for i in range(1000)], "id long, fk long")
+    dim = spark.createDataFrame([(i, i) for i in range(1000)], "nk long, value long")
+    try:
+        for name in thresholds:
+            spark.conf.set(name, "-1")
+        joined = join_dimension(fact, dim, "fk", "nk", ["value"], broadcast_rows=0, hot_share=0.9, salt_by=["id"])
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert {(r.id, r.value) for r in rows} == {(i, None if i % 2 else i) for i in range(1000)}
+    assert len({r.task for r in rows if r.fk is None}) > 4
+
+
 def _union_find(edges, vertices):
     parent = {v: v for v in vertices}
 
