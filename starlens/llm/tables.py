@@ -4,20 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.session import new_run_dir
+from starlens.sources.tables import stage
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet table ``table`` of ``folder``."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared work folder and return it read back.
-
-    The result has no lineage, so later steps neither repeat the work nor depend on the
-    executors that did it.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

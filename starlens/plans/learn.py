@@ -18,6 +18,7 @@ from starlens.operators.clusters import connected_components, star_links
 from starlens.operators.keys import join_dimension
 from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
 from starlens.plans.synth import CATEGORIES
+from starlens.sources.tables import stage
 
 MIN_PHONE_DIGITS = 8
 
@@ -136,18 +137,20 @@ def order_anomaly_scores(star: Star, as_of: dt.date) -> DataFrame:
     - timing: lines with no date or dated after ``as_of``.
 
     ``anomaly_score`` is their mean. Scales come from approximate quantiles, so each
-    component costs one sketch pass and the lines are never sorted.
+    component costs one sketch pass and the lines are never sorted. The lines are stored
+    once with their keys, so that no pass looks the keys up again.
     """
-    fact = star.fact_orders.select("order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price")
-    prices = star.dim_product.select("product_sk", "list_price")
-    lines = join_dimension(fact, prices, "product_sk", "product_sk", ["list_price"], salt_by=["order_id"])
-    per_customer = fact.groupBy("customer_sk").agg(F.count(F.lit(1)).alias("__lines"))
-    lines = join_dimension(lines, per_customer, "customer_sk", "customer_sk", ["__lines"], salt_by=["order_id"])
-    lines = lines.withColumn("__lq", F.log1p(F.abs(F.col("quantity").cast("double"))))
+    fact = stage(star.fact_orders.select("order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price"),
+                 "anomaly-lines")
+    prices = stage(star.dim_product.select("product_sk", "list_price"), "anomaly-prices")
+    per_customer = stage(fact.groupBy("customer_sk").agg(F.count(F.lit(1)).alias("__lines")), "anomaly-customers")
     ratio = F.col("unit_price").cast("double") / F.col("list_price").cast("double")
-    lines = lines.withColumn("__lr", F.when(F.col("list_price") > 0, F.log(F.abs(ratio) + F.lit(1e-9))))
-    q_med, q_iqr = _robust_scale(lines, "__lq")
+    lines = (join_dimension(fact, prices, "product_sk", "product_sk", ["list_price"], salt_by=["order_id"])
+             .withColumn("__lq", F.log1p(F.abs(F.col("quantity").cast("double"))))
+             .withColumn("__lr", F.when(F.col("list_price") > 0, F.log(F.abs(ratio) + F.lit(1e-9)))))
+    q_med, q_iqr = _robust_scale(fact.select(F.log1p(F.abs(F.col("quantity").cast("double"))).alias("__lq")), "__lq")
     r_med, r_iqr = _robust_scale(lines.where(F.col("__lr").isNotNull()), "__lr")
+    lines = join_dimension(lines, per_customer, "customer_sk", "customer_sk", ["__lines"], salt_by=["order_id"], keys_from=fact)
     c_med, c_iqr = _robust_scale(per_customer.where(F.col("customer_sk") != UNKNOWN_KEY)
                                  .withColumn("__ll", F.log1p(F.col("__lines").cast("double"))), "__ll")
 

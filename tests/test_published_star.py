@@ -26,6 +26,10 @@ def reads_sources(df):
     return any("/src_" in path for path in df.inputFiles())
 
 
+def test_anomaly_scores_look_keys_up_once(spark, folder):
+    assert not reads_sources(jobs.order_anomaly_scores(spark, folder))
+
+
 def test_queries_read_the_published_star_until_sources_change(spark, folder):
     assert reads_sources(jobs.kpis(spark, folder))
     jobs.build_star_job(spark, folder)
