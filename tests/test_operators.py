@@ -76,6 +76,21 @@ def test_null_keys_of_a_shuffled_join_are_spread(spark):
     assert len({r.task for r in rows if r.fk is None}) > 4
 
 
+def test_hot_keys_are_sought_in_the_lines_as_stored(spark, monkeypatch):
+    from starlens.operators import keys
+    from starlens.plans.star import build_fact_orders
+
+    orders = spark.createDataFrame([(1, 5, 6, 2, None)], "id long, customer_id long, product_id long, quantity int, ordered_at timestamp_ntz")
+    orders = orders.withColumn("unit_price", F.lit("1.50").cast("decimal(10,2)"))
+    customers = spark.createDataFrame([(5, 1)], "customer_id long, customer_sk long")
+    products = spark.createDataFrame([(6, 3)], "product_id long, product_sk long")
+    seen = []
+    monkeypatch.setattr(keys, "hot_keys", lambda df, key, share: seen.append(df._jdf.queryExecution().analyzed().toString()) or [])
+    fact = build_fact_orders(orders, customers, products, customer_rows=10**9, product_rows=10**9)
+    assert len(seen) == 2 and not any("Join" in plan for plan in seen)
+    assert [(r.customer_sk, r.product_sk, r.date_sk) for r in fact.collect()] == [(1, 3, -1)]
+
+
 def _union_find(edges, vertices):
     parent = {v: v for v in vertices}
 
