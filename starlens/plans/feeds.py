@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import full_name_clean
+from starlens.functions.columns import date_key, full_name_clean
 from starlens.operators.keys import global_row_number
 from starlens.operators.sequence import keyed_sequence
 from starlens.plans.star import (
@@ -29,6 +29,7 @@ from starlens.plans.star import (
 from starlens.sources.layers import read_table, store_changes
 from starlens.sources.readers import Sources
 from starlens.sources.schemas import CUSTOMER_ATTRIBUTES, ORDER_ATTRIBUTES
+from starlens.sources.tables import stage
 
 DELETE = "delete"
 
@@ -111,7 +112,7 @@ def upsert_dim_customer(dim: DataFrame, customers: DataFrame) -> DataFrame:
 def dimension_rows(dim: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of ``dim`` that ``customers`` stand for, known or new, with the columns ``keep``."""
     keys = dim.where(F.col("customer_sk") != UNKNOWN_KEY).select("customer_sk", F.col("customer_id").alias("id"))
-    keyed = customers.join(keys, "id", "left")
+    keyed = stage(customers.join(keys, "id", "left"), "keyed-customers")  # numbering reads them several times
     known = keyed.where(F.col("customer_sk").isNotNull())
     fresh = keyed.where(F.col("customer_sk").isNull()).drop("customer_sk")
     top = dim.agg(F.coalesce(F.max("customer_sk"), F.lit(UNKNOWN_KEY))).first()[0]
@@ -138,13 +139,16 @@ def apply_to_dimension(spark: SparkSession, root: str, updates: DataFrame) -> No
 def refreshed_star(spark: SparkSession, src: Sources, order_feed: DataFrame, customer_updates: DataFrame,
                    dim_customer: DataFrame) -> Star:
     """The star after both feeds: customers merged and upserted into ``dim_customer`` (keys
-    kept), orders merged, facts recomputed with lookups into the upserted dimension."""
+    kept), orders merged, facts recomputed with lookups into the upserted dimension.
+
+    Merged orders and customers are stored once, as numbering and lookups read them repeatedly."""
     customers = merge_customer_updates(src.customers, customer_updates)
-    orders = merge_order_feed(src.orders, order_feed)
-    dim_c = upsert_dim_customer(dim_customer, customers)
+    orders = stage(merge_order_feed(src.orders, order_feed), "merged-orders")
+    dim_c = stage(upsert_dim_customer(dim_customer, customers), "merged-customers")
     dim_p = build_dim_product(src.products)
-    numbered = global_row_number(orders, ["id"], "order_sk")
-    fact = fact_row(numbered, dim_c, dim_p).select(
+    dated = orders.withColumn("date_sk", date_key("ordered_at")).drop("ordered_at")
+    numbered = global_row_number(dated, ["id"], "order_sk")
+    fact = fact_row(numbered, dim_c, dim_p, keys_from=orders).select(
         "order_sk", "order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price", "line_total")
     return Star(build_dim_date(spark), dim_c, dim_p, fact)
 

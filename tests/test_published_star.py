@@ -8,9 +8,11 @@ import pytest
 
 from starlens import jobs
 from starlens.plans import releases
+from starlens.plans.feeds import refreshed_star
 from starlens.plans.sql import reference_sql
-from starlens.plans.star import publish_star
+from starlens.plans.star import build_dim_customer, publish_star
 from starlens.session import new_run_dir
+from starlens.sources.readers import scan_source
 from tests.oracle import assert_same_rows, run_sql, sf_dir
 
 
@@ -30,6 +32,13 @@ def test_anomaly_scores_look_keys_up_once(spark, folder):
     assert not reads_sources(jobs.order_anomaly_scores(spark, folder))
 
 
+def test_refreshed_star_merges_the_feeds_once(spark, folder):
+    src, changes = jobs.sources(spark, folder), [scan_source(spark, folder, name) for name in ("order_feed", "customer_updates")]
+    star = refreshed_star(spark, src, *changes, build_dim_customer(src.customers))
+    read = {path.split("/")[-1] for frame in (star.fact_orders, star.dim_customer) for path in frame.inputFiles()}
+    assert not read & {"src_orders.parquet", "src_customers.parquet", "order_feed.parquet", "customer_updates.parquet"}
+
+
 def test_queries_read_the_published_star_until_sources_change(spark, folder):
     assert reads_sources(jobs.kpis(spark, folder))
     jobs.build_star_job(spark, folder)
