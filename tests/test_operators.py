@@ -234,3 +234,13 @@ def test_table_row_counts_and_bands(spark):
     x = F.col("x")
     got = [r["b"] for r in df.select(band([("neg", x < 0), ("big", x > 10)], "other").alias("b")).collect()]
     assert got == ["neg", "other", "big", "other"]
+
+
+def test_large_tables_are_numbered_in_more_tasks(spark, monkeypatch):
+    from starlens import session
+
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    df = spark.range(1000).withColumn("id", F.col("id") * 7 % 1000)
+    rows = global_row_number(df, ["id"], "n", rows=1000).selectExpr("id", "n", "spark_partition_id() AS task").collect()
+    assert all(r.n == r.id + 1 for r in rows) and len(rows) == 1000
+    assert len({r.task for r in rows}) == 20
