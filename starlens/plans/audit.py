@@ -132,24 +132,20 @@ def audit_product_checks(star: Star, as_of: dt.date) -> DataFrame:
 def _fact_rule_counts(star: Star, as_of: dt.date, by: list[Column]) -> DataFrame:
     """Fact rule counts grouped by ``by``, from one scan of the fact.
 
-    The price check needs the product's list price, so lines are first reduced to one row
-    per (group, product, unit price) with the other rule counts summed; only those rows
-    meet the dimension.
+    The price check needs the product's list price. Lines meet the dimension as keys, price
+    and one flag per other rule; grouping them first would leave nearly as many rows, but wider.
     """
     row_rules = [r for r in FACT_RULES if r.order != 22]
     prices = star.dim_product.select("product_sk", "list_price")
-    mismatch = F.when(_price_mismatch(as_of), F.col("__n")).otherwise(F.lit(0))
-    keys = [*by, F.col("product_sk"), F.col("unit_price")]
-    reduced = star.fact_orders.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[count_if(r.predicate(as_of)).alias(f"r{r.order}") for r in row_rules])
-    priced = join_dimension(reduced, prices, "product_sk", "product_sk", ["list_price"])
-    group_names = [c for c in reduced.columns if c not in ("product_sk", "unit_price", "__n")
-                   and not c.startswith("r")]
+    flags = [r.predicate(as_of).alias(f"r{r.order}") for r in row_rules]
+    flagged = star.fact_orders.select(*by, "order_id", "product_sk", "unit_price", *flags)
+    group_names = flagged.columns[:len(by)]
+    priced = join_dimension(flagged, prices, "product_sk", "product_sk", ["list_price"], salt_by=["order_id"],
+                            keys_from=star.fact_orders)
     return priced.groupBy(*group_names).agg(
-        F.sum("__n").cast("long").alias("lines"),
-        *[F.sum(f"r{r.order}").cast("long").alias(f"r{r.order}") for r in row_rules],
-        F.coalesce(F.sum(mismatch), F.lit(0)).cast("long").alias("r22"))
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        *[count_if(F.col(f"r{r.order}")).alias(f"r{r.order}") for r in row_rules],
+        count_if(_price_mismatch(as_of)).alias("r22"))
 
 
 def audit_fact_checks(star: Star, as_of: dt.date) -> DataFrame:
