@@ -28,6 +28,7 @@ from starlens.plans.star import NO_DATE_KEY, UNKNOWN_KEY, Star
 from starlens.functions.columns import date_key
 from starlens.sources.readers import Sources
 from starlens.sources.schemas import CUSTOMER_ATTRIBUTES, ORDER_ATTRIBUTES
+from starlens.sources.tables import stage
 
 REPEATED_EMAILS, UNKNOWN_CUSTOMER = 3, 18
 # Checks that a row stops failing by itself, and the column holding the day on which it does.
@@ -120,21 +121,22 @@ def add_changes(spark: SparkSession, root: str, before: Sources, order_changes:
     ``before`` holds the tables as the trend knows them. Only changed rows, and the stored
     numbers of the addresses and customers they name, are looked at.
     """
-    customers = signed_images(before.customers, customer_changes, "id", "change_seq", F.to_date("changed_at"),
-                              F.lit(False), CUSTOMER_ATTRIBUTES).checkpoint()
+    customers = stage(signed_images(before.customers, customer_changes, "id", "change_seq", F.to_date("changed_at"),
+                                    F.lit(False), CUSTOMER_ATTRIBUTES), "changed-customers")
     emails = _email_changes(customers)
     arrivals = customer_changes.groupBy("id").agg(F.min(F.to_date("changed_at")).alias("known_from"))
     arrivals = arrivals.join(before.customers, "id", "left_anti")
 
-    lines = signed_images(before.orders, order_changes, "id", "feed_seq", F.to_date("arrived_at"),
-                          F.col("op") == DELETE, ORDER_ATTRIBUTES)
+    # Stored first: the lookups read changed lines several times, and finding them reads the whole table.
+    images = stage(signed_images(before.orders, order_changes, "id", "feed_seq", F.to_date("arrived_at"),
+                                 F.col("op") == DELETE, ORDER_ATTRIBUTES), "changed-lines")
     known = before.customers.select("id", F.lit(ALWAYS).alias("known_from")).unionByName(arrivals)
     products = before.products.select("id", F.lit(1).alias("product_sk"), F.col("price").alias("list_price"))
-    lines = join_dimension(lines, known, "customer_id", "id", ["known_from"], salt_by=["id"])
-    lines = join_dimension(lines, products, "product_id", "id", ["product_sk", "list_price"], salt_by=["id"])
-    lines = lines.withColumns({
+    lines = join_dimension(images, known, "customer_id", "id", ["known_from"], salt_by=["id"], keys_from=images)
+    lines = join_dimension(lines, products, "product_id", "id", ["product_sk", "list_price"], salt_by=["id"], keys_from=images)
+    lines = stage(lines.withColumns({
         "known_from": F.coalesce("known_from", F.lit(NEVER)), "product_sk": F.coalesce("product_sk", F.lit(UNKNOWN_KEY)),
-        "order_day": F.to_date("ordered_at"), "date_sk": date_key("ordered_at")}).checkpoint()
+        "order_day": F.to_date("ordered_at"), "date_sk": date_key("ordered_at")}), "judged-lines")
 
     stored = {name: spark.read.parquet(f"{root}/{name}") for name in ("holders", "orphans")}
     found = stored["orphans"].join(arrivals, stored["orphans"]["customer_id"] == arrivals["id"]).groupBy("known_from").agg(

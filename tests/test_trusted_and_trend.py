@@ -94,3 +94,15 @@ def test_late_changes_and_batches(spark):
     between = Sources(merge_customer_updates(src.customers, early[1]), src.products, merge_order_feed(src.orders, early[0]))
     audit_trend.add_changes(spark, parts, between, *late)
     assert trend(parts) == expected
+
+
+def test_lookups_read_changed_lines_as_stored(spark, monkeypatch):
+    read, join = [], audit_trend.join_dimension
+
+    def noted(fact, *args, **options):
+        read.extend(fact.inputFiles())
+        return join(fact, *args, **options)
+
+    monkeypatch.setattr(audit_trend, "join_dimension", noted)
+    jobs.audit_trend(spark, data_folder("sf0.001"))
+    assert read and not any("src_orders" in path for path in read)
