@@ -147,10 +147,11 @@ def refreshed_star(spark: SparkSession, src: Sources, order_feed: DataFrame, cus
     dim_c = stage(upsert_dim_customer(dim_customer, customers), "merged-customers")
     dim_p = build_dim_product(src.products)
     dated = orders.withColumn("date_sk", date_key("ordered_at")).drop("ordered_at")
-    numbered = global_row_number(dated, ["id"], "order_sk")
+    rows = orders.count()
+    numbered = global_row_number(dated, ["id"], "order_sk", rows=rows)
     fact = fact_row(numbered, dim_c, dim_p, keys_from=orders).select(
         "order_sk", "order_id", "customer_sk", "product_sk", "date_sk", "quantity", "unit_price", "line_total")
-    return Star(build_dim_date(spark), dim_c, dim_p, fact)
+    return Star(build_dim_date(spark), dim_c, dim_p, fact, rows)
 
 
 def refresh_and_audit(spark: SparkSession, root: str, star: Star, as_of: dt.date) -> tuple[Star, DataFrame]:

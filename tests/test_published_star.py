@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from starlens import jobs
+from starlens import jobs, session
 from starlens.plans import releases
 from starlens.plans.feeds import refreshed_star
 from starlens.plans.sql import reference_sql
@@ -89,3 +89,12 @@ def test_a_release_name_is_given_once(spark, folder):
     assert releases.read_release(spark, root, "one").fact_orders.count() == before
     with pytest.raises(FileNotFoundError):
         releases.read_release(spark, root, "two")
+
+
+def test_a_large_fact_is_sorted_in_more_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    src, changes = jobs.sources(spark, folder), [scan_source(spark, folder, name) for name in ("order_feed", "customer_updates")]
+    star = refreshed_star(spark, src, *changes, build_dim_customer(src.customers))
+    fact = publish_star(spark, star, new_run_dir(spark, "large-fact"))[1].fact_orders
+    assert len(fact.inputFiles()) > 16
+    assert fact.count() == star.fact_rows == star.fact_orders.count()
