@@ -59,6 +59,14 @@ def test_dimension_join_shuffle_path_with_hot_and_null_keys_matches_broadcast(sp
     assert big == expected
 
 
+def test_large_dimension_is_not_broadcast_for_compressing_well(spark):
+    fact = spark.createDataFrame([(i, i % 50) for i in range(1000)], "id long, fk long")
+    dim = spark.createDataFrame([(k, 7 * k) for k in range(40)], "nk long, value long")
+    joined = join_dimension(fact, dim, "fk", "nk", ["value"], broadcast_rows=0, salt_by=["id"])
+    assert {r["id"]: r["value"] for r in joined.collect()} == {i: 7 * (i % 50) if i % 50 < 40 else None for i in range(1000)}
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_null_keys_of_a_shuffled_join_are_spread(spark):
     thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {name: spark.conf.get(name, None) for name in thresholds}
