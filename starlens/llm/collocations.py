@@ -1,14 +1,15 @@
 """Phrase collocations: runs of words that occur together more often than their parts suggest.
 
-Words are numbered by frequency over the whole table, and a text becomes a sequence of these
-numbers. Neighbouring numbers form pairs, and the plane of all pairs is cut into square
+Words are numbered by frequency over the whole table, and a text becomes a sequence of the
+numbers of its frequent words. Each slice of texts counts its distinct pairs of neighbours, and
+its distinct runs of up to the longest phrase's words. The plane of all pairs is cut into square
 tiles. A tile that many pairs fall into is counted by direct address, one counter a cell;
-the pairs of all sparse tiles are sorted and counted together. Each slice of texts counts on
-its own, and the counts are summed per pair.
+the pairs of all sparse tiles are sorted and counted together.
 
-Pairs that are frequent enough are numbered by frequency in turn and take the place of their
-first word, so that the next round's pairs are phrases one word longer. No phrase is missed,
-as all parts of a frequent phrase are frequent.
+Runs that begin with the same three words are brought together and sorted, which puts equal
+phrases of every length side by side: their counts are summed in one go. So each word of the
+table is moved once, however many phrases turn out to be frequent. No phrase is missed, as all
+words of a frequent phrase are frequent.
 
 ASCII letters are compared in lower case. Marks and line ends split a text into pieces that
 no phrase crosses; words are what spaces and tabs separate in a piece. Everything is counted
@@ -31,6 +32,7 @@ from starlens.llm.parts import map_parts, part_numbers, read_answers, total_coun
 from starlens.llm.tables import read, stage
 from starlens.llm.text import slices
 from starlens.operators.keys import global_row_number
+from starlens.session import partitions_for
 
 LEAST_COUNT = 100
 LONGEST = 5
@@ -50,8 +52,9 @@ _KIND[list(PIECE_ENDS)] = PIECE_END
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-WORD_PARTS = "part bigint, lang string, keys array<string>, counts array<bigint>, slots binary"
-PAIR_PARTS = "part bigint, lang string, keys array<bigint>, counts array<bigint>, slots binary"
+WORD_PARTS = "part bigint, lang string, keys array<string>, counts array<bigint>, length bigint, slots binary"
+RUNS = "bucket int, runs bigint, words binary, counts binary"
+PHRASES = "id array<int>, n bigint"
 
 
 def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -77,6 +80,22 @@ def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary.cast(pa.string()), np.bincount(number, minlength=len(encoded.dictionary)), slots
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**31, compressed: all their first bytes, then all second ones and so on, as
+    most numbers are small."""
+    return pa.compress(np.ascontiguousarray(_bytes(numbers).T), codec="zstd", asbytes=True)
+
+
+def _bytes(numbers: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(numbers, np.int32).reshape(-1, 1).view(np.uint8)
+
+
+def unpacked(data: pa.BinaryScalar, size: int) -> np.ndarray:
+    """``size`` numbers from what ``packed`` made of them."""
+    held = pa.decompress(data.as_buffer(), 4 * size, "zstd")
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, size).T).view(np.int32).ravel()
+
+
 def word_parts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """The documents as parts of one language each, with their words as keys."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +106,7 @@ def word_parts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
                 words, counts, slots = split_words(texts)
                 yield pa.RecordBatch.from_pydict({
                     "part": [next(numbers)], "lang": [lang], "keys": _as_list(words), "counts": _as_list(pa.array(counts)),
-                    "slots": pa.array([slots.tobytes()], pa.binary())})
+                    "length": [len(slots)], "slots": pa.array([packed(slots)], pa.binary())})
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -138,26 +157,88 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([*keys, pairs]), np.concatenate([*counts, held]), place
 
 
-def pair_slots(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of neighbouring numbers, their counts, and the sequence with pairs as slots."""
-    first = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-    keys, counts, place = count_pairs(ids[first], ids[first + 1])
-    slots = np.zeros(len(ids), np.int32)
-    slots[first] = place + 1
-    return keys, counts, slots[(slots > 0) | (np.append(slots[1:], 0) > 0)]  # one 0 is enough between pairs
-
+def distinct_runs(ids: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of a sequence, one column each with zeros at its end, and their counts.
 
-def pair_parts(parts: DataFrame) -> DataFrame:
-    """Parts whose keys are the pairs of neighbouring answered keys of ``parts``."""
-    def pair(part: pa.Table) -> pa.Table:
-        slots = np.frombuffer(part.column("slots")[0].as_buffer(), np.int32)
+    Every pair of neighbours is a run of its own. Where a third word follows, the run of up to
+    ``longest`` words from there is another.
+    """
+    first = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    pairs, counts, place = count_pairs(ids[first], ids[first + 1])
+    words = np.zeros((longest, len(pairs)), np.int32)
+    words[0], words[1] = pairs >> 32, pairs & (1 << 32) - 1
+    ids = np.append(ids, np.zeros(longest, ids.dtype))
+    goes_on = ids[first + 2] > 0
+    if longest == 2 or not goes_on.any():
+        return words, counts
+    first, place = first[goes_on], place[goes_on]
+    rest = [ids[first + 2]]
+    for step in range(3, longest):
+        rest.append(np.where(rest[-1] > 0, ids[first + step], 0))
+    runs = np.array([place, *rest], np.int32)
+    runs = runs[:, np.lexsort(runs[::-1])]
+    new = np.flatnonzero(np.append(True, (runs[:, 1:] != runs[:, :-1]).any(0)))
+    runs = runs[:, new]
+    longer = np.concatenate([words[:2, runs[0]], runs[1:]])
+    return np.concatenate([words, longer], 1), np.concatenate([counts, np.diff(new, append=len(first))])
+
+
+def deal_runs(words: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each run, the same for all that begin with the same three words."""
+    mixed = np.zeros(words.shape[1], np.uint64)
+    for column in words[:3]:
+        mixed = (mixed ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed % np.uint64(buckets)).astype(np.int32)
+
+
+def count_phrases(words: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 2, the phrases that occur ``least`` times or more, one a row, and their counts.
+
+    All runs that begin with the same three words have to be among ``words``.
+    """
+    order = np.lexsort(words[::-1])
+    words, counts = words[:, order], counts[order]
+    new = np.arange(words.shape[1]) == 0
+    new[1:] |= words[0, 1:] != words[0, :-1]
+    for length in range(2, len(words) + 1):
+        new[1:] |= words[length - 1, 1:] != words[length - 1, :-1]
+        # Pairs have runs of their own, as the longer runs of a pair are in many places.
+        counted = words[length - 1] > 0 if length > 2 else ~words[2:].any(0)
+        starts = np.flatnonzero(new)
+        totals = np.add.reduceat(np.where(counted, counts, 0), starts)
+        enough = totals >= least
+        yield words[:length, starts[enough]].T, totals[enough]
+
+
+def frequent_phrases(parts: DataFrame, buckets: int, least: int, longest: int) -> DataFrame:
+    """Phrases of 2 to ``longest`` answered keys of ``parts`` that occur ``least`` times or more.
+
+    ``id`` holds the numbers of a phrase's words.
+    """
+    def runs(part: pa.Table) -> pa.Table:
+        slots = unpacked(part.column("slots")[0], part.column("length")[0].as_py())
         ids = np.append(0, read_answers(part.column("answers")[0], part.column("size")[0].as_py(), ["id"])[0])
-        keys, counts, slots = pair_slots(ids[slots])
-        return pa.table({
-            "part": part.column("part"), "lang": part.column("lang").cast(pa.string()), "keys": _as_list(pa.array(keys)),
-            "counts": _as_list(pa.array(counts)), "slots": pa.array([slots.tobytes()], pa.binary())})
-
-    return map_parts(parts.select("part", "lang", F.size("keys").alias("size"), "slots", "answers"), pair, PAIR_PARTS)
+        words, counts = distinct_runs(ids[slots], longest)
+        bucket = deal_runs(words, buckets)
+        order = np.argsort(bucket, kind="stable")
+        words, counts = words[:, order], counts[order]
+        filled, starts = np.unique(bucket[order], return_index=True)
+        spans = list(zip(starts, [*starts[1:], len(order)]))
+        return pa.table({"bucket": pa.array(filled, pa.int32()), "runs": pa.array([b - a for a, b in spans], pa.int64()),
+                         "words": pa.array([packed(words[:, a:b]) for a, b in spans], pa.binary()),
+                         "counts": pa.array([packed(counts[a:b]) for a, b in spans], pa.binary())})
+
+    def count(bucket: pa.Table) -> pa.Table:
+        sizes = bucket.column("runs").to_pylist()
+        words = [unpacked(own, longest * size).reshape(longest, size) for own, size in zip(bucket.column("words"), sizes)]
+        counts = [unpacked(own, size) for own, size in zip(bucket.column("counts"), sizes)]
+        found = [pa.table({"id": pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * ids.shape[1], ids.ravel()),
+                           "n": n})
+                 for ids, n in count_phrases(np.concatenate(words, 1), np.concatenate(counts).astype(np.int64), least)]
+        return pa.concat_tables(found)
+
+    return map_parts(parts, runs, RUNS).groupBy("bucket").applyInArrow(count, PHRASES)
 
 
 def frequent_keys(totals: DataFrame, least: int) -> DataFrame:
@@ -166,14 +247,15 @@ def frequent_keys(totals: DataFrame, least: int) -> DataFrame:
     return stage(global_row_number(kept, ["order", "lang", "key"], "id").drop("order"), "collocation-ids")
 
 
-def longer_phrases(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Phrases from pairs of phrases one word shorter that overlap in all but one word.
+def longer_phrases(phrases: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``phrases`` with their texts and counts, from the phrases one word shorter at their two ends.
 
     ``heads`` and ``tails`` hold how often the first and last 1, 2, ... words occur.
     """
-    left = shorter.select(F.col("id").alias("left"), F.col("phrase").alias("begin"), "heads")
+    left = shorter.select("lang", F.col("id").alias("left"), F.col("phrase").alias("begin"), "heads")
     right = shorter.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("end"), "tails")
-    return (pairs.withColumn("left", F.shiftright("key", 32)).withColumn("right", F.col("key").bitwiseAND(2**32 - 1))
+    shared = F.size("id") - 1
+    return (phrases.withColumn("left", F.slice("id", 1, shared)).withColumn("right", F.slice("id", 2, shared))
             .join(left, "left").join(right, "right")
             .select("lang", "id", "n", "left", "right", F.concat_ws(" ", "begin", "end").alias("phrase"),
                     F.array_append("heads", F.col("n")).alias("heads"), F.array_append("tails", F.col("n")).alias("tails")))
@@ -215,16 +297,17 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
     Returns ``lang``, ``rank``, ``phrase``, its count ``a``, the counts ``l`` and ``r`` of the
     two sides of its lowest-scoring cut, the language's words ``n`` and the ``score``.
     """
-    parts = stage(word_parts(docs, text_col, lang_col), "collocation-words")
-    totals = stage(total_counts(parts, ["lang"]), "collocation-totals")
-    sizes = totals.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = frequent_keys(totals, least)
-    phrases = [frequent.select("lang", "id", "n", F.col("key").alias("phrase"), F.array("n").alias("heads"),
-                               F.array("n").alias("tails"))]
-    for _ in range(2, longest + 1):
-        parts = stage(pair_parts(with_answers(parts, frequent.drop("n"), ["lang"])), "collocation-pairs")
-        frequent = frequent_keys(total_counts(parts, ["lang"]), least)
-        phrases.append(stage(longer_phrases(frequent, phrases[-1]), "collocation-phrases"))
+    parts = stage(word_parts(docs, text_col, lang_col), "collocation-words").withColumn("size", F.size("keys"))
+    words = F.aggregate("counts", F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
+    sizes = stage(parts.groupBy("lang").agg(F.sum(words).alias("total")), "collocation-totals")
+    frequent = frequent_keys(total_counts(parts, ["lang"]), least)
+    buckets = partitions_for(docs.sparkSession, frequent.agg(F.sum("n")).first()[0] or 0)
+    answered = with_answers(parts, frequent.drop("n"), ["lang"]).select("part", "size", "length", "slots", "answers")
+    found = stage(frequent_phrases(answered, buckets, least, longest), "collocation-runs")
+    phrases = [frequent.select("lang", F.array(F.col("id").cast("int")).alias("id"), "n", F.col("key").alias("phrase"),
+                               F.array("n").alias("heads"), F.array("n").alias("tails"))]
+    for words in range(2, longest + 1):
+        phrases.append(stage(longer_phrases(found.where(F.size("id") == words), phrases[-1]), "collocation-phrases"))
     scored = None
     for words in range(2, longest + 1):
         found = phrases[words - 1]

@@ -77,6 +77,22 @@ def test_phrases_of_nothing(spark):
     assert collocations.mine_phrases(table(spark, [("a", "en")]).limit(0)).count() == 0
 
 
+def test_only_words_are_looked_up_by_parts(spark, monkeypatch):
+    # Looking phrases up too would cost each part more the more phrases of the whole table are frequent.
+    asked = []
+    monkeypatch.setattr(collocations, "with_answers", lambda *given: asked.append(given) or with_answers(*given))
+    assert collocations.mine_phrases(table(spark, [("a b c d e", "en")] * 5), 5).count() == 1
+    assert len(asked) == 1
+
+
+def test_runs_of_a_common_pair_are_spread():
+    ids = np.stack([np.full(9000, 1), np.full(9000, 2), np.arange(3, 9003), np.zeros(9000, int)], 1).ravel()
+    runs, counts = collocations.distinct_runs(ids, 5)
+    bucket = collocations.deal_runs(runs, 9)
+    assert counts[(runs[0] == 1) & (runs[2] == 0)].tolist() == [9000]
+    assert np.bincount(bucket[runs[0] == 1], minlength=9).max() < 1500
+
+
 def test_dense_and_sparse_tiles_count_alike():
     draw = np.random.default_rng(3)
     left = np.concatenate([draw.integers(1, 700, 400_000), draw.integers(1, 10**6, 50_000), np.full(10, 2**31 - 1)])
