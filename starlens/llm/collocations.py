@@ -1,15 +1,21 @@
 """Phrase collocations: runs of words that occur together more often than their parts suggest.
 
-Words are numbered by frequency over the whole table, and a text becomes a sequence of the
-numbers of its frequent words. Each slice of texts counts its distinct pairs of neighbours, and
-its distinct runs of up to the longest phrase's words. The plane of all pairs is cut into square
+Each slice of texts deals its distinct words into buckets, as one compressed block each. Equal
+words meet in a bucket, which counts and numbers them, frequent ones first, and answers each
+block with the numbers of its words. So a word of a slice never becomes a row of its own, and
+what is moved grows with the texts only, not with the number of words that are frequent.
+
+A text becomes a sequence of the numbers of its frequent words. Each slice counts its distinct
+pairs of neighbours, and learns with one bit for each of them whether it is frequent in the whole
+table. Texts are cut at rare pairs, which no frequent phrase holds. Of what is left, each slice
+counts its distinct runs of up to the longest phrase's words. The plane of all pairs is cut into square
 tiles. A tile that many pairs fall into is counted by direct address, one counter a cell;
 the pairs of all sparse tiles are sorted and counted together.
 
 Runs that begin with the same three words are brought together and sorted, which puts equal
-phrases of every length side by side: their counts are summed in one go. So each word of the
-table is moved once, however many phrases turn out to be frequent. No phrase is missed, as all
-words of a frequent phrase are frequent.
+phrases of every length side by side: their counts are summed in one go. So what a slice asks
+for stays the same, however many phrases turn out to be frequent. No phrase is missed, as all
+words and pairs of a frequent phrase are frequent.
 
 ASCII letters are compared in lower case. Marks and line ends split a text into pieces that
 no phrase crosses; words are what spaces and tabs separate in a piece. Everything is counted
@@ -25,13 +31,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.llm.parts import map_parts, part_numbers, read_answers, total_counts, with_answers
+from starlens.llm.parts import map_parts, part_numbers, with_answers
 from starlens.llm.tables import read, stage
 from starlens.llm.text import slices
-from starlens.operators.keys import global_row_number
 from starlens.session import partitions_for
 
 LEAST_COUNT = 100
@@ -52,7 +58,13 @@ _KIND[list(PIECE_ENDS)] = PIECE_END
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-WORD_PARTS = "part bigint, lang string, keys array<string>, counts array<bigint>, length bigint, slots binary"
+WORD_PARTS = ("part bigint, lang string, size bigint, total bigint, letters bigint, words binary, counts binary, "
+              "length bigint, slots binary")
+WORD_BLOCKS = ("part bigint, lang string, bucket bigint, size bigint, letters bigint, words binary, counts binary, "
+               "places binary")
+NUMBERS = "part bigint, size bigint, places binary, ids binary, lang string, key string, id bigint, n bigint"
+PAIRS = "part bigint, bucket bigint, size bigint, words binary, counts binary"
+MARKS = "part bigint, bucket bigint, marks binary"
 RUNS = "bucket int, runs bigint, words binary, counts binary"
 PHRASES = "id array<int>, n bigint"
 
@@ -96,16 +108,32 @@ def unpacked(data: pa.BinaryScalar, size: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, size).T).view(np.int32).ravel()
 
 
+def packed_words(words: pa.Array) -> tuple[int, bytes]:
+    """Words as lines of one text: its length in bytes, and the text compressed."""
+    text = pc.binary_join(_as_list(words), "\n")[0].as_buffer()
+    return text.size, pa.compress(text, codec="zstd", asbytes=True)
+
+
+def unpacked_words(data: pa.BinaryScalar, letters: int) -> pa.Array:
+    """The words, at least one, from what ``packed_words`` made of them."""
+    ends = pa.py_buffer(np.array([0, letters], np.int32))
+    text = pa.StringArray.from_buffers(1, ends, pa.decompress(data.as_buffer(), letters, "zstd"))
+    return pc.split_pattern(text, "\n").flatten()
+
+
 def word_parts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """The documents as parts of one language each, with their words as keys."""
+    """The documents as parts of one language each, with their distinct words and these words' counts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, waiting, size = part_numbers(), {}, 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, texts in waiting.items():
                 words, counts, slots = split_words(texts)
+                letters, text = packed_words(words)
                 yield pa.RecordBatch.from_pydict({
-                    "part": [next(numbers)], "lang": [lang], "keys": _as_list(words), "counts": _as_list(pa.array(counts)),
+                    "part": [next(numbers)], "lang": [lang], "size": [len(words)], "total": [int(counts.sum())],
+                    "letters": [letters], "words": pa.array([text], pa.binary()),
+                    "counts": pa.array([packed(counts)], pa.binary()),
                     "length": [len(slots)], "slots": pa.array([packed(slots)], pa.binary())})
 
         for batch in batches:
@@ -128,6 +156,69 @@ def _as_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def in_buckets(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket in use and the places of what was dealt to it."""
+    order = np.argsort(bucket, kind="stable")
+    filled, starts = np.unique(bucket[order], return_index=True)
+    return zip(filled.tolist(), np.split(order, starts[1:]))
+
+
+def number_words(parts: DataFrame, buckets: int, least: int) -> DataFrame:
+    """Numbers, from 1, for the words that occur ``least`` times or more in a language.
+
+    Rows with a ``part`` answer a block of its words: ``places`` holds the steps from one word's
+    place in the part to the next, ``ids`` their numbers, 0 for rare words. Rows without one hold
+    a frequent word each.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            words = unpacked_words(part.column("words")[0], part.column("letters")[0].as_py())
+            counts = unpacked(part.column("counts")[0], len(words))
+            hashed = hash_array(words.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
+            blocks = []
+            for bucket, places in in_buckets(hashed % np.uint64(buckets)):
+                letters, text = packed_words(words.take(pa.array(places)))
+                blocks.append({"part": part.column("part")[0].as_py(), "lang": part.column("lang")[0].as_py(),
+                               "bucket": bucket, "size": len(places), "letters": letters, "words": text,
+                               "counts": packed(counts[places]), "places": packed(np.diff(places, prepend=0))})
+            yield pa.RecordBatch.from_pylist(blocks)
+
+    def number(bucket: pa.Table) -> pa.Table:
+        sizes = bucket.column("size").to_pylist()
+        words = pa.concat_arrays([unpacked_words(own, letters) for own, letters in
+                                  zip(bucket.column("words"), bucket.column("letters").to_pylist())]).dictionary_encode()
+        counts = np.concatenate([unpacked(own, size) for own, size in zip(bucket.column("counts"), sizes)])
+        langs = bucket.column("lang").combine_chunks().dictionary_encode()
+        distinct = len(words.dictionary)
+        keys = np.repeat(np.asarray(langs.indices, np.int64), sizes) * distinct + np.asarray(words.indices)
+        keys, place = np.unique(keys, return_inverse=True)
+        totals = np.bincount(place, counts).astype(np.int64)
+        kept = np.argsort(-totals, kind="stable")[:np.count_nonzero(totals >= least)]
+        ids = np.zeros(len(keys), np.int64)
+        # Buckets hold about as many words each, so their numbers taken in turn follow frequency.
+        ids[kept] = np.arange(len(kept)) * buckets + bucket.column("bucket")[0].as_py() + 1
+        answers = np.split(ids[place], np.cumsum(sizes)[:-1])
+        frequent = pa.table({"lang": langs.dictionary.take(pa.array(keys[kept] // distinct)),
+                             "key": words.dictionary.take(pa.array(keys[kept] % distinct)),
+                             "id": ids[kept], "n": totals[kept]})
+        blocks = bucket.select(["part", "size", "places"]).append_column("ids", pa.array(map(packed, answers), pa.binary()))
+        return pa.concat_tables([blocks, frequent], promote_options="default")
+
+    asked = parts.where("size > 0").select("part", "lang", "letters", "words", "counts")
+    return asked.mapInArrow(deal, WORD_BLOCKS).groupBy("bucket").applyInArrow(number, NUMBERS)
+
+
+def numbered_text(part: pa.Table) -> np.ndarray:
+    """The slots of an answered part with the numbers of frequent words, and 0 elsewhere."""
+    answers = part.column("answers")[0]
+    ids = np.zeros(part.column("size")[0].as_py() + 1, np.int64)
+    if answers.is_valid:
+        blocks = answers.values
+        for held, places, own in zip(blocks.field("size").to_pylist(), blocks.field("places"), blocks.field("ids")):
+            ids[np.cumsum(unpacked(places, held)) + 1] = unpacked(own, held)
+    return ids[unpacked(part.column("slots")[0], part.column("length")[0].as_py())]
+
+
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of frequency-ranked numbers, their counts, and each pair's place among them."""
     cells, mask = 1 << 2 * TILE_BITS, (1 << TILE_BITS) - 1
@@ -192,6 +283,52 @@ def deal_runs(words: np.ndarray, buckets: int) -> np.ndarray:
     return (mixed % np.uint64(buckets)).astype(np.int32)
 
 
+def neighbours(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where pairs of neighbours begin, each one's place among the distinct pairs, and these with their counts."""
+    first = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    pairs, counts, place = count_pairs(ids[first], ids[first + 1])
+    return first, place, np.array([pairs >> 32, pairs & (1 << 32) - 1]), counts
+
+
+def mark_pairs(parts: DataFrame, buckets: int, least: int) -> DataFrame:
+    """Answered ``parts`` with ``marks``: for each bucket, a bit for each distinct pair of the part
+    dealt to it, which is set if the pair occurs ``least`` times or more in all parts."""
+    def pairs(part: pa.Table) -> pa.Table:
+        _, _, words, counts = neighbours(numbered_text(part))
+        dealt = list(in_buckets(deal_runs(words, buckets)))
+        return pa.table({"part": pa.array([part.column("part")[0].as_py()] * len(dealt), pa.int64()),
+                         "bucket": pa.array([bucket for bucket, _ in dealt], pa.int64()),
+                         "size": pa.array([len(own) for _, own in dealt], pa.int64()),
+                         "words": pa.array([packed(words[:, own]) for _, own in dealt], pa.binary()),
+                         "counts": pa.array([packed(counts[own]) for _, own in dealt], pa.binary())})
+
+    def mark(bucket: pa.Table) -> pa.Table:
+        sizes = bucket.column("size").to_pylist()
+        words = [unpacked(own, 2 * size).reshape(2, size) for own, size in zip(bucket.column("words"), sizes)]
+        counts = [unpacked(own, size) for own, size in zip(bucket.column("counts"), sizes)]
+        left, right = np.concatenate(words, 1).astype(np.int64)
+        _, place = np.unique(left << 32 | right, return_inverse=True)
+        frequent = (np.bincount(place, np.concatenate(counts)) >= least)[place]
+        marks = [np.packbits(own).tobytes() for own in np.split(frequent, np.cumsum(sizes)[:-1])]
+        return bucket.select(["part", "bucket"]).append_column("marks", pa.array(marks, pa.binary()))
+
+    marks = (map_parts(parts, pairs, PAIRS).groupBy("bucket").applyInArrow(mark, MARKS)
+             .groupBy("part").agg(F.collect_list(F.struct("bucket", "marks")).alias("marks")))
+    return parts.join(marks, "part", "left")
+
+
+def cut_at_rare_pairs(ids: np.ndarray, marks: pa.ListScalar, buckets: int) -> np.ndarray:
+    """The sequence with a 0 between neighbours whose pair isn't marked as frequent."""
+    first, place, words, _ = neighbours(ids)
+    if not len(first):
+        return ids
+    held = dict(zip(marks.values.field("bucket").to_pylist(), marks.values.field("marks")))
+    frequent = np.zeros(words.shape[1], bool)
+    for bucket, own in in_buckets(deal_runs(words, buckets)):
+        frequent[own] = np.unpackbits(np.frombuffer(held[bucket].as_buffer(), np.uint8), count=len(own))
+    return np.insert(ids, first[~frequent[place]] + 1, 0)
+
+
 def count_phrases(words: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 2, the phrases that occur ``least`` times or more, one a row, and their counts.
 
@@ -212,22 +349,18 @@ def count_phrases(words: np.ndarray, counts: np.ndarray, least: int) -> Iterator
 
 
 def frequent_phrases(parts: DataFrame, buckets: int, least: int, longest: int) -> DataFrame:
-    """Phrases of 2 to ``longest`` answered keys of ``parts`` that occur ``least`` times or more.
+    """Phrases of 2 to ``longest`` numbered words of ``parts`` that occur ``least`` times or more.
 
     ``id`` holds the numbers of a phrase's words.
     """
     def runs(part: pa.Table) -> pa.Table:
-        slots = unpacked(part.column("slots")[0], part.column("length")[0].as_py())
-        ids = np.append(0, read_answers(part.column("answers")[0], part.column("size")[0].as_py(), ["id"])[0])
-        words, counts = distinct_runs(ids[slots], longest)
-        bucket = deal_runs(words, buckets)
-        order = np.argsort(bucket, kind="stable")
-        words, counts = words[:, order], counts[order]
-        filled, starts = np.unique(bucket[order], return_index=True)
-        spans = list(zip(starts, [*starts[1:], len(order)]))
-        return pa.table({"bucket": pa.array(filled, pa.int32()), "runs": pa.array([b - a for a, b in spans], pa.int64()),
-                         "words": pa.array([packed(words[:, a:b]) for a, b in spans], pa.binary()),
-                         "counts": pa.array([packed(counts[a:b]) for a, b in spans], pa.binary())})
+        ids = cut_at_rare_pairs(numbered_text(part), part.column("marks")[0], buckets)
+        words, counts = distinct_runs(ids, longest)
+        dealt = list(in_buckets(deal_runs(words, buckets)))
+        return pa.table({"bucket": pa.array([bucket for bucket, _ in dealt], pa.int32()),
+                         "runs": pa.array([len(own) for _, own in dealt], pa.int64()),
+                         "words": pa.array([packed(words[:, own]) for _, own in dealt], pa.binary()),
+                         "counts": pa.array([packed(counts[own]) for _, own in dealt], pa.binary())})
 
     def count(bucket: pa.Table) -> pa.Table:
         sizes = bucket.column("runs").to_pylist()
@@ -238,13 +371,7 @@ def frequent_phrases(parts: DataFrame, buckets: int, least: int, longest: int) -
                  for ids, n in count_phrases(np.concatenate(words, 1), np.concatenate(counts).astype(np.int64), least)]
         return pa.concat_tables(found)
 
-    return map_parts(parts, runs, RUNS).groupBy("bucket").applyInArrow(count, PHRASES)
-
-
-def frequent_keys(totals: DataFrame, least: int) -> DataFrame:
-    """Keys that occur ``least`` times or more, numbered from 1, frequent ones first."""
-    kept = stage(totals.where(F.col("n") >= least).withColumn("order", -F.col("n")), "collocation-counts")
-    return stage(global_row_number(kept, ["order", "lang", "key"], "id").drop("order"), "collocation-ids")
+    return map_parts(mark_pairs(parts, buckets, least), runs, RUNS).groupBy("bucket").applyInArrow(count, PHRASES)
 
 
 def longer_phrases(phrases: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -297,12 +424,16 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
     Returns ``lang``, ``rank``, ``phrase``, its count ``a``, the counts ``l`` and ``r`` of the
     two sides of its lowest-scoring cut, the language's words ``n`` and the ``score``.
     """
-    parts = stage(word_parts(docs, text_col, lang_col), "collocation-words").withColumn("size", F.size("keys"))
-    words = F.aggregate("counts", F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
-    sizes = stage(parts.groupBy("lang").agg(F.sum(words).alias("total")), "collocation-totals")
-    frequent = frequent_keys(total_counts(parts, ["lang"]), least)
+    parts = stage(word_parts(docs, text_col, lang_col), "collocation-words")
+    sizes = stage(parts.groupBy("lang").agg(F.sum("total").alias("total")), "collocation-totals")
+    buckets = partitions_for(docs.sparkSession, parts.agg(F.sum("size")).first()[0] or 0)
+    numbers = stage(number_words(parts, buckets, least), "collocation-numbers")
+    frequent = numbers.where(F.col("part").isNull()).select("lang", "key", "id", "n")
     buckets = partitions_for(docs.sparkSession, frequent.agg(F.sum("n")).first()[0] or 0)
-    answered = with_answers(parts, frequent.drop("n"), ["lang"]).select("part", "size", "length", "slots", "answers")
+    # A part asks under its own number, and each block of its words is one answer.
+    answered = with_answers(parts.select("part", "size", "length", "slots", F.array("part").alias("keys")),
+                            numbers.where(F.col("part").isNotNull())
+                            .select(F.col("part").alias("key"), "size", "places", "ids"))
     found = stage(frequent_phrases(answered, buckets, least, longest), "collocation-runs")
     phrases = [frequent.select("lang", F.array(F.col("id").cast("int")).alias("id"), "n", F.col("key").alias("phrase"),
                                F.array("n").alias("heads"), F.array("n").alias("tails"))]

@@ -85,6 +85,27 @@ def test_only_words_are_looked_up_by_parts(spark, monkeypatch):
     assert len(asked) == 1
 
 
+def test_words_are_looked_up_in_blocks(spark, monkeypatch):
+    # One answer a word would make more rows of the same text the more words of the whole table are frequent.
+    asked = []
+    monkeypatch.setattr(collocations, "with_answers", lambda *given: asked.append(with_answers(*given)) or asked[-1])
+    text = " ".join(f"w{i}" for i in range(500))
+    assert collocations.mine_phrases(table(spark, [(text, "en")] * 3), 3).count() == 496
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(0 < len(row.answers) <= buckets for row in asked[0].select("answers").collect())
+
+
+def test_texts_are_cut_at_rare_pairs(spark, monkeypatch):
+    # Runs across rare pairs would be moved for nothing, and more of them the more words are frequent.
+    made = []
+    monkeypatch.setattr(collocations, "map_parts", lambda *given: made.append(map_parts(*given)) or made[-1])
+    text = "a b c. " * 5 + "c a b. b a c. a c b."
+    found = collocations.mine_phrases(table(spark, [(text, "en")]), 5).collect()
+    assert sorted(row.phrase for row in found) == ["a b", "a b c"]
+    # "a b", "b c" and "a b c"; the other orders of the three words are rare.
+    assert sum(row.runs for row in made[-1].collect()) == 3
+
+
 def test_runs_of_a_common_pair_are_spread():
     ids = np.stack([np.full(9000, 1), np.full(9000, 2), np.arange(3, 9003), np.zeros(9000, int)], 1).ravel()
     runs, counts = collocations.distinct_runs(ids, 5)
